@@ -2,10 +2,11 @@
 
 A model with p terms is determined by the weighted means of its columns and their
 centred cross-product matrix, (p + 1) x (p + 1) numbers however many rows there are. Two
-aggregation passes produce them for several models at once: the first gives counts,
-means and ranges, the second centred cross-products, which keeps the sums accurate when
-a column has a large mean. Spark combines both on the map side, and only the matrices
-reach the driver, where the small linear algebra runs.
+passes produce them for several models at once: the first gives counts, means and
+ranges, the second centred cross-products, which keeps the sums accurate when a column
+has a large mean. Each task reduces its rows to partial sums with NumPy, Spark adds the
+partial sums by key, and only the matrices reach the driver, where the small linear
+algebra runs.
 
 Terms are screened in formula order: a term is dropped when it is constant over the
 rows used, or when less than ``1e-10`` of its variance is left unexplained by the
@@ -20,6 +21,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +101,41 @@ def complete_rows(label: str, terms) -> Column:
     return cond
 
 
+def _partial_moments(names, cols, label, weight, means=None):
+    """Per-partition sums for every model, as (model, i, j, value) rows.
+
+    Without ``means``: counts, sums, minima and maxima per column (``i`` = -1, -2, -3 and
+    -4 mark count, sum, min and max). With ``means``: weighted centred cross-products of
+    column pairs. NumPy handles each Arrow batch in one call; Spark adds the partial rows.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            w = pdf[weight].to_numpy(dtype="float64") if weight else np.ones(len(pdf))
+            out = []
+            for mi, m in enumerate(names):
+                x = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols[m]])
+                ok = ~np.isnan(x).any(axis=1)
+                xs, ws = x[ok], w[ok]
+                if not len(xs):
+                    continue
+                if means is None:
+                    out.append((mi, -1, 0, float(ws.sum())))
+                    for ci in range(xs.shape[1]):
+                        out += [(mi, -2, ci, float(ws @ xs[:, ci])),
+                                (mi, -3, ci, float(xs[:, ci].min())),
+                                (mi, -4, ci, float(xs[:, ci].max()))]
+                else:
+                    d = xs - np.asarray(means[m])
+                    prod = (d * ws[:, None]).T @ d
+                    out += [(mi, i, j, float(prod[i, j]))
+                            for i in range(prod.shape[0]) for j in range(i, prod.shape[0])]
+            yield pd.DataFrame(out, columns=["m", "i", "j", "v"]).astype(
+                {"m": "int32", "i": "int32", "j": "int32", "v": "float64"})
+
+    return run
+
+
 def fit_models(
     df: DataFrame,
     label: str,
@@ -110,42 +147,44 @@ def fit_models(
     Each model uses its own complete rows. ``weight_col`` holds how many identical rows
     each row stands for. Raises ``NoResidualDegreesOfFreedom`` when a model keeps as
     many terms as it has rows, minus one.
+
+    Two passes over the rows, each one ``mapInPandas`` that reduces an Arrow batch to a
+    few hundred partial sums and one ``groupBy`` that adds them up: first counts, means
+    and ranges, then centred cross-products around the exact means.
     """
     names = list(models)
-    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
     cols = {m: [*models[m], label] for m in names}
-    conds = {m: complete_rows(label, models[m]) for m in names}
-
-    first = [F.sum(w).alias("n_all")]
-    for mi, m in enumerate(names):
-        c = conds[m]
-        first.append(F.sum(F.when(c, w)).alias(f"n{mi}"))
-        for ci, col in enumerate(cols[m]):
-            x = F.col(col).cast("double")
-            first += [
-                F.sum(F.when(c, w * x)).alias(f"s{mi}_{ci}"),
-                F.min(F.when(c, x)).alias(f"lo{mi}_{ci}"),
-                F.max(F.when(c, x)).alias(f"hi{mi}_{ci}"),
-            ]
-    row1 = df.agg(*first).collect()[0].asDict()
-
-    n_all = row1["n_all"] or 0.0
-    means, n_used = {}, {}
+    used = sorted({c for m in names for c in cols[m]})
+    data = df.select(
+        *[F.col(c).cast("double").alias(c) for c in used],
+        *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []),
+    )
+    schema = "m int, i int, j int, v double"
+    n_all = data.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).collect()[0][0] or 0
+
+    def combine(rows_df):
+        return rows_df.groupBy("m", "i", "j").agg(
+            F.sum("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
+        ).collect()
+
+    first = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col), schema))
+    stats: dict = {}
+    for r in first:
+        kind = {-1: "n", -2: "s", -3: "lo", -4: "hi"}[r["i"]]
+        value = r["s"] if kind in ("n", "s") else r[kind]
+        stats[(r["m"], kind, r["j"])] = value
+    means, n_used, constant = {}, {}, {}
     for mi, m in enumerate(names):
-        n = row1[f"n{mi}"] or 0.0
+        n = stats.get((mi, "n", 0), 0.0)
         n_used[m] = n
-        means[m] = [
-            (row1[f"s{mi}_{ci}"] / n) if n > 0 else 0.0 for ci in range(len(cols[m]))
+        size = len(cols[m])
+        means[m] = [stats.get((mi, "s", ci), 0.0) / n if n > 0 else 0.0 for ci in range(size)]
+        constant[m] = [
+            n <= 0 or stats.get((mi, "lo", ci)) == stats.get((mi, "hi", ci)) for ci in range(size)
         ]
 
-    second = []
-    for mi, m in enumerate(names):
-        c = conds[m]
-        centred = [F.col(col).cast("double") - F.lit(means[m][ci]) for ci, col in enumerate(cols[m])]
-        for i in range(len(centred)):
-            for j in range(i, len(centred)):
-                second.append(F.sum(F.when(c, w * centred[i] * centred[j])).alias(f"c{mi}_{i}_{j}"))
-    row2 = df.agg(*second).collect()[0].asDict() if second else {}
+    second = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col, means), schema))
+    products = {(r["m"], r["i"], r["j"]): r["s"] for r in second}
 
     fits = {}
     for mi, m in enumerate(names):
@@ -153,13 +192,9 @@ def fit_models(
         cross = np.zeros((size, size))
         for i in range(size):
             for j in range(i, size):
-                cross[i, j] = cross[j, i] = row2.get(f"c{mi}_{i}_{j}") or 0.0
-        constant = [
-            row1[f"lo{mi}_{ci}"] is None or row1[f"lo{mi}_{ci}"] == row1[f"hi{mi}_{ci}"]
-            for ci in range(size)
-        ]
+                cross[i, j] = cross[j, i] = products.get((mi, i, j), 0.0)
         fits[m] = solve_model(
-            label, models[m], cross, np.array(means[m]), constant[:-1],
+            label, models[m], cross, np.array(means[m]), constant[m][:-1],
             int(round(n_used[m])), int(round(n_all - n_used[m])), name=m,
         )
     return fits

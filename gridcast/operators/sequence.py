@@ -53,7 +53,8 @@ def lag_in_sequence(
 
     ranged = pin(
         df.repartitionByRange(n_chunks, *[F.col(k).asc() for k in keys])
-        .withColumn("_chunk", F.spark_partition_id())
+        .withColumn("_chunk", F.spark_partition_id()),
+        durable=False,
     )
 
     carried = F.struct(

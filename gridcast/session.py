@@ -75,13 +75,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     )
 
 
-def pin(df: DataFrame) -> DataFrame:
+def pin(df: DataFrame, durable: bool = True) -> DataFrame:
     """Materialise ``df`` once so that later branches of a plan see the same rows.
 
-    With a checkpoint folder the result is written there and its lineage is cut, so a lost
-    executor does not force a recomputation from the sources. Without one the rows are
-    persisted in memory and on local disk.
+    ``durable`` results go to the checkpoint folder when the session names one: the rows
+    are written there and the lineage is cut, so a lost executor does not force a
+    recomputation from the sources. Otherwise, and for short-lived intermediates, the rows
+    are persisted in memory and on local disk; a lost block is rebuilt from the same
+    plan, shuffle partitioning included.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if durable and checkpoint_dir(df.sparkSession):
+        return kept.checkpoint(eager=True)
+    return kept
