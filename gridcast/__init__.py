@@ -6,6 +6,14 @@ reports data-quality findings along the way. Every step is a DataFrame transform
 the same code runs on a laptop session and on a large cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __all__ = ["__version__"]
 
+# Functions that run inside tasks (Pandas batches, stateful stream steps) are shipped
+# with their code, so executors need PySpark but not this package installed.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
