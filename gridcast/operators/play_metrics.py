@@ -47,8 +47,9 @@ def role_condition(role: str) -> Column:
         kind = F.col("play_type") == "pass"
     else:
         raise ValueError(f"unknown role {role!r}; expected one of {ROLES}")
-    # A null comparison must count as a failed test, never as a pass.
-    return F.coalesce(kind & metrics_ok, F.lit(False))
+    # Null comparisons make the whole test null, which WHERE and array filters treat as a
+    # failed test. Plain comparisons also let Spark push the test into the Parquet scan.
+    return kind & metrics_ok
 
 
 def metric_columns() -> list[Column]:
