@@ -11,7 +11,7 @@ from gridcast.operators.play_metrics import season_metrics
 from gridcast.operators.sequence import lag_in_sequence
 from gridcast.positions import RB
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 SEASON_SCHEMA = (
     "player_id long, Name string, Year int, FantPos string, PosRank int, PPRPG double, Age int, "

@@ -8,7 +8,7 @@ import pytest
 from gridcast import reports
 from gridcast.sql import available, load_sql
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 JOBS = {
     "current_plays": reports.current_play_records,

@@ -14,7 +14,7 @@ from gridcast.streaming.play_feed import (
     role_metric_stream,
 )
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 SCHEMA = (
     "play_uid long, game_id long, game_date date, season int, play_type string, qb_scramble int, "
