@@ -1,0 +1,284 @@
+"""The original analysis's training membership: R's seeded draw without replacement.
+
+The analysis orders each position's feature rows by name and year (ties in workbook
+order), calls ``set.seed(999)`` and takes ``sample.int(n, floor(0.75 n))`` as the row
+numbers of the training rows. Reproducing that needs R's generator exactly:
+
+* ``set.seed(s)`` for the Mersenne-Twister: the seed is scrambled 50 times by the
+  congruence ``s = 69069 s + 1`` (mod 2^32), then 625 further values fill the state;
+  the first is the position slot, reset to 624 so that the first draw regenerates.
+* ``unif_rand()`` is the tempered 32-bit output times 2^-32, moved off 0 and 1.
+* ``sample.int`` without replacement keeps an array ``x = 0..n-1`` and for each draw
+  picks ``j`` uniformly below the remaining length ``m``, records ``x[j] + 1`` and moves
+  ``x[m-1]`` into slot ``j``.
+* With ``sample.kind = "Rejection"`` (R 3.6.0 and later) ``j`` takes ``ceil(log2 m)``
+  bits from 16-bit pieces ``floor(65536 unif_rand())`` and is redrawn while ``j >= m``;
+  with ``"Rounding"`` (earlier versions) it is ``floor(m unif_rand())``.
+
+The draw is sequential by definition: the generator's stream, and so every index, is a
+function of the seed and of all earlier draws. It depends on ``n`` only, never on the
+rows, so one task per position generates it from the row count and emits the membership
+of each row number in batches; nothing but the counts passes through the driver. That
+task holds ``n`` row slots (about 9 bytes each). Attaching the membership to the rows is
+distributed: rows get their row numbers from a range-partitioned sort, and a row's
+training count is a difference of two running totals looked up by equi-join.
+"""
+
+from __future__ import annotations
+
+from array import array
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridcast.operators.copies import COPIES
+from gridcast.operators.split import TEST_N, TRAIN_N
+from gridcast.positions import SPLIT_SEED, TRAIN_FRACTION
+
+# The multiplier and increment of R's seed scrambling, and the Mersenne-Twister size.
+SCRAMBLE_MULTIPLIER = 69069
+SCRAMBLE_ROUNDS = 50
+MT_WORDS = 624
+# 2^-32, the scale of R's Mersenne-Twister doubles, and half a step for the 0/1 fixup.
+TWO_POW_MINUS_32 = 2.3283064365386963e-10
+HALF_STEP = 0.5 * 2.328306437080797e-10
+
+REJECTION = "Rejection"
+ROUNDING = "Rounding"
+
+ROW_NUMBER = "_row_number"
+TRAIN_SO_FAR = "_train_so_far"
+_BATCH_ROWS = 1 << 20
+_RAW_BLOCK = 1 << 16
+
+
+class RandomStream:
+    """R's ``unif_rand()`` stream under ``RNGkind("Mersenne-Twister")`` after ``set.seed``."""
+
+    def __init__(self, seed: int):
+        s = seed & 0xFFFFFFFF
+        for _ in range(SCRAMBLE_ROUNDS):
+            s = (SCRAMBLE_MULTIPLIER * s + 1) & 0xFFFFFFFF
+        words = []
+        for _ in range(MT_WORDS + 1):
+            s = (SCRAMBLE_MULTIPLIER * s + 1) & 0xFFFFFFFF
+            words.append(s)
+        self._bits = np.random.MT19937()
+        # words[0] is the position slot; R sets it to 624 so the first call regenerates.
+        self._bits.state = {
+            "bit_generator": "MT19937",
+            "state": {"key": np.array(words[1:], dtype=np.uint32), "pos": MT_WORDS},
+        }
+        self._raw: list[int] = []
+        self._at = 0
+
+    def raw(self) -> int:
+        """The next tempered 32-bit output."""
+        if self._at == len(self._raw):
+            self._raw = self._bits.random_raw(_RAW_BLOCK).tolist()
+            self._at = 0
+        value = self._raw[self._at]
+        self._at += 1
+        return value
+
+    def unif_rand(self) -> float:
+        x = self.raw() * TWO_POW_MINUS_32
+        if x <= 0.0:
+            return HALF_STEP
+        if 1.0 - x <= 0.0:
+            return 1.0 - HALF_STEP
+        return x
+
+    def unif_index(self, m: int, kind: str = REJECTION) -> int:
+        """A uniform integer in ``[0, m)``, as R's ``R_unif_index``."""
+        if kind == ROUNDING:
+            return int(m * self.unif_rand())
+        if m <= 0:
+            return 0
+        bits = (m - 1).bit_length()
+        mask = (1 << bits) - 1
+        while True:
+            v = 0
+            for _ in range(bits // 16 + 1):
+                # floor(65536 * unif_rand()) is the top 16 bits of the raw output.
+                v = (v << 16) | (self.raw() >> 16)
+            v &= mask
+            if v < m:
+                return v
+
+
+def sample_int(n: int, size: int, seed: int = SPLIT_SEED, kind: str = REJECTION) -> list[int]:
+    """``set.seed(seed); sample.int(n, size, replace = FALSE)`` as 1-based indices."""
+    return list(_draw(n, size, seed, kind))
+
+
+def _draw(n: int, size: int, seed: int, kind: str) -> Iterator[int]:
+    if size > n or size < 0:
+        raise ValueError("cannot take a sample larger than the population")
+    stream = RandomStream(seed)
+    slots = array("q", range(n))
+    remaining = n
+    for _ in range(size):
+        j = stream.unif_index(remaining, kind)
+        yield slots[j] + 1
+        remaining -= 1
+        slots[j] = slots[remaining]
+
+
+def train_count(n: int, fraction: float = TRAIN_FRACTION) -> int:
+    """``floor(fraction * n)`` in double arithmetic, as R computes the sample size."""
+    return int(np.floor(fraction * float(n)))
+
+
+MEMBERSHIP_SCHEMA = T.StructType([
+    T.StructField("_group", T.StringType()),
+    T.StructField(ROW_NUMBER, T.LongType()),
+    T.StructField("is_train", T.BooleanType()),
+    T.StructField(TRAIN_SO_FAR, T.LongType()),
+])
+
+
+def _membership_batches(seed: int, fraction: float, kind: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for counts in batches:
+            for group, n in zip(counts["_group"], counts["_n"]):
+                n = int(n)
+                chosen = np.zeros(n, dtype=np.bool_)
+                picks = np.fromiter(_draw(n, train_count(n, fraction), seed, kind), dtype=np.int64)
+                chosen[picks - 1] = True
+                carried = 0
+                for start in range(0, n, _BATCH_ROWS):
+                    block = chosen[start:start + _BATCH_ROWS]
+                    running = np.cumsum(block, dtype=np.int64) + carried
+                    carried = int(running[-1])
+                    yield pd.DataFrame({
+                        "_group": group,
+                        ROW_NUMBER: np.arange(start + 1, start + len(block) + 1, dtype=np.int64),
+                        "is_train": block,
+                        TRAIN_SO_FAR: running,
+                    })
+    return run
+
+
+def draw_membership(
+    spark, counts: dict[str, int], seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION,
+    kind: str = REJECTION,
+) -> DataFrame:
+    """Every row number 1..n of each group with its membership and running training total.
+
+    ``counts`` maps a group to its row count: one entry per group, never the rows. Each
+    group's draw runs in its own task and its rows come out in batches, so a large group
+    is never one buffer.
+    """
+    entries = sorted((g, n) for g, n in counts.items() if n > 0)
+    # One partition per group, so that the draws of different groups run in parallel.
+    sizes = spark.createDataFrame(
+        spark.sparkContext.parallelize(entries, max(1, len(entries))), "_group string, _n long"
+    )
+    return sizes.mapInPandas(_membership_batches(seed, fraction, kind), MEMBERSHIP_SCHEMA)
+
+
+def number_rows(df: DataFrame, split_by: list[str], order: list[str], weight_col: str = COPIES,
+                chunks: int | None = None) -> DataFrame:
+    """Add ``_first`` and ``_last``: the 1-based row numbers a weighted row spans.
+
+    Rows are range-partitioned on the full order, so any one group is cut into balanced
+    chunks; a chunk's offset is the running total of the smaller chunks before it, from a
+    table with one row per chunk.
+    """
+    n_chunks = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(c).asc_nulls_last() for c in [*split_by, *order]]
+    ranged = df.repartitionByRange(n_chunks, *keys).withColumn("_chunk", F.spark_partition_id())
+    sizes = ranged.groupBy(*split_by, "_chunk").agg(F.sum(weight_col).alias("_chunk_n"))
+    before = Window.partitionBy(*split_by).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = sizes.select(
+        *split_by, "_chunk", F.coalesce(F.sum("_chunk_n").over(before), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy(*split_by, "_chunk").orderBy(*keys).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    # One row per (group, chunk): bounded by the number of chunks times the groups.
+    placed = ranged.join(F.broadcast(offsets), [*split_by, "_chunk"], "inner")
+    last = F.col("_offset") + F.sum(weight_col).over(within)
+    return (
+        placed.withColumn("_last", last.cast("long"))
+        .withColumn("_first", (F.col("_last") - F.col(weight_col) + 1).cast("long"))
+        .drop("_chunk", "_offset")
+    )
+
+
+def group_sizes(df: DataFrame, split_by: str, weight_col: str = COPIES) -> dict[str, int]:
+    """Rows per group: one small aggregated row per group, the sizes the draws need."""
+    rows = df.groupBy(F.col(split_by).cast("string").alias("_group")).agg(
+        F.sum(weight_col).alias("_n")
+    ).collect()
+    return {r["_group"]: int(r["_n"]) for r in rows if r["_group"] is not None and r["_n"]}
+
+
+def membership_rows(
+    numbered: DataFrame,
+    split_by: str,
+    keep: list[str],
+    seed: int = SPLIT_SEED,
+    fraction: float = TRAIN_FRACTION,
+    kind: str = REJECTION,
+    weight_col: str = COPIES,
+) -> DataFrame:
+    """One row per row number of a numbered table (``_first``..``_last``) with ``is_train``.
+
+    Weighted rows are expanded to their row numbers inside each task; the membership joins
+    on (group, row number), a key that is unique on both sides.
+    """
+    membership = draw_membership(
+        numbered.sparkSession, group_sizes(numbered, split_by, weight_col), seed, fraction, kind
+    ).select(F.col("_group"), F.col(ROW_NUMBER).alias("row_number"), "is_train")
+    rows = numbered.select(
+        *keep, F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("row_number")
+    ).withColumn("_group", F.col(split_by).cast("string"))
+    return rows.join(membership, ["_group", "row_number"], "left").drop("_group")
+
+
+def sequential_split(
+    df: DataFrame,
+    split_by: str,
+    order: list[str],
+    seed: int = SPLIT_SEED,
+    fraction: float = TRAIN_FRACTION,
+    kind: str = REJECTION,
+    weight_col: str = COPIES,
+) -> DataFrame:
+    """Add ``_train_n`` and ``_test_n`` from R's seeded draw over the ordered rows.
+
+    ``order`` names the sort columns (ascending, nulls last, as R's ``arrange``) that
+    make the row order total; each weighted row stands for ``weight_col`` consecutive rows.
+    """
+    numbered = number_rows(df, [split_by], order, weight_col)
+    membership = draw_membership(
+        df.sparkSession, group_sizes(df, split_by, weight_col), seed, fraction, kind
+    )
+    upto_last = membership.select(
+        F.col("_group").alias("_g1"), F.col(ROW_NUMBER).alias("_r1"),
+        F.col(TRAIN_SO_FAR).alias("_upto_last"),
+    )
+    upto_before = membership.select(
+        F.col("_group").alias("_g0"), (F.col(ROW_NUMBER) + 1).alias("_r0"),
+        F.col(TRAIN_SO_FAR).alias("_upto_before"),
+    )
+    group = F.col(split_by).cast("string")
+    joined = numbered.join(
+        upto_last, (group == F.col("_g1")) & (F.col("_last") == F.col("_r1")), "left"
+    ).join(
+        upto_before, (group == F.col("_g0")) & (F.col("_first") == F.col("_r0")), "left"
+    )
+    train = (F.col("_upto_last") - F.coalesce(F.col("_upto_before"), F.lit(0))).cast("long")
+    return (
+        joined.withColumn(TRAIN_N, train)
+        .withColumn(TEST_N, (F.col(weight_col) - F.col(TRAIN_N)).cast("long"))
+        .drop("_g0", "_g1", "_r0", "_r1", "_upto_last", "_upto_before")
+    )

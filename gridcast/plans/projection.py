@@ -29,12 +29,19 @@ from gridcast.operators.play_metrics import season_metrics
 from gridcast.operators.quantiles import approx_quantile_columns, exact_quantiles
 from gridcast.operators.regression import ModelFit, complete_rows, fit_models
 from gridcast.operators.sequence import REPEAT
+from gridcast.operators.sequential_split import REJECTION, membership_rows, sequential_split
 from gridcast.operators.split import TEST_N, TRAIN_N, exact_split, split_rows
-from gridcast.positions import LABEL, MODELS, PLAY_METRICS, POSITIONS, SPLIT_SEED, TOP_N, TRAIN_FRACTION
+from gridcast.positions import (
+    LABEL, MODELS, PLAY_METRICS, POSITIONS, PUBLISHED_FIGURES, SPLIT_SEED, TOP_N, TRAIN_FRACTION,
+)
 from gridcast.session import pin
 from gridcast.sources.tables import read_plays, read_seasons
 
 SPLIT_TIEBREAK = ["source_file", "source_row", REPEAT]
+# The original analysis's row order: name, then year, ties in workbook order.
+SEQUENTIAL_ORDER = ["Name", "Year", *SPLIT_TIEBREAK]
+DIGEST_SPLIT = "digest"
+SEQUENTIAL_SPLIT = "sequential"
 
 
 class ProjectionRun:
@@ -47,7 +54,17 @@ class ProjectionRun:
         top_n: int = TOP_N,
         seed: int = SPLIT_SEED,
         fraction: float = TRAIN_FRACTION,
+        split_method: str = DIGEST_SPLIT,
+        sample_kind: str = REJECTION,
     ):
+        """``split_method`` is ``"digest"`` (partition-independent, the default) or
+        ``"sequential"``: R's seeded ``sample.int`` over the rows in name and year order,
+        the original analysis's membership (``sample_kind`` picks R's index sampler).
+        """
+        if split_method not in (DIGEST_SPLIT, SEQUENTIAL_SPLIT):
+            raise ValueError(f"unknown split method {split_method!r}")
+        self.split_method = split_method
+        self.sample_kind = sample_kind
         self.seasons = seasons
         self.plays = plays
         self.top_n = top_n
@@ -72,9 +89,13 @@ class ProjectionRun:
             spec = POSITIONS[position]
             features = position_features(self.seasons, self.plays, spec, top_n=self.top_n)
             features = features.withColumn("FantPos", F.lit(position))
-            self._split[position] = pin(
-                exact_split(features, ["FantPos"], SPLIT_TIEBREAK, self.seed, self.fraction)
-            )
+            if self.split_method == SEQUENTIAL_SPLIT:
+                split = sequential_split(
+                    features, "FantPos", SEQUENTIAL_ORDER, self.seed, self.fraction, self.sample_kind
+                )
+            else:
+                split = exact_split(features, ["FantPos"], SPLIT_TIEBREAK, self.seed, self.fraction)
+            self._split[position] = pin(split)
         return self._split[position]
 
     def features(self, position: str) -> DataFrame:
@@ -85,6 +106,15 @@ class ProjectionRun:
     def split_assignments(self, position: str) -> DataFrame:
         return split_rows(self.split(position), ["FantPos", "Name", "Year"])
 
+    def numbered_assignments(self, position: str) -> DataFrame:
+        """Under the sequential split: each feature row's row number and membership."""
+        if self.split_method != SEQUENTIAL_SPLIT:
+            raise ValueError("row numbers belong to the sequential split")
+        return membership_rows(
+            self.split(position), "FantPos", ["FantPos", "Name", "Year", "_first", "_last"],
+            self.seed, self.fraction, self.sample_kind,
+        ).select("FantPos", "row_number", "Name", "Year", "is_train")
+
     # -- models ---------------------------------------------------------------------------
 
     def fits(self, position: str) -> dict[str, ModelFit]:
@@ -276,6 +306,32 @@ def projection_model_report(run: ProjectionRun) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def published_figures(run: ProjectionRun) -> DataFrame:
+    """Trimmed-model R squared and holdout RMSE per position beside the published figures.
+
+    Meaningful with the sequential split, which draws the original training rows.
+    """
+    published = run.spark.createDataFrame(
+        [(p, r2, rmse) for p, (r2, rmse) in PUBLISHED_FIGURES.items()],
+        "FantPos string, published_r2 double, published_rmse double",
+    )
+    parts = []
+    for position in POSITIONS:
+        model = run.fit(position, "trimmed")
+        parts.append(
+            holdout_accuracy(run.holdout_predictions(position), position, model.r2)
+            .withColumn("adj_r2", F.lit(model.adj_r2).cast("double"))
+            .withColumn("train_rows", F.lit(model.n_used).cast("long"))
+        )
+    report = reduce(DataFrame.unionByName, parts)
+    return report.join(F.broadcast(published), "FantPos", "left").select(
+        "FantPos", "train_rows", "r2", "adj_r2", "rmse", "scored_rows",
+        "published_r2", "published_rmse",
+        (F.col("r2") - F.col("published_r2")).alias("r2_difference"),
+        (F.col("rmse") - F.col("published_rmse")).alias("rmse_difference"),
+    )
+
+
 def alternative_wr_report(run: ProjectionRun) -> DataFrame:
     return holdout_accuracy(run.holdout_predictions("WR", "script"), "WR", run.fit("WR", "script").r2)
 

@@ -17,7 +17,7 @@ from gridcast.operators.features import feature_output_columns, position_feature
 from gridcast.operators.copies import expand
 from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics, season_metrics
 from gridcast.plans import feed, projection, seasons as season_checks
-from gridcast.plans.projection import ProjectionRun
+from gridcast.plans.projection import SEQUENTIAL_SPLIT, ProjectionRun
 from gridcast.positions import POSITIONS
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams
 
@@ -157,6 +157,23 @@ def projection_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [run.split_assignments(p) for p in POSITIONS])
 
 
+def reference_split_replication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The original analysis's training rows: R's ``set.seed(999)`` and ``sample.int``.
+
+    Rows are numbered in name and year order (ties in workbook order) per position, and
+    ``is_train`` marks the row numbers the seeded draw picks.
+    """
+    run = ProjectionRun.from_tables(spark, base_dir, split_method=SEQUENTIAL_SPLIT)
+    return reduce(DataFrame.unionByName, [run.numbered_assignments(p) for p in POSITIONS])
+
+
+def published_figures_replication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """R squared and holdout RMSE of each trimmed model under the original split,
+    next to the published figures."""
+    run = ProjectionRun.from_tables(spark, base_dir, split_method=SEQUENTIAL_SPLIT)
+    return projection.published_figures(run)
+
+
 def feature_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection.feature_row_counts(ProjectionRun.from_tables(spark, base_dir))
 

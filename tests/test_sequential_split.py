@@ -1,0 +1,148 @@
+"""R's seeded draw: the generator against R's documented outputs, and the distributed
+split against a brute-force draw over rows sorted in Python."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from gridcast.operators.sequential_split import (
+    REJECTION,
+    ROUNDING,
+    RandomStream,
+    membership_rows,
+    number_rows,
+    sample_int,
+    sequential_split,
+    train_count,
+)
+from gridcast.operators.split import TEST_N, TRAIN_N
+
+ORDER = ["Name", "Year", "source_file", "source_row", "_repeat"]
+
+
+def test_uniform_stream_matches_r():
+    # set.seed(1); runif(3) and set.seed(42); runif(1) and set.seed(123); runif(1) in R.
+    one = RandomStream(1)
+    assert [round(one.unif_rand(), 7) for _ in range(3)] == [0.2655087, 0.3721239, 0.5728534]
+    assert round(RandomStream(42).unif_rand(), 6) == 0.914806
+    assert round(RandomStream(123).unif_rand(), 7) == 0.2875775
+
+
+@pytest.mark.parametrize(
+    "seed,kind,expected",
+    [
+        # set.seed(seed); sample(1:10) in R 3.6.0 and later ("Rejection").
+        (1, REJECTION, [9, 4, 7, 1, 2, 5, 3, 10, 6, 8]),
+        (42, REJECTION, [1, 5, 10, 8, 2, 4, 6, 9, 7, 3]),
+        (123, REJECTION, [3, 10, 2, 8, 6, 9, 1, 7, 5, 4]),
+        # The same calls in R before 3.6.0 ("Rounding").
+        (1, ROUNDING, [3, 4, 5, 7, 2, 8, 9, 6, 10, 1]),
+        (42, ROUNDING, [10, 9, 3, 6, 4, 8, 5, 1, 2, 7]),
+        (123, ROUNDING, [3, 8, 4, 7, 6, 1, 10, 9, 2, 5]),
+    ],
+)
+def test_permutation_matches_r(seed, kind, expected):
+    assert sample_int(10, 10, seed, kind) == expected
+
+
+def test_draw_is_without_replacement_across_bit_widths():
+    # Populations just below and above powers of two, including more than 16 bits.
+    for n in (1, 2, 3, 255, 256, 257, 65535, 65537, 70000):
+        picks = sample_int(n, train_count(n), 999)
+        assert len(picks) == train_count(n) == int(0.75 * n)
+        assert len(set(picks)) == len(picks)
+        assert all(1 <= p <= n for p in picks)
+
+
+def test_prefix_property():
+    # A shorter draw is the start of a longer one with the same seed.
+    assert sample_int(500, 100, 7) == sample_int(500, 375, 7)[:100]
+
+
+def odd_rows(spark):
+    """Made-up feature rows: copies, a null name, shared name and year, unicode names."""
+    rows = [
+        ("RB", "Zed Alpha", 2012, "b.xlsx", 3, 0, 1),
+        ("RB", "Zed Alpha", 2012, "b.xlsx", 3, 1, 4),
+        ("RB", "Zed Alpha", 2012, "a.xlsx", 9, 0, 1),
+        ("RB", "Ángel Ruiz", 2010, "a.xlsx", 1, 0, 1),
+        ("RB", "Amy Bell", 2015, "a.xlsx", 2, 0, 1),
+        ("RB", "Amy Bell", 2011, "a.xlsx", 5, 0, 1),
+        ("RB", None, 2011, "a.xlsx", 7, 0, 1),
+        ("RB", "Amy Bell", None, "a.xlsx", 8, 0, 1),
+        ("QB", "Cal Dunn", 2014, "c.xlsx", 1, 0, 1),
+        ("QB", "Cal Dunn", 2014, "c.xlsx", 1, 1, 2),
+    ]
+    rows += [("WR", f"Player {i:03d}", 2008 + i % 11, "w.xlsx", i, 0, 1 + i % 3) for i in range(120)]
+    return spark.createDataFrame(
+        rows,
+        "FantPos string, Name string, Year int, source_file string, source_row int, "
+        "_repeat int, _copies long",
+    )
+
+
+def brute_force(df):
+    """Sort in Python (nulls last, code point order), expand copies, draw per position."""
+    by_pos = {}
+    for r in df.collect():
+        by_pos.setdefault(r["FantPos"], []).append(r)
+
+    def key(r):
+        return tuple((r[c] is None, r[c] if r[c] is not None else 0) for c in ORDER)
+
+    out = {}
+    for pos, rows in by_pos.items():
+        expanded = [r for r in sorted(rows, key=key) for _ in range(r["_copies"])]
+        chosen = set(sample_int(len(expanded), train_count(len(expanded)), 999))
+        for i, r in enumerate(expanded, start=1):
+            out[(pos, i)] = (r["Name"], r["Year"], i in chosen)
+    return out
+
+
+def test_membership_matches_brute_force(spark):
+    df = odd_rows(spark)
+    numbered = number_rows(df, ["FantPos"], ORDER)
+    got = membership_rows(numbered, "FantPos", ["FantPos", "Name", "Year"]).collect()
+    assert {(r["FantPos"], r["row_number"]): (r["Name"], r["Year"], r["is_train"]) for r in got} == brute_force(df)
+
+
+def test_split_counts_match_brute_force(spark):
+    df = odd_rows(spark)
+    split = sequential_split(df, "FantPos", ORDER).collect()
+    expected = brute_force(df)
+    for r in split:
+        spanned = [expected[(r["FantPos"], i)][2] for i in range(r["_first"], r["_last"] + 1)]
+        assert r[TRAIN_N] == sum(spanned) and r[TEST_N] == len(spanned) - sum(spanned)
+    totals = {}
+    for r in split:
+        t = totals.setdefault(r["FantPos"], [0, 0])
+        t[0] += r[TRAIN_N]
+        t[1] += r["_copies"]
+    assert all(train == train_count(n) for train, n in totals.values())
+
+
+def test_split_ignores_partitioning(spark):
+    df = odd_rows(spark)
+    cols = ["FantPos", "source_file", "source_row", "_repeat", TRAIN_N, "_first"]
+    one = sequential_split(df.coalesce(1), "FantPos", ORDER).select(*cols).collect()
+    many = sequential_split(df.repartition(7), "FantPos", ORDER).select(*cols).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_replication_query_on_odd_tables(spark, data_root):
+    from gridcast import reports
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    out = reports.reference_split_replication(spark, odd)
+    stats = out.groupBy("FantPos").agg(
+        F.count("*").alias("n"), F.max("row_number").alias("top"),
+        F.countDistinct("row_number").alias("distinct"),
+        F.sum(F.col("is_train").cast("int")).alias("train"),
+    ).collect()
+    assert stats
+    for r in stats:
+        assert r["n"] == r["top"] == r["distinct"]
+        assert r["train"] == train_count(r["n"])
