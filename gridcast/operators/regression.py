@@ -105,14 +105,15 @@ def _partial_moments(names, cols, label, weight, means=None):
     """Per-partition sums for every model, as (model, i, j, value) rows.
 
     Without ``means``: counts, sums, minima and maxima per column (``i`` = -1, -2, -3 and
-    -4 mark count, sum, min and max). With ``means``: weighted centred cross-products of
-    column pairs. NumPy handles each Arrow batch in one call; Spark adds the partial rows.
+    -4 mark count, sum, min and max), and one row ``(-1, -1, 0)`` with the weight of all
+    rows, complete or not. With ``means``: weighted centred cross-products of column
+    pairs. NumPy handles each Arrow batch in one call; Spark adds the partial rows.
     """
 
     def run(batches):
         for pdf in batches:
             w = pdf[weight].to_numpy(dtype="float64") if weight else np.ones(len(pdf))
-            out = []
+            out = [(-1, -1, 0, float(w.sum()))] if means is None else []
             for mi, m in enumerate(names):
                 x = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols[m]])
                 ok = ~np.isnan(x).any(axis=1)
@@ -160,7 +161,6 @@ def fit_models(
         *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []),
     )
     schema = "m int, i int, j int, v double"
-    n_all = data.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).collect()[0][0] or 0
 
     def combine(rows_df):
         return rows_df.groupBy("m", "i", "j").agg(
@@ -169,7 +169,11 @@ def fit_models(
 
     first = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col), schema))
     stats: dict = {}
+    n_all = 0.0
     for r in first:
+        if r["m"] == -1:
+            n_all = r["s"]
+            continue
         kind = {-1: "n", -2: "s", -3: "lo", -4: "hi"}[r["i"]]
         value = r["s"] if kind in ("n", "s") else r[kind]
         stats[(r["m"], kind, r["j"])] = value

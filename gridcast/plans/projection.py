@@ -25,7 +25,7 @@ from gridcast.operators.features import (
     position_features,
     top_ranked,
 )
-from gridcast.operators.play_metrics import season_metrics
+from gridcast.operators.play_metrics import all_role_metrics
 from gridcast.operators.quantiles import approx_quantile_columns, exact_quantiles
 from gridcast.operators.regression import ModelFit, complete_rows, fit_models
 from gridcast.operators.sequence import REPEAT
@@ -72,6 +72,7 @@ class ProjectionRun:
         self.fraction = fraction
         self._split: dict[str, DataFrame] = {}
         self._fits: dict[str, dict[str, ModelFit]] = {}
+        self._role_metrics: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, base_dir: str, **kwargs) -> "ProjectionRun":
@@ -83,11 +84,25 @@ class ProjectionRun:
 
     # -- features and split -------------------------------------------------------------
 
+    def role_metrics(self, role: str) -> DataFrame:
+        """Name-keyed play metrics of one role: (player, Year, metrics).
+
+        All three roles come from one scan of the plays table, materialised once: the
+        aggregate has one row per (role, short name, year), however many plays there are,
+        and every position's features read it instead of scanning the plays again.
+        """
+        if self._role_metrics is None:
+            roles = tuple(spec.role for spec in POSITIONS.values())
+            self._role_metrics = pin(all_role_metrics(self.plays, roles), durable=False)
+        return self._role_metrics.where(F.col("role") == role).drop("role")
+
     def split(self, position: str) -> DataFrame:
         """Collapsed feature rows of a position with their training and holdout counts."""
         if position not in self._split:
             spec = POSITIONS[position]
-            features = position_features(self.seasons, self.plays, spec, top_n=self.top_n)
+            features = position_features(
+                self.seasons, self.plays, spec, top_n=self.top_n, metrics=self.role_metrics(spec.role)
+            )
             features = features.withColumn("FantPos", F.lit(position))
             if self.split_method == SEQUENTIAL_SPLIT:
                 split = sequential_split(
@@ -424,7 +439,7 @@ def next_season_projection(run: ProjectionRun) -> DataFrame:
             .select("Name", "_r.*")
             .withColumn("joinname", short_name_key("Name"))
         )
-        metrics = season_metrics(run.plays, spec.role).select(
+        metrics = run.role_metrics(spec.role).select(
             F.col("player").alias("joinname"), "Year", *PLAY_METRICS
         )
         terms = latest.join(metrics, ["joinname", "Year"], "left").select(
