@@ -78,6 +78,19 @@ def season_metrics(plays: DataFrame, role: str) -> DataFrame:
     )
 
 
+ROLE_PLAY_TYPES = {"rusher": "run", "receiver": "pass", "passer": "pass"}
+
+
+def any_role_prefilter(roles=ROLES) -> Column:
+    """A test every record of some role passes, in terms Parquet can evaluate.
+
+    It is implied by the role conditions, so it changes no result; it lets the scan skip
+    row groups and drop other play types before the per-role split.
+    """
+    kinds = sorted({ROLE_PLAY_TYPES[r] for r in roles})
+    return F.col("play_type").isin(*kinds) & F.col("epa").isNotNull() & F.col("wpa").isNotNull()
+
+
 def role_rows(plays: DataFrame, key: str, roles=ROLES, keep_null_key: bool = True) -> DataFrame:
     """One row per (record, role it qualifies for) in a single scan of ``plays``.
 
@@ -100,7 +113,8 @@ def role_rows(plays: DataFrame, key: str, roles=ROLES, keep_null_key: bool = Tru
         (lambda s: s["_keep"]) if keep_null_key else (lambda s: s["_keep"] & s[out_name].isNotNull()),
     )
     return (
-        plays.select("game_date", "season", "epa", "wpa", F.inline(kept))
+        plays.where(any_role_prefilter(roles))
+        .select("game_date", "season", "epa", "wpa", F.inline(kept))
         .drop("_keep")
     )
 
