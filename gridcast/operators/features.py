@@ -75,7 +75,7 @@ def position_features(
     rows = top_ranked(seasons, (spec.position,), top_n)
     if by == "name":
         group = ["Name"]
-        rows = with_short_name(rows.select(*season_cols))
+        rows = with_short_name(rows.select(*season_cols, "player_id"))
         if metrics is None:
             metrics = season_metrics(plays, spec.role)
         found = metrics.select(
@@ -100,6 +100,9 @@ def position_features(
     lagged = {src: out for src, out in spec.season_lags}
     lagged.update({m: f"prev_year_{m}" for m in PLAY_METRICS})
     lagged["Year"] = "_prev_Year"
+    if by == "name":
+        # Whose season the name-keyed lag took: another id means namesakes mixed.
+        lagged["player_id"] = "_prev_player_id"
     with_lags = lag_in_sequence(joined, group, SEASON_ORDER, lagged)
     return (
         with_lags.withColumn("prev_year_rankdiff", F.col("prev_year_rank") - F.col("PosRank"))
@@ -117,4 +120,4 @@ def feature_output_columns(spec: PositionSpec, by: str = "name") -> list[str]:
     return (["player_id"] if by == "id" else []) + head + ordered
 
 
-INTERNAL_COLUMNS = (COPIES, REPEAT, "_prev_Year")
+INTERNAL_COLUMNS = (COPIES, REPEAT, "_prev_Year", "_prev_player_id")

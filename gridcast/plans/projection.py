@@ -25,7 +25,7 @@ from gridcast.operators.features import (
     position_features,
     top_ranked,
 )
-from gridcast.operators.play_metrics import all_role_metrics
+from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics
 from gridcast.operators.quantiles import approx_quantile_columns, exact_quantiles
 from gridcast.operators.regression import ModelFit, complete_rows, fit_models
 from gridcast.operators.sequence import REPEAT
@@ -56,11 +56,17 @@ class ProjectionRun:
         fraction: float = TRAIN_FRACTION,
         split_method: str = DIGEST_SPLIT,
         sample_kind: str = REJECTION,
+        key: str = "name",
     ):
         """``split_method`` is ``"digest"`` (partition-independent, the default) or
         ``"sequential"``: R's seeded ``sample.int`` over the rows in name and year order,
         the original analysis's membership (``sample_kind`` picks R's index sampler).
+        ``key`` is ``"name"`` (short names and calendar years link seasons to plays,
+        lags follow names) or ``"id"`` (player ids and football seasons).
         """
+        if key not in ("name", "id"):
+            raise ValueError("key must be 'name' or 'id'")
+        self.key = key
         if split_method not in (DIGEST_SPLIT, SEQUENTIAL_SPLIT):
             raise ValueError(f"unknown split method {split_method!r}")
         self.split_method = split_method
@@ -73,6 +79,8 @@ class ProjectionRun:
         self._split: dict[str, DataFrame] = {}
         self._fits: dict[str, dict[str, ModelFit]] = {}
         self._role_metrics: DataFrame | None = None
+        self._id_metrics: DataFrame | None = None
+        self._features: dict[str, DataFrame] = {}
 
     @classmethod
     def from_tables(cls, spark: SparkSession, base_dir: str, **kwargs) -> "ProjectionRun":
@@ -96,14 +104,32 @@ class ProjectionRun:
             self._role_metrics = pin(all_role_metrics(self.plays, roles), durable=False)
         return self._role_metrics.where(F.col("role") == role).drop("role")
 
+    def id_metrics(self) -> DataFrame:
+        """Id-keyed play metrics of all roles, (role, player_id, season, metrics), one scan."""
+        if self._id_metrics is None:
+            roles = tuple(spec.role for spec in POSITIONS.values())
+            self._id_metrics = pin(id_season_metrics(self.plays, roles), durable=False)
+        return self._id_metrics
+
+    def feature_rows(self, position: str) -> DataFrame:
+        """Collapsed feature rows of a position, before the split, with ``FantPos``."""
+        if position not in self._features:
+            spec = POSITIONS[position]
+            if self.key == "id":
+                features = position_features(
+                    self.seasons, self.plays, spec, by="id", top_n=self.top_n, metrics=self.id_metrics()
+                )
+            else:
+                features = position_features(
+                    self.seasons, self.plays, spec, top_n=self.top_n, metrics=self.role_metrics(spec.role)
+                )
+            self._features[position] = features.withColumn("FantPos", F.lit(position))
+        return self._features[position]
+
     def split(self, position: str) -> DataFrame:
         """Collapsed feature rows of a position with their training and holdout counts."""
         if position not in self._split:
-            spec = POSITIONS[position]
-            features = position_features(
-                self.seasons, self.plays, spec, top_n=self.top_n, metrics=self.role_metrics(spec.role)
-            )
-            features = features.withColumn("FantPos", F.lit(position))
+            features = self.feature_rows(position)
             if self.split_method == SEQUENTIAL_SPLIT:
                 split = sequential_split(
                     features, "FantPos", SEQUENTIAL_ORDER, self.seed, self.fraction, self.sample_kind
@@ -347,6 +373,34 @@ def published_figures(run: ProjectionRun) -> DataFrame:
     )
 
 
+def keyed_model_report(name_run: ProjectionRun, id_run: ProjectionRun) -> DataFrame:
+    """The model report of a name-keyed and an id-keyed run, one row per position and key."""
+    return projection_model_report(name_run).withColumn("key", F.lit("name")).unionByName(
+        projection_model_report(id_run).withColumn("key", F.lit("id"))
+    ).select("FantPos", "key", "r2", "rmse", "scored_rows", "missing_labels")
+
+
+def namesake_history_rows(run: ProjectionRun) -> DataFrame:
+    """Name-keyed feature rows whose lagged season belongs to another player id.
+
+    The short-name lag follows the trimmed full name, so namesakes (two players with one
+    name) hand each other their history; these are the rows id-keyed features fix.
+    """
+    parts = []
+    for position in POSITIONS:
+        rows = run.feature_rows(position)
+        mixed = rows.where(
+            F.col("_prev_player_id").isNotNull() & (F.col("_prev_player_id") != F.col("player_id"))
+        )
+        parts.append(expand(mixed.select(
+            "FantPos", "Name", "Year", "player_id",
+            F.col("_prev_player_id").alias("previous_player_id"),
+            F.col("_prev_Year").cast("int").alias("previous_year"),
+            COPIES,
+        )))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def alternative_wr_report(run: ProjectionRun) -> DataFrame:
     return holdout_accuracy(run.holdout_predictions("WR", "script"), "WR", run.fit("WR", "script").r2)
 

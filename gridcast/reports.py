@@ -243,6 +243,19 @@ def projection_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection.projection_model_report(ProjectionRun.from_tables(spark, base_dir))
 
 
+def id_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trimmed-model R squared and holdout RMSE per position, name-keyed and id-keyed."""
+    seasons, plays = read_seasons(spark, base_dir), read_plays(spark, base_dir)
+    return projection.keyed_model_report(
+        ProjectionRun(seasons, plays), ProjectionRun(seasons, plays, key="id")
+    )
+
+
+def namesake_history_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows whose name-keyed history comes from a different player id."""
+    return projection.namesake_history_rows(ProjectionRun.from_tables(spark, base_dir))
+
+
 def wr_alternative_holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout accuracy of the WR trimmed model that also keeps games and games started."""
     return projection.alternative_wr_report(ProjectionRun.from_tables(spark, base_dir))

@@ -92,3 +92,24 @@ def test_holdout_predictions_match_numpy(setting, position):
     right = held[key + ["prediction"]].astype({"prediction": float}).sort_values(key + ["prediction"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(left[key], right[key], check_dtype=False)
     assert np.allclose(left["prediction"], right["prediction"], rtol=1e-8, equal_nan=True)
+
+
+def test_id_model_report_matches_numpy(spark, data_root):
+    from gridcast import reports
+    from gridcast.operators.copies import expand
+    from gridcast.operators.split import TRAIN_N
+
+    folder = os.path.join(data_root, "sf0.01")
+    report = reports.id_model_report(spark, folder).toPandas().set_index(["FantPos", "key"])
+    by_name = reports.projection_model_report(spark, folder).toPandas().set_index("FantPos")
+    run = ProjectionRun.from_tables(spark, folder, key="id")
+    for position, spec in POSITIONS.items():
+        assert report.loc[(position, "name"), "r2"] == pytest.approx(by_name.loc[position, "r2"], rel=1e-12)
+        assert report.loc[(position, "name"), "rmse"] == pytest.approx(by_name.loc[position, "rmse"], rel=1e-12)
+        terms = spec.variants["trimmed"]
+        train = expand(run.split(position).where(f"{TRAIN_N} > 0"), TRAIN_N).select(*terms, LABEL).toPandas()
+        expected, kept = numpy_fit(train, terms)
+        data = train[[*terms, LABEL]].astype(float).dropna()
+        fitted = expected["(Intercept)"][0] + sum(expected[t][0] * data[t] for t in kept[1:])
+        r2 = 1 - ((data[LABEL] - fitted) ** 2).sum() / ((data[LABEL] - data[LABEL].mean()) ** 2).sum()
+        assert report.loc[(position, "id"), "r2"] == pytest.approx(r2, rel=1e-9)
