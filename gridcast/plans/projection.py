@@ -373,6 +373,39 @@ def published_figures(run: ProjectionRun) -> DataFrame:
     )
 
 
+def feature_gap_metrics(run: ProjectionRun) -> DataFrame:
+    """Holdout accuracy of each trimmed model, split by the age of the lagged season.
+
+    ``lag`` is ``previous_year`` when the lagged season is the year before, else
+    ``earlier_year``: the cut to top-ranked seasons comes before the lag, so a skipped
+    year hands older statistics to the model. Holdout weights are summed, not expanded.
+    """
+    parts = []
+    for position in POSITIONS:
+        model = run.fit(position, "trimmed")
+        held = run.split(position).where(F.col(TEST_N) > 0).select(
+            F.when(F.col("_prev_Year") == F.col("Year") - 1, F.lit("previous_year"))
+            .otherwise(F.lit("earlier_year")).alias("lag"),
+            F.col(LABEL).cast("double").alias(LABEL),
+            model.fitted().alias("prediction"),
+            F.col(TEST_N).alias("_w"),
+        )
+        scored = F.col("prediction").isNotNull()
+        parts.append(held.groupBy("lag").agg(
+            F.sum("_w").alias("holdout_rows"),
+            F.sum(F.when(scored, F.col("_w")).otherwise(0)).alias("scored_rows"),
+            F.sum(F.when(scored & is_missing(LABEL), F.col("_w")).otherwise(0)).alias("_missing"),
+            F.sum(F.when(scored, F.col("_w") * F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("_sse"),
+        ).select(
+            F.lit(position).alias("FantPos"), "lag",
+            F.col("holdout_rows").cast("long").alias("holdout_rows"),
+            F.col("scored_rows").cast("long").alias("scored_rows"),
+            F.when((F.col("_missing") == 0) & (F.col("scored_rows") > 0),
+                   F.sqrt(F.col("_sse") / F.col("scored_rows"))).cast("double").alias("rmse"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def keyed_model_report(name_run: ProjectionRun, id_run: ProjectionRun) -> DataFrame:
     """The model report of a name-keyed and an id-keyed run, one row per position and key."""
     return projection_model_report(name_run).withColumn("key", F.lit("name")).unionByName(

@@ -243,6 +243,11 @@ def projection_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection.projection_model_report(ProjectionRun.from_tables(spark, base_dir))
 
 
+def feature_gap_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout RMSE per position for rows lagging the year before versus an earlier year."""
+    return projection.feature_gap_metrics(ProjectionRun.from_tables(spark, base_dir))
+
+
 def id_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trimmed-model R squared and holdout RMSE per position, name-keyed and id-keyed."""
     seasons, plays = read_seasons(spark, base_dir), read_plays(spark, base_dir)

@@ -113,3 +113,23 @@ def test_id_model_report_matches_numpy(spark, data_root):
         fitted = expected["(Intercept)"][0] + sum(expected[t][0] * data[t] for t in kept[1:])
         r2 = 1 - ((data[LABEL] - fitted) ** 2).sum() / ((data[LABEL] - data[LABEL].mean()) ** 2).sum()
         assert report.loc[(position, "id"), "r2"] == pytest.approx(r2, rel=1e-9)
+
+
+def test_feature_gap_metrics_add_up(spark, data_root):
+    from gridcast import reports
+
+    folder = os.path.join(data_root, "sf0.01")
+    gaps = reports.feature_gap_metrics(spark, folder).toPandas()
+    report = reports.projection_model_report(spark, folder).toPandas().set_index("FantPos")
+    counts = reports.feature_row_counts(spark, folder).toPandas().set_index("FantPos")
+    residuals = reports.holdout_residuals(spark, folder).toPandas()
+    for position in POSITIONS:
+        part = gaps[gaps["FantPos"] == position].set_index("lag")
+        assert part["holdout_rows"].sum() == counts.loc[position, "test_rows"]
+        assert part["scored_rows"].sum() == report.loc[position, "scored_rows"]
+        if "earlier_year" in part.index:
+            assert part.loc["earlier_year", "holdout_rows"] <= counts.loc[position, "gap_rows"]
+        sse = (part["rmse"] ** 2 * part["scored_rows"]).sum()
+        assert np.sqrt(sse / part["scored_rows"].sum()) == pytest.approx(report.loc[position, "rmse"], rel=1e-9)
+        mine = residuals[residuals["FantPos"] == position]["residual"].dropna()
+        assert np.sqrt((mine ** 2).mean()) == pytest.approx(report.loc[position, "rmse"], rel=1e-9)
