@@ -101,22 +101,32 @@ def complete_rows(label: str, terms) -> Column:
     return cond
 
 
-def _partial_moments(names, cols, label, weight, means=None):
+def _partial_moments(names, cols, label, weight, means=None, groups=None):
     """Per-partition sums for every model, as (model, i, j, value) rows.
 
     Without ``means``: counts, sums, minima and maxima per column (``i`` = -1, -2, -3 and
-    -4 mark count, sum, min and max), and one row ``(-1, -1, 0)`` with the weight of all
-    rows, complete or not. With ``means``: weighted centred cross-products of column
-    pairs. NumPy handles each Arrow batch in one call; Spark adds the partial rows.
+    -4 mark count, sum, min and max), and per row group ``g`` one row ``(-1, -1, g)`` with
+    the weight of all its rows, complete or not. With ``means``: weighted centred
+    cross-products of column pairs. ``groups`` (model -> (group column, value, index))
+    restricts a model to the rows of one group. NumPy handles each Arrow batch in one
+    call; Spark adds the partial rows.
     """
 
     def run(batches):
         for pdf in batches:
             w = pdf[weight].to_numpy(dtype="float64") if weight else np.ones(len(pdf))
-            out = [(-1, -1, 0, float(w.sum()))] if means is None else []
+            out = []
+            if means is None:
+                seen = {(g[0], g[1], g[2]) for g in groups.values()} if groups else {(None, None, 0)}
+                for column, value, index in seen:
+                    share = w if column is None else w[(pdf[column] == value).to_numpy()]
+                    out.append((-1, -1, index, float(share.sum())))
             for mi, m in enumerate(names):
                 x = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols[m]])
                 ok = ~np.isnan(x).any(axis=1)
+                if groups:
+                    column, value, _ = groups[m]
+                    ok &= (pdf[column] == value).to_numpy()
                 xs, ws = x[ok], w[ok]
                 if not len(xs):
                     continue
@@ -142,11 +152,14 @@ def fit_models(
     label: str,
     models: dict[str, tuple[str, ...]],
     weight_col: str | None = None,
+    group_col: str | None = None,
+    model_groups: dict[str, str] | None = None,
 ) -> dict[str, ModelFit]:
     """Fit every model of ``models`` (name -> ordered terms) on the rows of ``df``.
 
-    Each model uses its own complete rows. ``weight_col`` holds how many identical rows
-    each row stands for. Raises ``NoResidualDegreesOfFreedom`` when a model keeps as
+    Each model uses its own complete rows; with ``group_col``, only those whose group is
+    ``model_groups[name]``, so models of several groups share the same two passes.
+    ``weight_col`` holds how many identical rows each row stands for. Raises ``NoResidualDegreesOfFreedom`` when a model keeps as
     many terms as it has rows, minus one.
 
     Two passes over the rows, each one ``mapInPandas`` that reduces an Arrow batch to a
@@ -159,20 +172,25 @@ def fit_models(
     data = df.select(
         *[F.col(c).cast("double").alias(c) for c in used],
         *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []),
+        *([F.col(group_col)] if group_col else []),
     )
     schema = "m int, i int, j int, v double"
+    groups = None
+    if group_col:
+        values = sorted(set(model_groups.values()))
+        groups = {m: (group_col, model_groups[m], values.index(model_groups[m])) for m in names}
 
     def combine(rows_df):
         return rows_df.groupBy("m", "i", "j").agg(
             F.sum("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
         ).collect()
 
-    first = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col), schema))
+    first = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col, groups=groups), schema))
     stats: dict = {}
-    n_all = 0.0
+    n_group: dict = {}
     for r in first:
         if r["m"] == -1:
-            n_all = r["s"]
+            n_group[r["j"]] = r["s"]
             continue
         kind = {-1: "n", -2: "s", -3: "lo", -4: "hi"}[r["i"]]
         value = r["s"] if kind in ("n", "s") else r[kind]
@@ -187,7 +205,7 @@ def fit_models(
             n <= 0 or stats.get((mi, "lo", ci)) == stats.get((mi, "hi", ci)) for ci in range(size)
         ]
 
-    second = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col, means), schema))
+    second = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col, means, groups), schema))
     products = {(r["m"], r["i"], r["j"]): r["s"] for r in second}
 
     fits = {}
@@ -199,7 +217,8 @@ def fit_models(
                 cross[i, j] = cross[j, i] = products.get((mi, i, j), 0.0)
         fits[m] = solve_model(
             label, models[m], cross, np.array(means[m]), constant[m][:-1],
-            int(round(n_used[m])), int(round(n_all - n_used[m])), name=m,
+            int(round(n_used[m])), int(round(n_group.get(groups[m][2] if groups else 0, 0.0) - n_used[m])),
+            name=m,
         )
     return fits
 

@@ -166,6 +166,40 @@ class ProjectionRun:
             self._fits[position] = fit_models(train, LABEL, spec.variants, weight_col=TRAIN_N)
         return self._fits[position]
 
+    def fit_all(self, positions=None) -> None:
+        """Fit every model variant of several positions in one pair of passes.
+
+        The positions' training rows are stacked (each position's own columns, nulls in
+        the others) and each model reads only its position's rows, so a report over all
+        positions runs two aggregations instead of two per position.
+        """
+        wanted = [p for p in (positions or POSITIONS) if p not in self._fits]
+        if len(wanted) < 2:
+            for position in wanted:
+                self.fits(position)
+            return
+        models, groups = {}, {}
+        for position in wanted:
+            for variant, terms in POSITIONS[position].variants.items():
+                models[f"{position}|{variant}"] = terms
+                groups[f"{position}|{variant}"] = position
+        needed = sorted({LABEL, *[t for terms in models.values() for t in terms]})
+        parts = []
+        for position in wanted:
+            train = self.split(position).where(F.col(TRAIN_N) > 0)
+            parts.append(train.select(
+                F.lit(position).alias("FantPos"),
+                *[(F.col(c) if c in train.columns else F.lit(None)).cast("double").alias(c) for c in needed],
+                F.col(TRAIN_N),
+            ))
+        stacked = reduce(DataFrame.unionByName, parts)
+        fitted = fit_models(stacked, LABEL, models, weight_col=TRAIN_N,
+                            group_col="FantPos", model_groups=groups)
+        for position in wanted:
+            self._fits[position] = {
+                v: fitted[f"{position}|{v}"] for v in POSITIONS[position].variants
+            }
+
     def fit(self, position: str, variant: str) -> ModelFit:
         return self.fits(position)[variant]
 
@@ -229,6 +263,7 @@ FIT_SCHEMA = T.StructType([
 
 
 def model_fit_statistics(run: ProjectionRun, models=MODELS) -> DataFrame:
+    run.fit_all()
     rows = []
     for position, variant in models:
         m = run.fit(position, variant)
@@ -249,6 +284,7 @@ SCREEN_SCHEMA = T.StructType([
 
 def collinear_term_screen(run: ProjectionRun, models=MODELS) -> DataFrame:
     """Each term's unexplained variance share and whether the screen kept it."""
+    run.fit_all()
     rows = [
         (position, variant, t.term, t.position, t.unexplained, t.kept)
         for position, variant in models
@@ -267,6 +303,7 @@ SIGNIFICANT_SCHEMA = T.StructType([
 
 def significant_terms(run: ProjectionRun, level: float = 0.05) -> DataFrame:
     """Terms of each full model with a p-value below ``level``."""
+    run.fit_all()
     rows = [
         (position, t.term, t.estimate, t.p_value)
         for position in POSITIONS
@@ -294,6 +331,7 @@ def _all_residuals(run: ProjectionRun, models) -> DataFrame:
 
 def model_residual_quantiles(run: ProjectionRun, models=MODELS) -> DataFrame:
     """Exact minimum, quartiles and maximum of each model's training residuals."""
+    run.fit_all()
     residuals = _all_residuals(run, models).withColumn(
         "_model", F.concat_ws("|", "FantPos", "variant")
     )
@@ -304,11 +342,13 @@ def model_residual_quantiles(run: ProjectionRun, models=MODELS) -> DataFrame:
 
 def residual_quantiles_approx(run: ProjectionRun, models=MODELS, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles within a rank error of ``n / accuracy``; exact extremes."""
+    run.fit_all()
     residuals = expand(_all_residuals(run, models), "_w")
     return residuals.groupBy("FantPos", "variant").agg(*approx_quantile_columns("residual", accuracy))
 
 
 def holdout_residuals(run: ProjectionRun) -> DataFrame:
+    run.fit_all()
     parts = []
     for position in POSITIONS:
         preds = run.holdout_predictions(position)
@@ -340,6 +380,7 @@ def holdout_accuracy(preds: DataFrame, position: str, r2: float | None) -> DataF
 
 def projection_model_report(run: ProjectionRun) -> DataFrame:
     """Training R squared of each trimmed model and its holdout RMSE."""
+    run.fit_all()
     parts = [
         holdout_accuracy(run.holdout_predictions(p), p, run.fit(p, "trimmed").r2)
         for p in POSITIONS
@@ -352,6 +393,7 @@ def published_figures(run: ProjectionRun) -> DataFrame:
 
     Meaningful with the sequential split, which draws the original training rows.
     """
+    run.fit_all()
     published = run.spark.createDataFrame(
         [(p, r2, rmse) for p, (r2, rmse) in PUBLISHED_FIGURES.items()],
         "FantPos string, published_r2 double, published_rmse double",
@@ -380,6 +422,7 @@ def feature_gap_metrics(run: ProjectionRun) -> DataFrame:
     ``earlier_year``: the cut to top-ranked seasons comes before the lag, so a skipped
     year hands older statistics to the model. Holdout weights are summed, not expanded.
     """
+    run.fit_all()
     parts = []
     for position in POSITIONS:
         model = run.fit(position, "trimmed")
@@ -444,6 +487,7 @@ def projection_preview(run: ProjectionRun, rows: int = 6) -> DataFrame:
     Spark applies the row limit inside each map task before the shuffle, so only a few
     rows per task and position travel, whatever the size of the holdout.
     """
+    run.fit_all()
     parts = [
         run.holdout_predictions(p).withColumn("FantPos", F.lit(p)) for p in POSITIONS
     ]
@@ -515,6 +559,7 @@ def next_season_projection(run: ProjectionRun) -> DataFrame:
     the trimmed model, its play metrics are those of its own year, and Age advances by
     one.
     """
+    run.fit_all()
     parts = []
     for position, spec in POSITIONS.items():
         model = run.fit(position, "trimmed")

@@ -133,3 +133,22 @@ def test_feature_gap_metrics_add_up(spark, data_root):
         assert np.sqrt(sse / part["scored_rows"].sum()) == pytest.approx(report.loc[position, "rmse"], rel=1e-9)
         mine = residuals[residuals["FantPos"] == position]["residual"].dropna()
         assert np.sqrt((mine ** 2).mean()) == pytest.approx(report.loc[position, "rmse"], rel=1e-9)
+
+
+def test_stacked_fits_equal_separate_fits(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    stacked = ProjectionRun.from_tables(spark, folder)
+    stacked.fit_all()
+    separate = ProjectionRun.from_tables(spark, folder)
+    for position, spec in POSITIONS.items():
+        for variant in spec.variants:
+            a, b = stacked.fit(position, variant), separate.fits(position)[variant]
+            assert (a.n_used, a.n_dropped, a.k, a.df) == (b.n_used, b.n_dropped, b.k, b.df)
+            assert a.r2 == pytest.approx(b.r2, rel=1e-12)
+            for ra, rb in zip(a.coefficient_rows(), b.coefficient_rows()):
+                assert ra[0] == rb[0]
+                for x, y in zip(ra[1:], rb[1:]):
+                    # Dropped terms have no estimate in either fit.
+                    assert (x is None) == (y is None)
+                    if x is not None:
+                        assert x == pytest.approx(y, rel=1e-9, abs=1e-12)
