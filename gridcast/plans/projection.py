@@ -141,7 +141,7 @@ class ProjectionRun:
 
     def features(self, position: str) -> DataFrame:
         """The published feature table: one row per feature row, copies included."""
-        cols = feature_output_columns(POSITIONS[position])
+        cols = feature_output_columns(POSITIONS[position], by=self.key)
         return expand(self.split(position)).select(*cols)
 
     def split_assignments(self, position: str) -> DataFrame:
