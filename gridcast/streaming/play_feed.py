@@ -13,10 +13,10 @@ micro-batch) and keep tables current while corrections and late records come in.
 
 ``role_metric_stream``
     keeps per-player, per-year play metrics of the three roles over current records
-    only. A stateful step per ``play_uid`` emits the previous and the new current record
-    whenever a delivery supersedes the current one; each batch turns those pairs into
-    metric changes (the old record's contribution subtracted, the new one's added) with
-    the same role rules as the batch jobs, summed in exact decimal arithmetic so that
+    only. A stateful step per ``play_uid`` keeps the current record's metric fields and
+    emits signed rows whenever a delivery supersedes it: the old record with sign -1,
+    the new one with sign +1. Each batch turns them into metric changes with the same
+    role rules as the batch jobs, summed in exact decimal arithmetic so that
     subtracting a superseded value leaves no rounding residue.
 
 Both jobs keep their progress in a checkpoint folder, so a restarted job resumes after
@@ -93,9 +93,10 @@ def compact_current_plays(spark: SparkSession, table_dir: str, out_dir: str) ->
 
 # -- live role metrics ------------------------------------------------------------------------
 
-RECORD_FIELDS = ("game_date", "season", "play_type", "qb_scramble", "epa", "wpa",
-                 "passer_player_name", "rusher_player_name", "receiver_player_name",
-                 "passer_player_id", "rusher_player_id", "receiver_player_id", "ingested_at")
+# What a play contributes to the role metrics, and the delivery time that orders versions.
+METRIC_FIELDS = ("game_date", "season", "play_type", "qb_scramble", "epa", "wpa",
+                 "passer_player_name", "rusher_player_name", "receiver_player_name")
+STAMP = "ingested_at"
 
 
 def _plain(value, kind: T.DataType):
@@ -118,51 +119,52 @@ def _plain(value, kind: T.DataType):
 def _superseder(fields: list[T.StructField]):
     names = [f.name for f in fields]
     kinds = [f.dataType for f in fields]
-    stamp = names.index("ingested_at")
-    out_columns = ["play_uid", "has_previous", *[f"old_{n}" for n in names], *[f"new_{n}" for n in names]]
+    stamp = names.index(STAMP)
+    out_columns = ["play_uid", "sign", *names[:stamp]]
 
     def supersede(key, batches, state):
-        """Emit (previous, current) when this batch brings a newer delivery of the play."""
+        """Emit the superseded record (sign -1) and the new one (sign +1) when this batch
+        brings a newer delivery of the play; a first delivery emits only the new one."""
         frames = list(batches)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        at = int(pdf["ingested_at"].to_numpy().argmax())
+        at = int(pdf[STAMP].to_numpy().argmax())
         new_values = tuple(_plain(pdf[n].iat[at], k) for n, k in zip(names, kinds))
         previous = state.get if state.exists else None
         if previous is not None and pd.Timestamp(previous[stamp]) >= pd.Timestamp(new_values[stamp]):
             return
         state.update(new_values)
-        old_values = previous if previous is not None else (None,) * len(names)
-        values = [int(key[0]), previous is not None, *old_values, *new_values]
-        yield pd.DataFrame({c: [v] for c, v in zip(out_columns, values)})
+        uid = int(key[0])
+        rows = [[uid, 1, *new_values[:stamp]]]
+        if previous is not None:
+            rows.insert(0, [uid, -1, *previous[:stamp]])
+        # A narrow frame: building it is the main per-play cost of this step.
+        yield pd.DataFrame(rows, columns=out_columns)
 
     return supersede
 
 
 def _record_schema(schema: T.StructType) -> list[T.StructField]:
-    return [T.StructField(f, schema[f].dataType) for f in RECORD_FIELDS]
+    return [T.StructField(f, schema[f].dataType) for f in (*METRIC_FIELDS, STAMP)]
 
 
 def _metric_changes(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Both sides read the batch; persisting it runs the stateful step once.
-        pairs = batch.persist()
-
-        def side(prefix: str, sign: int, present) -> DataFrame:
-            rows = pairs.where(present).select(
-                *[F.col(f"{prefix}{f}").alias(f) for f in RECORD_FIELDS]
-            )
-            return role_rows(rows, "name").select(
-                "role", "player", F.year("game_date").cast("int").alias("Year"),
-                F.lit(sign).alias("d_snaps"),
-                (F.col("epa").cast(EXACT) * sign).alias("d_epa"),
-                (F.col("wpa").cast(EXACT) * sign).alias("d_wpa"),
-            )
-        changes = side("old_", -1, F.col("has_previous")).unionByName(side("new_", 1, F.lit(True)))
+        removed = F.col("sign") < 0
+
+        def signed(column: str):
+            # Negation keeps the exact decimal type; multiplying by an integer column
+            # would widen it past 38 digits and cost fractional digits.
+            value = F.col(column).cast(EXACT)
+            return F.when(removed, -value).otherwise(value)
+
+        changes = role_rows(batch, "name", keep=("sign",)).select(
+            "role", "player", F.year("game_date").cast("int").alias("Year"),
+            F.col("sign").alias("d_snaps"), signed("epa").alias("d_epa"), signed("wpa").alias("d_wpa"),
+        )
         summed = changes.groupBy("role", "player", "Year").agg(
             F.sum("d_snaps").alias("d_snaps"), F.sum("d_epa").alias("d_epa"), F.sum("d_wpa").alias("d_wpa")
         )
         summed.write.mode("overwrite").parquet(os.path.join(table_dir, CHANGES, f"batch={batch_id}"))
-        pairs.unpersist()
     return write
 
 
@@ -171,15 +173,14 @@ def role_metric_stream(stream: DataFrame, table_dir: str, checkpoint: str):
     fields = _record_schema(stream.schema)
     state_schema = T.StructType(fields)
     output = T.StructType(
-        [T.StructField("play_uid", T.LongType()), T.StructField("has_previous", T.BooleanType())]
-        + [T.StructField(f"old_{f.name}", f.dataType) for f in fields]
-        + [T.StructField(f"new_{f.name}", f.dataType) for f in fields]
+        [T.StructField("play_uid", T.LongType()), T.StructField("sign", T.IntegerType())]
+        + [f for f in fields if f.name != STAMP]
     )
-    pairs = stream.select("play_uid", *RECORD_FIELDS).groupBy("play_uid").applyInPandasWithState(
+    versions = stream.select("play_uid", *METRIC_FIELDS, STAMP).groupBy("play_uid").applyInPandasWithState(
         _superseder(fields), output, state_schema, "append", GroupStateTimeout.NoTimeout
     )
     return (
-        pairs.writeStream.outputMode("append")
+        versions.writeStream.outputMode("append")
         .foreachBatch(_metric_changes(table_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

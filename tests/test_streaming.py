@@ -39,16 +39,24 @@ SLICES = [
 ]
 
 
-def run(spark, scratch, start):
+# Made-up metric values with many fractional digits: corrections must subtract exactly.
+FINE_SLICES = [
+    [record(1, 0.123456789012, 0), record(2, -1.987654321098, 0)],
+    [record(1, 0.314159265358, 2), record(5, 2.718281828459, 1)],
+    [record(2, -0.577215664901, 3)],
+]
+
+
+def run(spark, scratch, start, slices=SLICES):
     source, table, progress = (os.path.join(scratch, p) for p in ("source", "table", "progress"))
-    for part in SLICES:  # one slice per run: every run after the first is a restart
+    for part in slices:  # one slice per run: every run after the first is a restart
         spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(source)
         start(feed_stream(spark, source, spark.createDataFrame([], SCHEMA).schema), table, progress).awaitTermination()
     return table
 
 
-def all_records(spark):
-    return spark.createDataFrame([r for part in SLICES for r in part], SCHEMA)
+def all_records(spark, slices=SLICES):
+    return spark.createDataFrame([r for part in slices for r in part], SCHEMA)
 
 
 def test_current_play_stream(spark, scratch):
@@ -64,3 +72,10 @@ def test_role_metric_stream(spark, scratch):
     got = read_role_metrics(spark, table).toPandas()
     expected = all_role_metrics(current_plays(all_records(spark))).toPandas()
     assert_same_rows(got[expected.columns.tolist()], expected)
+
+
+def test_role_metric_stream_keeps_every_digit(spark, scratch):
+    table = run(spark, scratch, role_metric_stream, FINE_SLICES)
+    got = read_role_metrics(spark, table).toPandas()
+    expected = all_role_metrics(current_plays(all_records(spark, FINE_SLICES))).toPandas()
+    assert_same_rows(got[expected.columns.tolist()], expected, rtol=1e-12, atol=1e-15)
