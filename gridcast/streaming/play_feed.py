@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,8 +138,9 @@ def _superseder(fields: list[T.StructField]):
         rows = [[uid, 1, *new_values[:stamp]]]
         if previous is not None:
             rows.insert(0, [uid, -1, *previous[:stamp]])
-        # A narrow frame: building it is the main per-play cost of this step.
-        yield pd.DataFrame(rows, columns=out_columns)
+        # A narrow frame from one object array: building it is the main per-play cost of
+        # this step. A NaN metric may arrive as null; the role rules treat both as missing.
+        yield pd.DataFrame(np.array(rows, dtype=object), columns=out_columns, copy=False)
 
     return supersede
 
