@@ -29,7 +29,9 @@ from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics
 from gridcast.operators.quantiles import approx_quantile_columns, exact_quantiles
 from gridcast.operators.regression import ModelFit, complete_rows, fit_models
 from gridcast.operators.sequence import REPEAT
-from gridcast.operators.sequential_split import REJECTION, membership_rows, sequential_split
+from gridcast.operators.sequential_split import (
+    REJECTION, membership_rows, number_rows, sequential_split,
+)
 from gridcast.operators.split import TEST_N, TRAIN_N, exact_split, split_rows
 from gridcast.positions import (
     LABEL, MODELS, PLAY_METRICS, POSITIONS, PUBLISHED_FIGURES, SPLIT_SEED, TOP_N, TRAIN_FRACTION,
@@ -151,8 +153,10 @@ class ProjectionRun:
         """Under the sequential split: each feature row's row number and membership."""
         if self.split_method != SEQUENTIAL_SPLIT:
             raise ValueError("row numbers belong to the sequential split")
+        # Numbering the feature rows is enough; the split table's counts are not needed.
+        numbered = number_rows(self.feature_rows(position), ["FantPos"], SEQUENTIAL_ORDER)
         return membership_rows(
-            self.split(position), "FantPos", ["FantPos", "Name", "Year", "_first", "_last"],
+            numbered, "FantPos", ["FantPos", "Name", "Year", "_first", "_last"],
             self.seed, self.fraction, self.sample_kind,
         ).select("FantPos", "row_number", "Name", "Year", "is_train")
 

@@ -146,3 +146,17 @@ def test_replication_query_on_odd_tables(spark, data_root):
     for r in stats:
         assert r["n"] == r["top"] == r["distinct"]
         assert r["train"] == train_count(r["n"])
+
+
+def test_listed_membership_agrees_with_split_counts(spark, data_root):
+    from gridcast.plans.projection import SEQUENTIAL_SPLIT, ProjectionRun
+
+    run = ProjectionRun.from_tables(spark, os.path.join(data_root, "sf0.001"), split_method=SEQUENTIAL_SPLIT)
+    for position in ("RB", "WR", "QB"):
+        listed = run.numbered_assignments(position).groupBy("Name", "Year").agg(
+            F.sum(F.col("is_train").cast("long")).alias("train"), F.count("*").alias("rows")
+        )
+        counted = run.split(position).groupBy("Name", "Year").agg(
+            F.sum(TRAIN_N).alias("train"), F.sum("_copies").alias("rows")
+        )
+        assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, counted.collect()))
