@@ -24,7 +24,7 @@ from gridcast.llm.tables import keep
 from gridcast.llm.word_arrays import LOWER, WHITE_SPACE, find_words, hash_words, mix, text_blocks
 
 BINS = 256
-BANDS = 64
+BANDS = 96
 #: Chance that one band of two documents at the threshold agrees.
 _BAND_CHANCE = 0.14
 
