@@ -108,8 +108,9 @@ def _sketch_table(docs: DataFrame, words: int, similarity: float) -> DataFrame:
 def _bucket_pairs(batches):
     """Pairs within runs of equal keys: each row with its run's first and with the row before.
 
-    A run may go on in the next partition, so the first rows of a partition's first and
-    last run are also given with their key and without a partner.
+    ``centre`` tells the first kind from the second. A run may go on in the next partition,
+    so the first rows of a partition's first and last run are also given with their key and
+    without a partner.
     """
     last_key = centre = before = None
     opening = None
@@ -131,21 +132,22 @@ def _bucket_pairs(batches):
         rest = np.flatnonzero(~starts)
         a = pa.array(np.concatenate([at[rest], at[rest]]))
         b = pa.array(np.concatenate([centres[rest], previous[rest]]))
-        yield _pairs(known.take(a), known.take(b), pa.nulls(len(a), pa.int64()))
+        yield _pairs(known.take(a), known.take(b), pa.nulls(len(a), pa.int64()), np.arange(len(a)) < len(rest))
         centre, before, last_key = known.slice(int(centres[-1]), 1), ids.slice(n - 1, 1), int(keys[-1])
     if opening:
         ids = pa.concat_arrays([opening[1], centre])
-        yield _pairs(ids, pa.nulls(2, ids.type), pa.array([opening[0], last_key]))
+        yield _pairs(ids, pa.nulls(2, ids.type), pa.array([opening[0], last_key]), np.ones(2, bool))
 
 
-def _pairs(a: pa.Array, b: pa.Array, key: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([a, b, key], names=["a", "b", "key"])
+def _pairs(a: pa.Array, b: pa.Array, key: pa.Array, centre: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([a, b, key, pa.array(centre)], names=["a", "b", "key", "centre"])
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of documents that share a bucket."""
+    """Pairs ``a`` < ``b`` that share a bucket, each once, and whether one was its ``centre``."""
     id_type = sets.schema["doc_id"].dataType
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("key", T.LongType())])
+    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("key", T.LongType()),
+                           T.StructField("centre", T.BooleanType())])
     found = keep(
         sets.select("doc_id", F.explode("bands").alias("key"))
         .repartitionByRange("key", F.xxhash64("key", "doc_id"))
@@ -154,17 +156,17 @@ def _candidates(sets: DataFrame) -> DataFrame:
         "bucket-pairs",
     )
     edges = found.where("key IS NOT NULL").select("key", "a")
-    joints = edges.join(edges.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
+    joints = edges.join(edges.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b", F.lit(True))
     return (
-        found.where("b IS NOT NULL").select("a", "b").union(joints)
+        found.where("b IS NOT NULL").select("a", "b", "centre").union(joints)
         .where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "centre")
+        .groupBy("a", "b").agg(F.max("centre").alias("centre"))
     )
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _paired_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The full shingle set of every document in a pair."""
     wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
     schema = T.StructType([docs.schema["doc_id"], T.StructField("shingles", T.BinaryType())])
 
@@ -173,7 +175,12 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
             sets = [s.tobytes() for s in _shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=schema.names)
 
-    sets = keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(to_sets, schema), "shingle-sets")
+    return keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(to_sets, schema), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    columns = pairs.columns
 
     def similar(batches):
         for batch in batches:
@@ -183,11 +190,37 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 fits.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(fits, pa.bool_()))
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(similar, pairs.schema)
+    return pairs.join(left, "a").join(right, "b").select(*columns, "x", "y").mapInArrow(similar, pairs.schema)
+
+
+def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``component`` of every linked document.
+
+    Pairs with a bucket's centre are compared first. They join most of a group, so of the
+    other pairs only those between different classes are left to compare.
+    """
+    first = keep(
+        connected_components(keep(_confirmed(pairs.where("centre").select("a", "b"), sets, percent), "centre-links")), "classes"
+    )
+    a, b = (first.select(F.col("id").alias(x), F.col("component").alias(f"class_{x}")) for x in "ab")
+    apart = keep(
+        pairs.where("NOT centre").join(a, "a", "left").join(b, "b", "left")
+        .select("a", "b", F.coalesce("class_a", "a").alias("class_a"), F.coalesce("class_b", "b").alias("class_b"))
+        .where("class_a <> class_b"),
+        "pairs-apart",
+    )
+    joined = _confirmed(apart, sets, percent).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    second = connected_components(keep(joined, "neighbour-links")).select(
+        F.col("id").alias("_id"), F.col("component").alias("_component")
+    )
+    moved = first.join(second, first["component"] == second["_id"], "left").select(
+        "id", F.coalesce("_component", "component").alias("component")
+    )
+    return moved.union(second.join(first, second["_id"] == first["id"], "left_anti"))
 
 
 def near_duplicates(
@@ -214,9 +247,8 @@ def near_duplicates(
         "shingle-set-owners",
     )
     pairs = keep(_candidates(sets), "candidate-pairs")
-    links = keep(_confirmed(read, pairs, words, percent), "confirmed-links")
     owners = sets.select("set_a", "set_b", "doc_id")
-    found = connected_components(links)
+    found = _classes(pairs, _paired_sets(read, pairs, words), percent)
     classes = owners.join(found, owners["doc_id"] == found["id"], "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("class")
     )
