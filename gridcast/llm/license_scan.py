@@ -92,7 +92,8 @@ def scan_licences(
     )
     hits = (
         parts.withColumn("sentence", normalise_sentence(F.col("sentence")))
-        .join(known, "sentence")
+        # The table comes from a list in memory, so it is small enough to send to every task.
+        .join(F.broadcast(known), "sentence")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "sentence_id"))).alias("hits"))
         .select("doc_id", F.array_join(F.col("hits.sentence_id"), " ").alias("found"))

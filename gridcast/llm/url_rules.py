@@ -84,10 +84,11 @@ def judge_urls(
     )
     if any(not r.tokens for r in rules):
         raise ValueError("every rule needs a literal token")
+    # Rules come from a list in memory, so their tables are small enough for every task.
     literals = table.select("number", F.explode("tokens").alias("token"))
     seen = (
         parts.select(F.explode(tokens).alias("token"))
-        .join(literals.select("token").distinct(), "token")
+        .join(F.broadcast(literals.select("token").distinct()), "token")
         .groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     )
     rarest = (
@@ -100,7 +101,7 @@ def judge_urls(
     decided = F.when(fits, F.struct("is_site", "length", "rule", "verdict"))
     return (
         parts.withColumn("token", F.explode(tokens))
-        .join(index, "token", "left")
+        .join(F.broadcast(index), "token", "left")
         .groupBy("page_id", "host", "path").agg(F.max(decided).alias("best"))
         .select(
             "page_id", "host", "path",
