@@ -27,7 +27,7 @@ def normalised(text: str | Column) -> Column:
 
 def _repeating(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose ``keys`` occur more than once."""
-    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    repeated = keep(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys), "repeated")
     return rows.join(repeated, keys, "left_semi")
 
 
