@@ -1,75 +1,54 @@
 """Tail probabilities of Student's t and Fisher's F distributions.
 
-Model summaries need a handful of scalar p-values per model. Both distributions reduce to
-the regularised incomplete beta function, evaluated here with the continued fraction of
-Abramowitz and Stegun 26.5.8 and the modified Lentz algorithm.
+Both are shares of the area under ``sin(u)**p * cos(u)**q`` between 0 and a right angle.
+The area is summed by Gauss-Legendre quadrature over panels around the curve's peak.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
+import numpy as np
 
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
+_PANELS = 240
+#: Beyond this many widths from the peak the curve is below double precision.
+_REACH = 45.0
 
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
 
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
+def _area(p: float, q: float, low: float, high: float, log_top: float) -> float:
+    """The area from ``low`` to ``high``, relative to the curve's height at its peak."""
+    if high <= low:
         return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-        + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+    edges = np.linspace(low, high, _PANELS + 1)
+    half = (edges[1] - edges[0]) / 2
+    u = (edges[:-1, None] + half) + half * _NODES
+    with np.errstate(divide="ignore"):
+        log_height = (p * np.log(np.sin(u)) if p else 0.0) + (q * np.log(np.cos(u)) if q else 0.0)
+    return float((np.exp(log_height - log_top) * _WEIGHTS).sum() * half)
+
+
+def _share_below(p: float, q: float, angle: float) -> float:
+    """The share of the whole area that lies between 0 and ``angle``."""
+    peak = math.atan2(math.sqrt(p), math.sqrt(q)) if p or q else math.pi / 4
+    top = (p * math.log(math.sin(peak)) if p else 0.0) + (q * math.log(math.cos(peak)) if q else 0.0)
+    width = 1 / math.sqrt(2 * (p + q) + 1)
+    first, last = max(0.0, peak - _REACH * width), min(math.pi / 2, peak + _REACH * width)
+    whole = _area(p, q, first, peak, top) + _area(p, q, peak, last, top)
+    if angle <= peak:
+        return _area(p, q, max(0.0, angle - _REACH * width), angle, top) / whole
+    return 1.0 - _area(p, q, angle, min(math.pi / 2, angle + _REACH * width), top) / whole
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     if t is None or df <= 0 or math.isnan(t):
         return None
-    if math.isinf(t):
-        return 0.0
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    return _share_below(df - 1, 0, math.atan2(math.sqrt(df), abs(t)))
 
 
 def f_upper_p(f: float, df1: float, df2: float) -> float | None:
     """P(F >= f) for Fisher's F with ``df1`` and ``df2`` degrees of freedom."""
     if f is None or df1 <= 0 or df2 <= 0 or math.isnan(f):
         return None
-    if math.isinf(f):
-        return 0.0
-    if f <= 0:
-        return 1.0
-    return regularized_beta(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
+    return _share_below(df2 - 1, df1 - 1, math.atan2(math.sqrt(df2), math.sqrt(df1 * max(f, 0.0))))

@@ -1,6 +1,6 @@
 """Batch jobs that write their tables, and a command line to run them.
 
-    python -m gridcast.jobs projection --tables DIR --out DIR [--split sequential] [--key id]
+    python -m gridcast.jobs projection --tables DIR --out DIR [--key id]
     python -m gridcast.jobs quality    --tables DIR --out DIR
     python -m gridcast.jobs ingest     --play-logs DIR --workbooks DIR --out DIR
 
@@ -28,15 +28,14 @@ from gridcast.sources.workbooks import read_workbooks
 
 
 def write_projection(
-    spark: SparkSession, tables: str, out: str, split_method: str = "digest", key: str = "name"
+    spark: SparkSession, tables: str, out: str, key: str = "name"
 ) -> dict[str, str]:
     """Feature tables, training and holdout tables, model summaries, holdout results and
     the model report, per position.
 
-    ``split_method`` ``"sequential"`` draws the original analysis's training rows (R's
-    seeded ``sample.int``); ``key`` ``"id"`` links and lags seasons by player id.
+    ``key`` ``"id"`` links and lags seasons by player id.
     """
-    run = ProjectionRun.from_tables(spark, tables, split_method=split_method, key=key)
+    run = ProjectionRun.from_tables(spark, tables, key=key)
     written = {}
     for position in POSITIONS:
         key = position.lower()
@@ -77,9 +76,9 @@ def write_ingest(spark: SparkSession, play_logs: str | None, workbooks: str | No
     """The play table from per-season CSV files and the season table from workbooks."""
     written = {}
     if play_logs:
-        written["plays"] = write_table(read_play_logs(spark, play_logs), f"{out}/plays")
+        written["plays"] = write_table(read_play_logs(spark, play_logs), f"{out}/plays.parquet")
     if workbooks:
-        written["season_totals"] = write_table(read_workbooks(spark, workbooks), f"{out}/season_totals")
+        written["season_totals"] = write_table(read_workbooks(spark, workbooks), f"{out}/season_totals.parquet")
     return written
 
 
@@ -90,14 +89,12 @@ def main(argv=None) -> None:
     parser.add_argument("--play-logs")
     parser.add_argument("--workbooks")
     parser.add_argument("--out", required=True)
-    parser.add_argument("--split", choices=("digest", "sequential"), default="digest",
-                        help="training rows: seeded digest order, or R's seeded draw")
     parser.add_argument("--key", choices=("name", "id"), default="name",
                         help="link seasons to plays by short name or by player id")
     args = parser.parse_args(argv)
     spark = build_session("gridcast-" + args.job)
     if args.job == "projection":
-        written = write_projection(spark, args.tables, args.out, args.split, args.key)
+        written = write_projection(spark, args.tables, args.out, args.key)
     elif args.job == "quality":
         written = write_quality(spark, args.tables, args.out)
     else:

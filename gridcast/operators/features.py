@@ -72,10 +72,11 @@ def position_features(
     plus ``_repeat`` and ``_prev_Year`` (the predecessor's year) for diagnostics.
     """
     season_cols = _season_columns(spec)
+    has_id = "player_id" in seasons.columns
     rows = top_ranked(seasons, (spec.position,), top_n)
     if by == "name":
         group = ["Name"]
-        rows = with_short_name(rows.select(*season_cols, "player_id"))
+        rows = with_short_name(rows.select(*season_cols, *(["player_id"] if has_id else [])))
         if metrics is None:
             metrics = season_metrics(plays, spec.role)
         found = metrics.select(
@@ -100,7 +101,7 @@ def position_features(
     lagged = {src: out for src, out in spec.season_lags}
     lagged.update({m: f"prev_year_{m}" for m in PLAY_METRICS})
     lagged["Year"] = "_prev_Year"
-    if by == "name":
+    if by == "name" and has_id:
         # Whose season the name-keyed lag took: another id means namesakes mixed.
         lagged["player_id"] = "_prev_player_id"
     with_lags = lag_in_sequence(joined, group, SEASON_ORDER, lagged)

@@ -98,7 +98,7 @@ def role_rows(
 
     ``key`` is ``"name"`` or ``"id"``: the player column of each role to keep as
     ``player`` (names) or ``player_id`` (ids). Columns kept besides the key: ``role``,
-    ``game_date``, ``season``, ``epa`` and ``wpa``, plus those named in ``keep``.
+    ``game_date``, ``epa`` and ``wpa``, ``season`` with ids, plus those named in ``keep``.
     """
     columns = NAME_COLUMNS if key == "name" else ID_COLUMNS
     out_name = "player" if key == "name" else "player_id"
@@ -116,7 +116,7 @@ def role_rows(
     )
     return (
         plays.where(any_role_prefilter(roles))
-        .select("game_date", "season", "epa", "wpa", *keep, F.inline(kept))
+        .select("game_date", *(["season"] if key == "id" else []), "epa", "wpa", *keep, F.inline(kept))
         .drop("_keep")
     )
 

@@ -154,13 +154,15 @@ def fit_models(
     weight_col: str | None = None,
     group_col: str | None = None,
     model_groups: dict[str, str] | None = None,
+    defer_errors: bool = False,
 ) -> dict[str, ModelFit]:
     """Fit every model of ``models`` (name -> ordered terms) on the rows of ``df``.
 
     Each model uses its own complete rows; with ``group_col``, only those whose group is
     ``model_groups[name]``, so models of several groups share the same two passes.
     ``weight_col`` holds how many identical rows each row stands for. Raises ``NoResidualDegreesOfFreedom`` when a model keeps as
-    many terms as it has rows, minus one.
+    many terms as it has rows, minus one; with ``defer_errors`` the error stands in the
+    result instead, so that the other models remain usable.
 
     Two passes over the rows, each one ``mapInPandas`` that reduces an Arrow batch to a
     few hundred partial sums and one ``groupBy`` that adds them up: first counts, means
@@ -215,11 +217,16 @@ def fit_models(
         for i in range(size):
             for j in range(i, size):
                 cross[i, j] = cross[j, i] = products.get((mi, i, j), 0.0)
-        fits[m] = solve_model(
-            label, models[m], cross, np.array(means[m]), constant[m][:-1],
-            int(round(n_used[m])), int(round(n_group.get(groups[m][2] if groups else 0, 0.0) - n_used[m])),
-            name=m,
-        )
+        try:
+            fits[m] = solve_model(
+                label, models[m], cross, np.array(means[m]), constant[m][:-1],
+                int(round(n_used[m])), int(round(n_group.get(groups[m][2] if groups else 0, 0.0) - n_used[m])),
+                name=m,
+            )
+        except NoResidualDegreesOfFreedom as error:
+            if not defer_errors:
+                raise
+            fits[m] = error
     return fits
 
 

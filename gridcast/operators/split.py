@@ -25,7 +25,10 @@ BUCKET_HEX_DIGITS = 3
 
 
 def split_digest(seed: int, name_col: str = "Name", year_col: str = "Year"):
-    text = F.concat(F.lit(f"{seed}|"), F.col(name_col), F.lit("|"), F.col(year_col).cast("string"))
+    """The digest that orders rows; a null name or year counts as empty, so no row is lost."""
+    text = F.concat(
+        F.lit(f"{seed}|"), F.coalesce(name_col, F.lit("")), F.lit("|"), F.coalesce(F.col(year_col).cast("string"), F.lit(""))
+    )
     return F.md5(F.encode(text, "UTF-8"))
 
 

@@ -29,21 +29,14 @@ from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics
 from gridcast.operators.quantiles import approx_quantile_columns, exact_quantiles
 from gridcast.operators.regression import ModelFit, complete_rows, fit_models
 from gridcast.operators.sequence import REPEAT
-from gridcast.operators.sequential_split import (
-    REJECTION, membership_rows, number_rows, sequential_split,
-)
 from gridcast.operators.split import TEST_N, TRAIN_N, exact_split, split_rows
 from gridcast.positions import (
-    LABEL, MODELS, PLAY_METRICS, POSITIONS, PUBLISHED_FIGURES, SPLIT_SEED, TOP_N, TRAIN_FRACTION,
+    LABEL, MODELS, PLAY_METRICS, POSITIONS, SPLIT_SEED, TOP_N, TRAIN_FRACTION,
 )
 from gridcast.session import pin
 from gridcast.sources.tables import read_plays, read_seasons
 
 SPLIT_TIEBREAK = ["source_file", "source_row", REPEAT]
-# The original analysis's row order: name, then year, ties in workbook order.
-SEQUENTIAL_ORDER = ["Name", "Year", *SPLIT_TIEBREAK]
-DIGEST_SPLIT = "digest"
-SEQUENTIAL_SPLIT = "sequential"
 
 
 class ProjectionRun:
@@ -56,23 +49,14 @@ class ProjectionRun:
         top_n: int = TOP_N,
         seed: int = SPLIT_SEED,
         fraction: float = TRAIN_FRACTION,
-        split_method: str = DIGEST_SPLIT,
-        sample_kind: str = REJECTION,
         key: str = "name",
     ):
-        """``split_method`` is ``"digest"`` (partition-independent, the default) or
-        ``"sequential"``: R's seeded ``sample.int`` over the rows in name and year order,
-        the original analysis's membership (``sample_kind`` picks R's index sampler).
-        ``key`` is ``"name"`` (short names and calendar years link seasons to plays,
+        """``key`` is ``"name"`` (short names and calendar years link seasons to plays,
         lags follow names) or ``"id"`` (player ids and football seasons).
         """
         if key not in ("name", "id"):
             raise ValueError("key must be 'name' or 'id'")
         self.key = key
-        if split_method not in (DIGEST_SPLIT, SEQUENTIAL_SPLIT):
-            raise ValueError(f"unknown split method {split_method!r}")
-        self.split_method = split_method
-        self.sample_kind = sample_kind
         self.seasons = seasons
         self.plays = plays
         self.top_n = top_n
@@ -132,34 +116,17 @@ class ProjectionRun:
         """Collapsed feature rows of a position with their training and holdout counts."""
         if position not in self._split:
             features = self.feature_rows(position)
-            if self.split_method == SEQUENTIAL_SPLIT:
-                split = sequential_split(
-                    features, "FantPos", SEQUENTIAL_ORDER, self.seed, self.fraction, self.sample_kind
-                )
-            else:
-                split = exact_split(features, ["FantPos"], SPLIT_TIEBREAK, self.seed, self.fraction)
-            self._split[position] = pin(split)
+            self._split[position] = pin(exact_split(features, ["FantPos"], SPLIT_TIEBREAK, self.seed, self.fraction))
         return self._split[position]
 
     def features(self, position: str) -> DataFrame:
         """The published feature table: one row per feature row, copies included."""
         cols = feature_output_columns(POSITIONS[position], by=self.key)
-        return expand(self.split(position)).select(*cols)
+        return expand(self.feature_rows(position)).select(*cols)
 
     def split_assignments(self, position: str) -> DataFrame:
         return split_rows(self.split(position), ["FantPos", "Name", "Year"])
 
-    def numbered_assignments(self, position: str) -> DataFrame:
-        """Under the sequential split: each feature row's row number and membership."""
-        if self.split_method != SEQUENTIAL_SPLIT:
-            raise ValueError("row numbers belong to the sequential split")
-        # Numbering the feature rows is enough; the split table's counts are not needed.
-        numbered = number_rows(self.feature_rows(position), ["FantPos"], SEQUENTIAL_ORDER)
-        return membership_rows(
-            numbered, "FantPos", ["FantPos", "Name", "Year", "_first", "_last"],
-            self.seed, self.fraction, self.sample_kind,
-        ).select("FantPos", "row_number", "Name", "Year", "is_train")
-
     # -- models ---------------------------------------------------------------------------
 
     def fits(self, position: str) -> dict[str, ModelFit]:
@@ -167,7 +134,7 @@ class ProjectionRun:
         if position not in self._fits:
             spec = POSITIONS[position]
             train = self.split(position).where(F.col(TRAIN_N) > 0)
-            self._fits[position] = fit_models(train, LABEL, spec.variants, weight_col=TRAIN_N)
+            self._fits[position] = fit_models(train, LABEL, spec.variants, weight_col=TRAIN_N, defer_errors=True)
         return self._fits[position]
 
     def fit_all(self, positions=None) -> None:
@@ -198,14 +165,18 @@ class ProjectionRun:
             ))
         stacked = reduce(DataFrame.unionByName, parts)
         fitted = fit_models(stacked, LABEL, models, weight_col=TRAIN_N,
-                            group_col="FantPos", model_groups=groups)
+                            group_col="FantPos", model_groups=groups, defer_errors=True)
         for position in wanted:
             self._fits[position] = {
                 v: fitted[f"{position}|{v}"] for v in POSITIONS[position].variants
             }
 
     def fit(self, position: str, variant: str) -> ModelFit:
-        return self.fits(position)[variant]
+        """One fitted model; raises when its own rows were too few to fit it."""
+        model = self.fits(position)[variant]
+        if isinstance(model, Exception):
+            raise model
+        return model
 
     def holdout_predictions(self, position: str, variant: str = "trimmed") -> DataFrame:
         """Held-out rows with their actual and predicted points per game."""
@@ -245,9 +216,8 @@ COEFFICIENT_SCHEMA = T.StructType([
 
 def model_coefficients(run: ProjectionRun, position: str, variants=None) -> DataFrame:
     """Estimate, standard error, t and p per term of each variant; dropped terms null."""
-    fits = run.fits(position)
     variants = variants or [v for p, v in MODELS if p == position and v != "script"]
-    rows = [(v, *r) for v in variants for r in fits[v].coefficient_rows()]
+    rows = [(v, *r) for v in variants for r in run.fit(position, v).coefficient_rows()]
     return run.spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
 
@@ -392,33 +362,6 @@ def projection_model_report(run: ProjectionRun) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def published_figures(run: ProjectionRun) -> DataFrame:
-    """Trimmed-model R squared and holdout RMSE per position beside the published figures.
-
-    Meaningful with the sequential split, which draws the original training rows.
-    """
-    run.fit_all()
-    published = run.spark.createDataFrame(
-        [(p, r2, rmse) for p, (r2, rmse) in PUBLISHED_FIGURES.items()],
-        "FantPos string, published_r2 double, published_rmse double",
-    )
-    parts = []
-    for position in POSITIONS:
-        model = run.fit(position, "trimmed")
-        parts.append(
-            holdout_accuracy(run.holdout_predictions(position), position, model.r2)
-            .withColumn("adj_r2", F.lit(model.adj_r2).cast("double"))
-            .withColumn("train_rows", F.lit(model.n_used).cast("long"))
-        )
-    report = reduce(DataFrame.unionByName, parts)
-    return report.join(F.broadcast(published), "FantPos", "left").select(
-        "FantPos", "train_rows", "r2", "adj_r2", "rmse", "scored_rows",
-        "published_r2", "published_rmse",
-        (F.col("r2") - F.col("published_r2")).alias("r2_difference"),
-        (F.col("rmse") - F.col("published_rmse")).alias("rmse_difference"),
-    )
-
-
 def feature_gap_metrics(run: ProjectionRun) -> DataFrame:
     """Holdout accuracy of each trimmed model, split by the age of the lagged season.
 

@@ -19,14 +19,6 @@ TRAIN_FRACTION = 0.75
 SPLIT_SEED = 999
 LABEL = "PPRPG"
 
-# The original analysis's published quality of each trimmed model, as
-# (training R squared, holdout root mean squared error in points per game).
-PUBLISHED_FIGURES = {
-    "RB": (0.4245, 4.69065),
-    "WR": (0.3696, 3.320411),
-    "QB": (0.5002, 4.369192),
-}
-
 
 @dataclass(frozen=True)
 class PositionSpec:

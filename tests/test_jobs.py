@@ -1,25 +1,24 @@
-"""The projection command writes its tables, with either split and either key."""
+"""The projection command writes its tables, with either key."""
 
 import os
 
 import pytest
 
 from gridcast.jobs import write_projection
-from gridcast.operators.sequential_split import train_count
 from gridcast.positions import POSITIONS
 
 
-@pytest.mark.parametrize("split_method,key", [("digest", "name"), ("sequential", "id")])
-def test_projection_job_writes_tables(spark, data_root, scratch, split_method, key):
-    out = os.path.join(scratch, f"{split_method}-{key}")
-    written = write_projection(spark, os.path.join(data_root, "sf0.001"), out, split_method, key)
+@pytest.mark.parametrize("key", ["name", "id"])
+def test_projection_job_writes_tables(spark, data_root, scratch, key):
+    out = os.path.join(scratch, key)
+    written = write_projection(spark, os.path.join(data_root, "sf0.001"), out, key)
     read = spark.read.parquet
     for position in POSITIONS:
         p = position.lower()
         features = read(written[f"{p}_features"])
         train, holdout = read(written[f"{p}_train"]).count(), read(written[f"{p}_holdout"]).count()
         assert train + holdout == features.count()
-        assert train == train_count(train + holdout)
+        assert train == 3 * (train + holdout) // 4
         assert ("player_id" in features.columns) == (key == "id")
     report = read(written["report"]).collect()
     assert sorted(r["FantPos"] for r in report) == sorted(POSITIONS)

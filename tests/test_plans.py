@@ -3,11 +3,7 @@ cartesian products, and no window over all rows in one partition."""
 
 import os
 
-from pyspark.sql import functions as F
-
 from gridcast import reports
-from gridcast.operators.sequential_split import sequential_split
-from gridcast.plans.projection import SEQUENTIAL_ORDER
 from gridcast.operators.features import position_features
 from gridcast.positions import RB
 from gridcast.sources.tables import read_plays, read_seasons
@@ -32,15 +28,3 @@ def test_feature_plan_is_native(spark, data_root):
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(single) == 1 and "_carry" in plan
 
-
-def test_sequential_split_plan_keeps_python_off_the_rows(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
-    features = position_features(read_seasons(spark, base), read_plays(spark, base), RB)
-    plan = plan_of(sequential_split(features.withColumn("FantPos", F.lit("RB")), "FantPos", SEQUENTIAL_ORDER))
-    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert forbidden not in plan
-    # The one Python step is the draw, fed by a scan of the per-position row counts; the
-    # membership it emits is read twice (the two running totals), so it appears twice.
-    python_steps = [line for line in plan.splitlines() if "MapInPandas" in line]
-    assert 1 <= len(python_steps) <= 2
-    assert "Scan ExistingRDD" in plan or "LocalTableScan" in plan

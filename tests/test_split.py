@@ -50,3 +50,10 @@ def test_weighted_row_straddles_boundary(spark):
     # 9 rows: 6 train. In digest order the rows get 3, 3 and 0 training copies.
     assert sum(c[0] for c in counts) == 6 and sum(c[1] for c in counts) == 3
     assert all(t + h == 3 for t, h in counts)
+
+
+def test_rows_without_a_name_or_year_stay_in_the_split(spark):
+    rows = [("RB", None if k % 3 else f"n{k}", None if k % 7 == 0 else 2010, k, 1) for k in range(101)]
+    df = spark.createDataFrame(rows, "FantPos string, Name string, Year int, row int, _copies long")
+    counts = exact_split(df, ["FantPos"], ["row"]).groupBy().sum("_train_n", "_test_n").first()
+    assert tuple(counts) == (75, 26)
