@@ -13,36 +13,33 @@ micro-batch) and keep tables current while corrections and late records come in.
 
 ``role_metric_stream``
     keeps per-player, per-year play metrics of the three roles over current records
-    only. A stateful step per ``play_uid`` keeps the current record's metric fields and
-    emits signed rows whenever a delivery supersedes it: the old record with sign -1,
-    the new one with sign +1. Each batch turns them into metric changes with the same
-    role rules as the batch jobs, summed in exact decimal arithmetic so that
-    subtracting a superseded value leaves no rounding residue.
+    only. Each micro-batch files the plays it touched under their calendar year, then
+    recomputes the metrics of just those years with the batch jobs' aggregation. A
+    corrected game date can move a play to another year; the play is then filed under
+    both, so that the old year drops it.
 
 Both jobs keep their progress in a checkpoint folder, so a restarted job resumes after
-the last committed batch.
+the last committed batch. Every play stays in the state store, because a correction may come
+at any time; ``build_session`` selects the RocksDB store, which keeps that state on disk.
 """
 
 from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridcast.operators.current import latest_by_key
-from gridcast.operators.play_metrics import role_rows
+from gridcast.operators.play_metrics import all_role_metrics
 
 FEED_COLUMNS = (
     "play_uid", "game_id", "game_date", "season", "play_type", "qb_scramble", "epa", "wpa",
     "passer_player_name", "rusher_player_name", "receiver_player_name", "ingested_at",
 )
 CHANGES = "changes"
-EXACT = T.DecimalType(38, 18)
+METRICS = "metrics"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -86,104 +83,51 @@ def read_current_plays(spark: SparkSession, table_dir: str, columns=FEED_COLUMNS
     return latest_by_key(changes.drop("batch"), "play_uid", "ingested_at", columns)
 
 
-def compact_current_plays(spark: SparkSession, table_dir: str, out_dir: str) -> str:
-    """Fold the change sets into one snapshot table at ``out_dir``."""
-    read_current_plays(spark, table_dir).write.mode("overwrite").parquet(out_dir)
-    return out_dir
-
-
 # -- live role metrics ------------------------------------------------------------------------
 
 # What a play contributes to the role metrics, and the delivery time that orders versions.
-METRIC_FIELDS = ("game_date", "season", "play_type", "qb_scramble", "epa", "wpa",
-                 "passer_player_name", "rusher_player_name", "receiver_player_name")
-STAMP = "ingested_at"
-
-
-def _plain(value, kind: T.DataType):
-    """A pandas cell as the plain Python value the state store expects."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        if isinstance(kind, (T.DoubleType, T.FloatType)) and value is not None and value != value:
-            return float("nan")
-        return None
-    if isinstance(kind, (T.IntegerType, T.LongType)):
-        return int(value)
-    if isinstance(kind, (T.DoubleType, T.FloatType)):
-        return float(value)
-    if isinstance(kind, T.TimestampType):
-        return pd.Timestamp(value).to_pydatetime()
-    if isinstance(kind, T.DateType):
-        return pd.Timestamp(value).date()
-    return value
-
-
-def _superseder(fields: list[T.StructField]):
-    names = [f.name for f in fields]
-    kinds = [f.dataType for f in fields]
-    stamp = names.index(STAMP)
-    out_columns = ["play_uid", "sign", *names[:stamp]]
-
-    def supersede(key, batches, state):
-        """Emit the superseded record (sign -1) and the new one (sign +1) when this batch
-        brings a newer delivery of the play; a first delivery emits only the new one."""
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        at = int(pdf[STAMP].to_numpy().argmax())
-        new_values = tuple(_plain(pdf[n].iat[at], k) for n, k in zip(names, kinds))
-        previous = state.get if state.exists else None
-        if previous is not None and pd.Timestamp(previous[stamp]) >= pd.Timestamp(new_values[stamp]):
-            return
-        state.update(new_values)
-        uid = int(key[0])
-        rows = [[uid, 1, *new_values[:stamp]]]
-        if previous is not None:
-            rows.insert(0, [uid, -1, *previous[:stamp]])
-        # A narrow frame from one object array: building it is the main per-play cost of
-        # this step. A NaN metric may arrive as null; the role rules treat both as missing.
-        yield pd.DataFrame(np.array(rows, dtype=object), columns=out_columns, copy=False)
-
-    return supersede
-
-
-def _record_schema(schema: T.StructType) -> list[T.StructField]:
-    return [T.StructField(f, schema[f].dataType) for f in (*METRIC_FIELDS, STAMP)]
-
-
-def _metric_changes(table_dir: str):
+METRIC_FIELDS = ("game_date", "play_type", "qb_scramble", "epa", "wpa",
+                 "passer_player_name", "rusher_player_name", "receiver_player_name", "ingested_at")
+
+
+def _filed_year():
+    """The calendar year a play is filed under; 0 without a game date."""
+    return F.coalesce(F.year("game_date"), F.lit(0))
+
+
+def _update_metrics(table_dir: str):
+    plays_dir, metrics_dir = os.path.join(table_dir, CHANGES), os.path.join(table_dir, METRICS)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        removed = F.col("sign") < 0
-
-        def signed(column: str):
-            # Negation keeps the exact decimal type; multiplying by an integer column
-            # would widen it past 38 digits and cost fractional digits.
-            value = F.col(column).cast(EXACT)
-            return F.when(removed, -value).otherwise(value)
-
-        changes = role_rows(batch, "name", keep=("sign",)).select(
-            "role", "player", F.year("game_date").cast("int").alias("Year"),
-            F.col("sign").alias("d_snaps"), signed("epa").alias("d_epa"), signed("wpa").alias("d_wpa"),
-        )
-        summed = changes.groupBy("role", "player", "Year").agg(
-            F.sum("d_snaps").alias("d_snaps"), F.sum("d_epa").alias("d_epa"), F.sum("d_wpa").alias("d_wpa")
-        )
-        summed.write.mode("overwrite").parquet(os.path.join(table_dir, CHANGES, f"batch={batch_id}"))
+        spark = batch.sparkSession
+        changes = batch.select("play_uid", "_cur.*", F.explode("_years").alias("filed"))
+        (changes.hint("rebalance", "filed").write.mode("overwrite").partitionBy("filed")
+         .parquet(os.path.join(plays_dir, f"batch={batch_id}")))
+
+        schema = T.StructType([*changes.schema.fields, T.StructField("batch", T.LongType())])
+        filed = spark.read.schema(schema).parquet(plays_dir)
+        touched = filed.where(F.col("batch") == batch_id).select("filed").distinct()
+        # One number per calendar year in the batch; naming them prunes the other years' folders.
+        years = [r["filed"] for r in touched.collect()]
+        versions = filed.where(F.col("filed").isin(years)).withColumn("_key", F.struct("play_uid", "filed"))
+        current = latest_by_key(versions, "_key", "ingested_at").where(F.col("filed") == _filed_year())
+        metrics = all_role_metrics(current).withColumn("filed", F.coalesce("Year", F.lit(0)))
+        # A row without a role marks each recomputed year, also one that has no plays left.
+        marks = spark.createDataFrame([(y,) for y in years], "filed int")
+        (metrics.unionByName(marks, allowMissingColumns=True)
+         .write.mode("overwrite").parquet(os.path.join(metrics_dir, f"batch={batch_id}")))
     return write
 
 
 def role_metric_stream(stream: DataFrame, table_dir: str, checkpoint: str):
     """Start the job that keeps role metrics over current records in ``table_dir``."""
-    fields = _record_schema(stream.schema)
-    state_schema = T.StructType(fields)
-    output = T.StructType(
-        [T.StructField("play_uid", T.LongType()), T.StructField("sign", T.IntegerType())]
-        + [f for f in fields if f.name != STAMP]
-    )
-    versions = stream.select("play_uid", *METRIC_FIELDS, STAMP).groupBy("play_uid").applyInPandasWithState(
-        _superseder(fields), output, state_schema, "append", GroupStateTimeout.NoTimeout
+    current = stream.groupBy("play_uid").agg(
+        F.max_by(F.struct(*METRIC_FIELDS), F.col("ingested_at")).alias("_cur"),
+        F.collect_set(_filed_year()).alias("_years"),
     )
     return (
-        versions.writeStream.outputMode("append")
-        .foreachBatch(_metric_changes(table_dir))
+        current.writeStream.outputMode("update")
+        .foreachBatch(_update_metrics(table_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -191,16 +135,12 @@ def role_metric_stream(stream: DataFrame, table_dir: str, checkpoint: str):
 
 
 def read_role_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Metrics per (role, player, Year): the sum of all batches' changes."""
-    changes = spark.read.parquet(os.path.join(table_dir, CHANGES))
-    totals = changes.groupBy("role", "player", "Year").agg(
-        F.sum("d_snaps").alias("snaps"), F.sum("d_epa").alias("_epa"), F.sum("d_wpa").alias("_wpa")
-    ).where(F.col("snaps") > 0)
-    return totals.select(
-        "role", "player", F.col("Year").cast("int").alias("Year"),
-        (F.col("_epa") / F.col("snaps")).cast("double").alias("averageEpa"),
-        F.col("_epa").cast("double").alias("totalEpa"),
-        (F.col("_wpa") / F.col("snaps")).cast("double").alias("averageWpa"),
-        F.col("_wpa").cast("double").alias("totalWpa"),
-        F.col("snaps").cast("long").alias("snaps"),
+    """Metrics per (role, player, Year): each year as its latest batch left it."""
+    metrics = spark.read.parquet(os.path.join(table_dir, METRICS))
+    # One row per calendar year.
+    latest = metrics.groupBy("filed").agg(F.max("batch").alias("batch"))
+    return (
+        metrics.join(F.broadcast(latest), ["filed", "batch"])
+        .where(F.col("role").isNotNull())
+        .drop("filed", "batch")
     )

@@ -39,7 +39,7 @@ SLICES = [
 ]
 
 
-# Made-up metric values with many fractional digits: corrections must subtract exactly.
+# Made-up metric values with many fractional digits: corrections must leave no trace of the old value.
 FINE_SLICES = [
     [record(1, 0.123456789012, 0), record(2, -1.987654321098, 0)],
     [record(1, 0.314159265358, 2), record(5, 2.718281828459, 1)],
@@ -79,3 +79,20 @@ def test_role_metric_stream_keeps_every_digit(spark, scratch):
     got = read_role_metrics(spark, table).toPandas()
     expected = all_role_metrics(current_plays(all_records(spark, FINE_SLICES))).toPandas()
     assert_same_rows(got[expected.columns.tolist()], expected, rtol=1e-12, atol=1e-15)
+
+
+def test_corrected_date_moves_a_play_to_its_new_year(spark, scratch):
+    def dated(row, date):
+        return row[:2] + (date,) + row[3:]
+
+    # Made-up corrections: play 1 moves twice and leaves 2013 empty; play 2 loses its date.
+    slices = [
+        [record(1, 0.5, 0), dated(record(2, 1.0, 0), dt.date(2014, 1, 5))],
+        [dated(record(1, 0.6, 1), dt.date(2014, 1, 1)), dated(record(2, 1.5, 2), None)],
+        [dated(record(1, 0.7, 3), dt.date(2015, 1, 1)), dated(record(1, 0.4, 1), dt.date(2014, 1, 1))],
+    ]
+    table = run(spark, scratch, role_metric_stream, slices)
+    got = read_role_metrics(spark, table).toPandas()
+    expected = all_role_metrics(current_plays(all_records(spark, slices))).toPandas()
+    assert_same_rows(got[expected.columns.tolist()], expected)
+    assert sorted(got["Year"].dropna()) == [2015]
