@@ -89,8 +89,9 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without their exact copies, all columns kept; repeated rows stay once."""
     verdicts = keep(exact_duplicates(docs, id_column, text_column), "exact-verdicts")
-    gone = verdicts.groupBy("doc_id").agg(F.max("kept").alias("stays")).where("NOT stays").select(
-        F.col("doc_id").alias("_gone")
+    gone = keep(
+        verdicts.groupBy("doc_id").agg(F.max("kept").alias("stays")).where("NOT stays").select(F.col("doc_id").alias("_gone")),
+        "exact-copies",
     )
     left = docs.join(gone, docs[id_column].eqNullSafe(gone["_gone"]), "left_anti")
     ids = docs.groupBy(id_column).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
