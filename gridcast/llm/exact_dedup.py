@@ -70,10 +70,11 @@ def exact_duplicates(
         .agg(F.count(F.lit(1)).alias("copies")),
         "digests",
     )
-    groups = (
+    groups = keep(
         members.groupBy("digest")
         .agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-        .where("group_size > 1")
+        .where("group_size > 1"),
+        "equal-texts",
     )
     found = members.join(groups, "digest").select(*_ROW, "keep_id", "group_size")
     rows = marks.select(*_ROW).distinct()
