@@ -122,12 +122,14 @@ def _partial_moments(names, cols, label, weight, means=None, groups=None):
                     share = w if column is None else w[(pdf[column] == value).to_numpy()]
                     out.append((-1, -1, index, float(share.sum())))
             for mi, m in enumerate(names):
-                x = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols[m]])
-                ok = ~np.isnan(x).any(axis=1)
+                rows, share = pdf, w
                 if groups:
                     column, value, _ = groups[m]
-                    ok &= (pdf[column] == value).to_numpy()
-                xs, ws = x[ok], w[ok]
+                    inside = (pdf[column] == value).to_numpy()
+                    rows, share = pdf[inside], w[inside]
+                x = np.column_stack([rows[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols[m]])
+                ok = ~np.isnan(x).any(axis=1)
+                xs, ws = x[ok], share[ok]
                 if not len(xs):
                     continue
                 if means is None:
@@ -147,22 +149,43 @@ def _partial_moments(names, cols, label, weight, means=None, groups=None):
     return run
 
 
-def fit_models(
+@dataclass
+class Moments:
+    """What a model's fit needs to know about its rows; columns are its terms, then the label."""
+
+    n_used: float
+    n_dropped: float
+    means: np.ndarray
+    cross: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together."""
+        n = self.n_used + other.n_used
+        share = other.n_used / n if n else 0.0
+        apart = other.means - self.means
+        return Moments(
+            n, self.n_dropped + other.n_dropped, self.means + share * apart,
+            self.cross + other.cross + self.n_used * share * np.outer(apart, apart),
+            np.minimum(self.low, other.low), np.maximum(self.high, other.high),
+        )
+
+    def solve(self, label: str, terms: tuple[str, ...], name: str = "model") -> ModelFit:
+        constant = list(self.low[:-1] >= self.high[:-1])
+        return solve_model(label, terms, self.cross, self.means, constant,
+                           int(round(self.n_used)), int(round(self.n_dropped)), name=name)
+
+
+def model_moments(
     df: DataFrame,
     label: str,
     models: dict[str, tuple[str, ...]],
     weight_col: str | None = None,
     group_col: str | None = None,
     model_groups: dict[str, str] | None = None,
-    defer_errors: bool = False,
-) -> dict[str, ModelFit]:
-    """Fit every model of ``models`` (name -> ordered terms) on the rows of ``df``.
-
-    Each model uses its own complete rows; with ``group_col``, only those whose group is
-    ``model_groups[name]``, so models of several groups share the same two passes.
-    ``weight_col`` holds how many identical rows each row stands for. Raises ``NoResidualDegreesOfFreedom`` when a model keeps as
-    many terms as it has rows, minus one; with ``defer_errors`` the error stands in the
-    result instead, so that the other models remain usable.
+) -> dict[str, Moments]:
+    """The moments of every model of ``models`` over its complete rows; see ``fit_models``.
 
     Two passes over the rows, each one ``mapInPandas`` that reduces an Arrow batch to a
     few hundred partial sums and one ``groupBy`` that adds them up: first counts, means
@@ -183,50 +206,64 @@ def fit_models(
         groups = {m: (group_col, model_groups[m], values.index(model_groups[m])) for m in names}
 
     def combine(rows_df):
-        return rows_df.groupBy("m", "i", "j").agg(
+        sums = rows_df.groupBy("m", "i", "j").agg(
             F.sum("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
-        ).collect()
+        )
+        return {(r["m"], r["i"], r["j"]): r for r in sums.collect()}
 
     first = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col, groups=groups), schema))
-    stats: dict = {}
-    n_group: dict = {}
-    for r in first:
-        if r["m"] == -1:
-            n_group[r["j"]] = r["s"]
-            continue
-        kind = {-1: "n", -2: "s", -3: "lo", -4: "hi"}[r["i"]]
-        value = r["s"] if kind in ("n", "s") else r[kind]
-        stats[(r["m"], kind, r["j"])] = value
-    means, n_used, constant = {}, {}, {}
-    for mi, m in enumerate(names):
-        n = stats.get((mi, "n", 0), 0.0)
-        n_used[m] = n
-        size = len(cols[m])
-        means[m] = [stats.get((mi, "s", ci), 0.0) / n if n > 0 else 0.0 for ci in range(size)]
-        constant[m] = [
-            n <= 0 or stats.get((mi, "lo", ci)) == stats.get((mi, "hi", ci)) for ci in range(size)
-        ]
 
+    def ranged(mi, kind, value, missing):
+        found = [first.get((mi, kind, ci)) for ci in range(len(cols[names[mi]]))]
+        return np.array([r[value] if r else missing for r in found])
+
+    def total(key):
+        return first[key]["s"] if key in first else 0.0
+
+    n_used = {m: total((mi, -1, 0)) for mi, m in enumerate(names)}
+    means = {m: ranged(mi, -2, "s", 0.0) / max(n_used[m], 1.0) for mi, m in enumerate(names)}
     second = combine(data.mapInPandas(_partial_moments(names, cols, label, weight_col, means, groups), schema))
-    products = {(r["m"], r["i"], r["j"]): r["s"] for r in second}
 
-    fits = {}
+    moments = {}
     for mi, m in enumerate(names):
         size = len(cols[m])
         cross = np.zeros((size, size))
         for i in range(size):
             for j in range(i, size):
-                cross[i, j] = cross[j, i] = products.get((mi, i, j), 0.0)
+                if (mi, i, j) in second:
+                    cross[i, j] = cross[j, i] = second[mi, i, j]["s"]
+        all_rows = total((-1, -1, groups[m][2] if groups else 0))
+        moments[m] = Moments(n_used[m], all_rows - n_used[m], means[m], cross,
+                             ranged(mi, -3, "lo", np.inf), ranged(mi, -4, "hi", -np.inf))
+    return moments
+
+
+def fit_models(
+    df: DataFrame,
+    label: str,
+    models: dict[str, tuple[str, ...]],
+    weight_col: str | None = None,
+    group_col: str | None = None,
+    model_groups: dict[str, str] | None = None,
+    defer_errors: bool = False,
+) -> dict[str, ModelFit]:
+    """Fit every model of ``models`` (name -> ordered terms) on the rows of ``df``.
+
+    Each model uses its own complete rows; with ``group_col``, only those whose group is
+    ``model_groups[name]``, so models of several groups share the same two passes.
+    ``weight_col`` holds how many identical rows each row stands for. Raises
+    ``NoResidualDegreesOfFreedom`` when a model keeps as many terms as it has rows, minus
+    one; with ``defer_errors`` the error stands in the result instead, so that the other
+    models remain usable.
+    """
+    fits = {}
+    for name, moments in model_moments(df, label, models, weight_col, group_col, model_groups).items():
         try:
-            fits[m] = solve_model(
-                label, models[m], cross, np.array(means[m]), constant[m][:-1],
-                int(round(n_used[m])), int(round(n_group.get(groups[m][2] if groups else 0, 0.0) - n_used[m])),
-                name=m,
-            )
+            fits[name] = moments.solve(label, models[name], name)
         except NoResidualDegreesOfFreedom as error:
             if not defer_errors:
                 raise
-            fits[m] = error
+            fits[name] = error
     return fits
 
 

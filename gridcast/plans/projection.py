@@ -137,6 +137,18 @@ class ProjectionRun:
             self._fits[position] = fit_models(train, LABEL, spec.variants, weight_col=TRAIN_N, defer_errors=True)
         return self._fits[position]
 
+    def stacked_training(self, positions, terms) -> DataFrame:
+        """Training rows of several positions with the label, ``terms`` and ``FantPos``."""
+        parts = []
+        for position in positions:
+            train = self.split(position).where(F.col(TRAIN_N) > 0)
+            parts.append(train.select(
+                F.lit(position).alias("FantPos"),
+                *[(F.col(c) if c in train.columns else F.lit(None)).cast("double").alias(c) for c in sorted({LABEL, *terms})],
+                F.col(TRAIN_N),
+            ))
+        return reduce(DataFrame.unionByName, parts)
+
     def fit_all(self, positions=None) -> None:
         """Fit every model variant of several positions in one pair of passes.
 
@@ -154,16 +166,7 @@ class ProjectionRun:
             for variant, terms in POSITIONS[position].variants.items():
                 models[f"{position}|{variant}"] = terms
                 groups[f"{position}|{variant}"] = position
-        needed = sorted({LABEL, *[t for terms in models.values() for t in terms]})
-        parts = []
-        for position in wanted:
-            train = self.split(position).where(F.col(TRAIN_N) > 0)
-            parts.append(train.select(
-                F.lit(position).alias("FantPos"),
-                *[(F.col(c) if c in train.columns else F.lit(None)).cast("double").alias(c) for c in needed],
-                F.col(TRAIN_N),
-            ))
-        stacked = reduce(DataFrame.unionByName, parts)
+        stacked = self.stacked_training(wanted, {t for terms in models.values() for t in terms})
         fitted = fit_models(stacked, LABEL, models, weight_col=TRAIN_N,
                             group_col="FantPos", model_groups=groups, defer_errors=True)
         for position in wanted:

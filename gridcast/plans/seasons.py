@@ -9,12 +9,10 @@ instead of gathering a group's values in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import is_missing, short_name_key
+from gridcast.functions.columns import calendar_year, is_missing, short_name_key, strip_whitespace
 from gridcast.operators.copies import COPIES, collapse, expand
 from gridcast.operators.features import (
     MODELLED_POSITIONS,
@@ -23,9 +21,10 @@ from gridcast.operators.features import (
     trimmed_seasons,
     with_short_name,
 )
-from gridcast.operators.play_metrics import season_metrics
+from gridcast.operators.play_metrics import role_rows
 from gridcast.operators.sequence import lag_in_sequence
 from gridcast.positions import POSITIONS, TOP_N
+from gridcast.session import pin
 
 
 def short_name_keys(seasons: DataFrame) -> DataFrame:
@@ -140,15 +139,56 @@ def lag_year_gaps(seasons: DataFrame, top_n: int = TOP_N) -> DataFrame:
     return expand(gaps)
 
 
-def unmatched_season_rows(seasons: DataFrame, plays: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """Top-ranked rows whose short name finds no play metrics of their position that year."""
+def _played_names(plays: DataFrame) -> DataFrame:
+    """``FantPos``, ``player``, ``Year``: names with play metrics, from one scan of the plays."""
+    position_of = F.create_map(*[F.lit(x) for pos, spec in POSITIONS.items() for x in (spec.role, pos)])
+    return role_rows(plays, "name").select(
+        position_of[F.col("role")].alias("FantPos"), "player", calendar_year("game_date").alias("Year")
+    ).distinct()
+
+
+def _unmatched(seasons: DataFrame, played: DataFrame, top_n: int) -> DataFrame:
     rows = with_short_name(top_ranked(seasons, MODELLED_POSITIONS, top_n))
-    found = reduce(DataFrame.unionByName, [
-        season_metrics(plays, spec.role).select(
-            F.lit(pos).alias("FantPos"), F.col("player").alias("joinname"), "Year"
-        )
-        for pos, spec in POSITIONS.items()
-    ])
+    found = played.withColumnRenamed("player", "joinname")
     return rows.join(found, ["FantPos", "joinname", "Year"], "left_anti").select(
         "Name", "Year", "FantPos", "PosRank", "joinname", "source_file", "source_row"
     )
+
+
+def unmatched_season_rows(seasons: DataFrame, plays: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Top-ranked rows whose short name finds no play metrics of their position that year."""
+    return _unmatched(seasons, _played_names(plays), top_n)
+
+
+def _name_key(initial: Column, surname: Column) -> list[Column]:
+    """Initial and surname in a form that is equal whatever their case and accents.
+
+    A closing generation suffix goes, and of the surname only letters and digits stay.
+    """
+    bare = F.regexp_replace(surname, r"(?iU)\s+(jr|sr|ii|iii|iv)\.?$", "")
+    letters = F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}]+", "")
+    return [F.collate(initial, "UNICODE_CI_AI").alias("_initial"), F.collate(letters, "UNICODE_CI_AI").alias("_surname")]
+
+
+def short_name_recovery(seasons: DataFrame, plays: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Unmatched season rows with the play-log names that mean the same player.
+
+    The short name keeps only the first word of a surname, so ``Kim Van Dyke`` misses
+    ``K.Van Dyke``. Here whole surnames are compared, without case, accents, punctuation
+    and generation suffix. A row gives one result row per name found, none without.
+    """
+    played = pin(_played_names(plays), durable=False)
+    full = strip_whitespace(F.regexp_replace("Name", r"[*+]", ""))
+    rows = _unmatched(seasons, played, top_n).select(
+        "Name", "Year", "FantPos", "source_file", "source_row",
+        *_name_key(F.substring(full, 1, 1), F.regexp_extract(full, r"(?sU)^\S+\s+(.*)$", 1)),
+    )
+    short = strip_whitespace("player")
+    names = played.select(
+        "FantPos", "Year", "player", *_name_key(F.substring(short, 1, 1), F.regexp_extract(short, r"(?s)^[^.]*\.(.*)$", 1))
+    )
+    return (
+        rows.where(F.length("_surname") > 0)
+        .join(names, ["FantPos", "Year", "_initial", "_surname"])
+        .select("Name", "Year", "FantPos", "player", "source_file", "source_row")
+    )

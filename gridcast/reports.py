@@ -16,7 +16,7 @@ from gridcast.operators.current import CURRENT_PLAY_COLUMNS, corrections_log, cu
 from gridcast.operators.features import feature_output_columns, position_features
 from gridcast.operators.copies import expand
 from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics, season_metrics
-from gridcast.plans import feed, projection, seasons as season_checks
+from gridcast.plans import feed, projection, seasons as season_checks, validation
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import POSITIONS
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams
@@ -120,6 +120,11 @@ def unmatched_season_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return season_checks.unmatched_season_rows(read_seasons(spark, base_dir), read_plays(spark, base_dir))
 
 
+def short_name_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Play-log names of the top-ranked season rows that the short name misses."""
+    return season_checks.short_name_recovery(read_seasons(spark, base_dir), read_plays(spark, base_dir))
+
+
 # -- projection features and split ------------------------------------------------------------
 
 def rb_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,6 +209,11 @@ def significant_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection.significant_terms(ProjectionRun.from_tables(spark, base_dir))
 
 
+def model_term_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which terms of each position's full model remain when insignificant ones are removed."""
+    return validation.model_term_selection(ProjectionRun.from_tables(spark, base_dir))
+
+
 # -- predictions and reports ------------------------------------------------------------------
 
 def rb_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,3 +265,8 @@ def projection_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_season_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection.next_season_projection(ProjectionRun.from_tables(spark, base_dir))
+
+
+def season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error per season when only earlier seasons are known, next to repeating last season."""
+    return validation.season_backtest(ProjectionRun.from_tables(spark, base_dir))
