@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 
 def _col(c: str | Column) -> Column:
@@ -27,17 +26,6 @@ def is_present(c: str | Column, floating: bool = True) -> Column:
     return ~is_missing(c, floating)
 
 
-def missing_in(df, name: str) -> Column:
-    """``is_missing`` that tests NaN only where the column of ``df`` is floating point."""
-    floating = isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-    return is_missing(name, floating)
-
-
-def nan_to_null(c: str | Column) -> Column:
-    col = _col(c)
-    return F.when(~F.isnan(col), col)
-
-
 def calendar_year(date_col: str | Column) -> Column:
     """Calendar year of a date as an integer; January games count for the next year."""
     return F.year(_col(date_col)).cast("int")
@@ -69,7 +57,3 @@ def short_name_key(name_col: str | Column) -> Column:
     initial = F.coalesce(F.substring(name, 1, 1), F.lit("NA"))
     second = F.coalesce(F.regexp_substr(name, F.lit(SECOND_WORD_PATTERN)), F.lit("NA"))
     return F.replace(F.concat(initial, F.lit(" "), second), F.lit("  "), F.lit("."))
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)

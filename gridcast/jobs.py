@@ -3,6 +3,7 @@
     python -m gridcast.jobs projection --tables DIR --out DIR [--key id]
     python -m gridcast.jobs quality    --tables DIR --out DIR
     python -m gridcast.jobs ingest     --play-logs DIR --workbooks DIR --out DIR
+    python -m gridcast.jobs files      --play-logs DIR --workbooks DIR --out DIR
 
 ``--tables`` is a folder holding ``plays``, ``season_totals``, ``games`` and ``teams`` as
 Parquet. Every job overwrites its own output folders under ``--out`` and nothing else.
@@ -82,9 +83,20 @@ def write_ingest(spark: SparkSession, play_logs: str | None, workbooks: str | No
     return written
 
 
+def project_files(spark: SparkSession, play_logs: str, workbooks: str, out: str) -> dict[str, str]:
+    """Raw files to held-out seasons with predictions, all positions in one table.
+
+    The projection reads the tables that ingestion wrote, never the files.
+    """
+    written = write_ingest(spark, play_logs, workbooks, out)
+    results = projection.all_holdout_predictions(ProjectionRun.from_tables(spark, out))
+    written["holdout_results"] = write_table(results, f"{out}/holdout_results.parquet")
+    return written
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m gridcast.jobs")
-    parser.add_argument("job", choices=("projection", "quality", "ingest"))
+    parser.add_argument("job", choices=("projection", "quality", "ingest", "files"))
     parser.add_argument("--tables")
     parser.add_argument("--play-logs")
     parser.add_argument("--workbooks")
@@ -97,6 +109,8 @@ def main(argv=None) -> None:
         written = write_projection(spark, args.tables, args.out, args.key)
     elif args.job == "quality":
         written = write_quality(spark, args.tables, args.out)
+    elif args.job == "files":
+        written = project_files(spark, args.play_logs, args.workbooks, args.out)
     else:
         written = write_ingest(spark, args.play_logs, args.workbooks, args.out)
     for name, path in written.items():

@@ -33,8 +33,3 @@ def expand(df: DataFrame, weight_col: str = COPIES, keep_weight: bool = False) -
         "_unit", F.explode(F.sequence(F.lit(1).cast("long"), F.col(weight_col).cast("long")))
     ).drop("_unit")
     return out if keep_weight else out.drop(weight_col)
-
-
-def total(df: DataFrame, weight_col: str = COPIES):
-    """Column expression: the number of rows a collapsed table stands for."""
-    return F.coalesce(F.sum(weight_col), F.lit(0)).cast("long")

@@ -27,7 +27,8 @@ from gridcast.session import pin
 REPEAT = "_repeat"
 
 
-def _chunk_count(df: DataFrame, chunks: int | None) -> int:
+def chunk_count(df: DataFrame, chunks: int | None = None) -> int:
+    """How many range partitions to cut an ordered table into."""
     if chunks:
         return chunks
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -49,7 +50,7 @@ def lag_in_sequence(
     """
     keys = group_cols + order_cols
     sources = list(lagged)
-    n_chunks = _chunk_count(df, chunks)
+    n_chunks = chunk_count(df, chunks)
 
     ranged = pin(
         df.repartitionByRange(n_chunks, *[F.col(k).asc() for k in keys])

@@ -4,11 +4,11 @@ Rows are ordered by the lowercase hex MD5 digest of ``'<seed>|<Name>|<Year>'``,
 Name and Year (and, for a fixed total order, by the workbook position and the
 first/repeat flag); the first ``floor(fraction * n)`` rows of each split group train.
 
-A global ``row_number`` would sort everything in one task. Here the digest's first three
-hex digits cut the order into 4096 buckets; per-bucket weights form a small table whose
-running totals give each bucket's offset, and a window within each bucket adds the local
-running weight. The input is a collapsed table, so a weighted row can straddle the
-boundary: its first ``train`` copies train and the rest are held out.
+A global ``row_number`` would sort everything in one task. Here rows are range-partitioned
+on the whole order, so even one name and year with very many rows is cut into chunks.
+Per-chunk weights form a small table whose running totals give each chunk's offset, and a
+window inside each chunk adds the local running weight. The input is a collapsed table, so
+a weighted row can straddle the boundary: its first ``train`` copies train and the rest are held out.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.copies import COPIES
+from gridcast.operators.sequence import chunk_count
 from gridcast.positions import SPLIT_SEED, TRAIN_FRACTION
+from gridcast.session import pin
 
 TRAIN_N = "_train_n"
 TEST_N = "_test_n"
-BUCKET_HEX_DIGITS = 3
 
 
 def split_digest(seed: int, name_col: str = "Name", year_col: str = "Year"):
@@ -46,29 +47,31 @@ def exact_split(
     weight_col: str = COPIES,
 ) -> DataFrame:
     """Add ``_train_n`` and ``_test_n``: how many copies of each row train or hold out."""
-    digest = split_digest(seed)
-    keyed = df.withColumn("_digest", digest).withColumn(
-        "_bucket", F.conv(F.substring("_digest", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
+    order = ["_digest", "Name", "Year", *tiebreak]
+    # Kept, because chunk numbers must be the same wherever the rows are read.
+    chunked = pin(
+        df.withColumn("_digest", split_digest(seed))
+        .repartitionByRange(chunk_count(df), *split_by, *order)
+        .withColumn("_chunk", F.spark_partition_id()),
+        durable=False,
     )
-    order = [F.col("_digest"), F.col("Name"), F.col("Year")] + [F.col(c) for c in tiebreak]
-
-    buckets = keyed.groupBy(*split_by, "_bucket").agg(F.sum(weight_col).alias("_bucket_n"))
     by_group = Window.partitionBy(*split_by)
-    running = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = buckets.select(
-        *split_by,
-        "_bucket",
-        (F.sum("_bucket_n").over(running) - F.col("_bucket_n")).alias("_offset"),
-        F.floor(F.sum("_bucket_n").over(by_group) * F.lit(fraction)).cast("long").alias("_train_total"),
+    earlier = by_group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunked.groupBy(*split_by, "_chunk").agg(F.sum(weight_col).alias("_chunk_n")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in split_by],
+        F.col("_chunk").alias("_of_chunk"),
+        F.coalesce(F.sum("_chunk_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.floor(F.sum("_chunk_n").over(by_group) * F.lit(fraction)).cast("long").alias("_train_total"),
     )
-
     within = (
-        Window.partitionBy(*split_by, "_bucket")
-        .orderBy(*order)
+        Window.partitionBy(*split_by, "_chunk").orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # At most 4096 rows per split group, a bound fixed by the digest prefix length.
-    placed = keyed.join(F.broadcast(offsets), [*split_by, "_bucket"], "inner").withColumn(
+    same = F.col("_chunk") == F.col("_of_chunk")
+    for c in split_by:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    # One row per chunk, and one more per border between split groups.
+    placed = chunked.join(F.broadcast(offsets), same).withColumn(
         "_before", F.col("_offset") + F.sum(weight_col).over(within) - F.col(weight_col)
     )
     train = F.least(
@@ -77,7 +80,7 @@ def exact_split(
     return (
         placed.withColumn(TRAIN_N, train)
         .withColumn(TEST_N, (F.col(weight_col) - F.col(TRAIN_N)).cast("long"))
-        .drop("_digest", "_bucket", "_offset", "_train_total", "_before")
+        .drop("_digest", "_chunk", "_of_chunk", "_offset", "_train_total", "_before", *[f"_of_{c}" for c in split_by])
     )
 
 

@@ -147,13 +147,8 @@ def play_record_validation(plays: DataFrame, games: DataFrame, teams: DataFrame)
     )
 
 
-def valid_plays(plays: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The clean play table: records breaking no rule, columns unchanged."""
-    return classify_plays(plays, games, teams).where(F.col("reason").isNull()).select(*plays.columns)
-
-
 __all__ = [
     "calendar_year_shift", "late_play_arrivals", "play_coverage_by_year",
-    "duplicate_delivery_impact", "classify_plays", "play_record_validation", "valid_plays",
+    "duplicate_delivery_impact", "classify_plays", "play_record_validation",
     "ROLES",
 ]

@@ -324,6 +324,15 @@ def residual_quantiles_approx(run: ProjectionRun, models=MODELS, accuracy: int =
     return residuals.groupBy("FantPos", "variant").agg(*approx_quantile_columns("residual", accuracy))
 
 
+def all_holdout_predictions(run: ProjectionRun) -> DataFrame:
+    """Held-out rows of all positions with actual and predicted points per game."""
+    run.fit_all()
+    return reduce(DataFrame.unionByName, [
+        run.holdout_predictions(p).select(F.lit(p).alias("FantPos"), "Name", "Year", LABEL, "prediction")
+        for p in POSITIONS
+    ])
+
+
 def holdout_residuals(run: ProjectionRun) -> DataFrame:
     run.fit_all()
     parts = []

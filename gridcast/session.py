@@ -88,5 +88,7 @@ def pin(df: DataFrame, durable: bool = True) -> DataFrame:
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if durable and checkpoint_dir(df.sparkSession):
-        return kept.checkpoint(eager=True)
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
     return kept

@@ -57,3 +57,17 @@ def test_rows_without_a_name_or_year_stay_in_the_split(spark):
     df = spark.createDataFrame(rows, "FantPos string, Name string, Year int, row int, _copies long")
     counts = exact_split(df, ["FantPos"], ["row"]).groupBy().sum("_train_n", "_test_n").first()
     assert tuple(counts) == (75, 26)
+
+
+def test_a_name_and_year_with_most_rows_is_split_exactly(spark):
+    n = 200_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, "RB").otherwise("WR").alias("FantPos"),
+        F.when(F.col("id") % 3 > 0, "Hot Name").when(F.col("id") % 5 > 0, F.concat(F.lit("P "), "id")).alias("Name"),
+        F.lit(2010).alias("Year"), F.col("id").alias("row"), F.lit(1).cast("long").alias("_copies"),
+        F.rand(3).alias("extra"),
+    )
+    out = exact_split(df, ["FantPos"], ["row"])
+    assert out.columns == [*df.columns, TRAIN_N, TEST_N]
+    counts = out.groupBy("FantPos").agg(F.sum(TRAIN_N), F.sum(TEST_N), F.countDistinct("row")).collect()
+    assert sorted(map(tuple, counts)) == [("RB", 75_000, 25_000, 100_000), ("WR", 75_000, 25_000, 100_000)]
