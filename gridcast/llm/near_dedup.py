@@ -3,8 +3,9 @@
 Each document's set of word shingles is hashed once; the smallest hash in each of 256 bins
 is its sketch, and empty bins borrow from a bin drawn at random (optimal densification).
 Hashes of sketch rows put similar documents in the same buckets. In a bucket, a document
-is paired with the bucket's centre and with its neighbour, never with all others, so pairs
-grow with the bucket's size. Pairs are confirmed on the full sets.
+is first paired with the bucket's centre and with its neighbour, which joins most groups
+with few pairs. Buckets that still hold several classes get further centres until each is
+one class or all its pairs are compared. Pairs are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -197,7 +198,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select(*columns, "x", "y").mapInArrow(similar, pairs.schema)
 
 
-def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _merged(classes: DataFrame, moves: DataFrame) -> DataFrame:
+    """``classes`` after each class ``old`` became ``new``; ids without a class were their own."""
+    moved = classes.join(moves, classes["component"] == moves["old"], "left").select(
+        "id", F.coalesce("new", "component").alias("component")
+    )
+    return keep(moved.union(moves.join(classes, moves["old"] == classes["id"], "left_anti")), "classes")
+
+
+def _moves(links: DataFrame) -> DataFrame:
+    """The class ``new`` that each class ``old`` joins by links ``class_a``, ``class_b``."""
+    found = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    return keep(found.select(F.col("id").alias("old"), F.col("component").alias("new")), "class-moves")
+
+
+def _classes(pairs: DataFrame, owners: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of every linked document.
 
     Pairs with a bucket's centre are compared first. They join most of a group, so of the
@@ -213,14 +228,58 @@ def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where("class_a <> class_b"),
         "pairs-apart",
     )
-    joined = _confirmed(apart, sets, percent).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-    second = connected_components(keep(joined, "neighbour-links")).select(
-        F.col("id").alias("_id"), F.col("component").alias("_component")
-    )
-    moved = first.join(second, first["component"] == second["_id"], "left").select(
-        "id", F.coalesce("_component", "component").alias("component")
+    classes = _merged(first, _moves(keep(_confirmed(apart, sets, percent), "neighbour-links")))
+    return _finish_buckets(classes, pairs.select("a", "b"), owners, sets, percent)
+
+
+def _finish_buckets(classes: DataFrame, tried: DataFrame, owners: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``classes`` after comparing all pairs of a bucket that are not in one class.
+
+    Each turn gives every bucket of several classes new centres, twice as many as the turn
+    before, and compares them with the bucket's rows of other classes. A centre then leaves
+    the bucket, so a bucket ends as one class or with every row compared. Pairs in ``tried``,
+    and those whose sizes alone rule out enough overlap, are not compared.
+    """
+    rows = (
+        owners.join(sets.select("doc_id"), "doc_id", "left_semi")
+        .join(classes, owners["doc_id"] == classes["id"], "left")
+        .select(F.explode("bands").alias("key"), "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("class"))
     )
-    return moved.union(second.join(first, second["_id"] == first["id"], "left_anti"))
+    order, centres = F.xxhash64("doc_id"), 1
+    while True:
+        mixed = keep(
+            rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("key"),
+            "mixed-buckets",
+        )
+        if mixed.isEmpty():
+            return classes
+        rows = keep(rows.join(mixed, "key", "left_semi"), "mixed-rows")
+        chosen = keep(
+            rows.groupBy("key", F.pmod(order, F.lit(centres)).alias("slot"))
+            .agg(F.min(F.struct(order.alias("order"), "doc_id", "class", "n_shingles")).alias("centre"))
+            .select("key", "centre"),
+            "centres",
+        )
+        row, centre = F.struct("doc_id", "class"), F.struct("centre.doc_id", "centre.class")
+        fewer, more = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
+        pairs = keep(
+            rows.join(chosen, "key").where((F.col("class") != F.col("centre.class")) & (100 * fewer >= percent * more))
+            .select(F.least(row, centre).alias("x"), F.greatest(row, centre).alias("y"))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+                    F.col("x.class").alias("class_a"), F.col("y.class").alias("class_b"))
+            .distinct().join(tried, ["a", "b"], "left_anti"),
+            "star-pairs",
+        )
+        tried = tried.union(pairs.select("a", "b"))
+        rows = rows.join(chosen.select("key", "centre.doc_id"), ["key", "doc_id"], "left_anti")
+        links = keep(_confirmed(pairs, sets, percent), "star-links")
+        if not links.isEmpty():
+            moves = _moves(links)
+            classes = _merged(classes, moves)
+            rows = rows.join(moves, rows["class"] == moves["old"], "left").select(
+                "key", "doc_id", "n_shingles", F.coalesce("new", "class").alias("class")
+            )
+        centres *= 2
 
 
 def near_duplicates(
@@ -235,20 +294,21 @@ def near_duplicates(
     is kept. Rows that repeat id and set give one row; a null id is linked with nothing.
     Other columns are ignored. No rows give no rows.
 
-    Equal sets are always linked. Of other links, the buckets miss about one in a thousand
-    at the threshold and fewer above it.
+    Equal sets are always linked. Documents that share a bucket are linked whenever they
+    are similar enough, however large the bucket. About one in a thousand links at the
+    threshold, and fewer above it, share no bucket and are missed.
     """
     read = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sketches = keep(_sketch_table(read, words, percent / 100), "sketches")
     in_sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = keep(
-        in_sets.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+        in_sets.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
         .select("set_a", "set_b", "first.*"),
         "shingle-set-owners",
     )
     pairs = keep(_candidates(sets), "candidate-pairs")
     owners = sets.select("set_a", "set_b", "doc_id")
-    found = _classes(pairs, _paired_sets(read, pairs, words), percent)
+    found = _classes(pairs, sets, _paired_sets(read, pairs, words), percent)
     classes = owners.join(found, owners["doc_id"] == found["id"], "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("class")
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridcast.llm import near_dedup
 from gridcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from gridcast.llm.license_scan import scan_licences
 from gridcast.llm.line_dedup import drop_boilerplate
@@ -98,6 +99,22 @@ def test_near_duplicates_match_all_pairs(documents, texts, by_id, words, percent
     }
 
 
+def test_every_pair_of_a_dense_bucket_is_compared(documents, by_id, monkeypatch):
+    """Edited copies of one text, alike only in pairs, in a single bucket."""
+    rng = random.Random(8)
+    base = made_up_text(rng, 400, 10**6).split(" ")
+
+    def edited(words, n):
+        return [f"new{rng.randrange(10**9)}" if k in places else w for places in [rng.sample(range(400), n)] for k, w in enumerate(words)]
+
+    copies = [edited(base, 12) for _ in range(20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(copies + [edited(t, 5) for t in copies])]
+    bins, weights = near_dedup._band_layout(0.85)
+    monkeypatch.setattr(near_dedup, "_band_layout", lambda similarity: (bins, weights * np.uint64(0)))
+    got = by_id(near_duplicates(documents(rows), 3, 85))
+    assert {i: r["component_id"] for i, r in got.items()} == {i: i % 20 for i in range(40)}
+
+
 def test_dropping_near_duplicates_keeps_columns_and_unlinked_rows(documents):
     docs = documents([(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (None, "a b c d e f"), (4, "other words")])
     left = drop_near_duplicates(docs)
