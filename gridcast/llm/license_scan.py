@@ -1,12 +1,14 @@
 """Finding licences by the sentences they are made of.
 
-Sentences are normalised to lower-case words and looked up in a table of known licence
-sentences. What a document holds, in order, is then a sequence of identifiers, and a
+Texts are normalised to lower-case words, with marks where a line or sentence ends. Known
+licence sentences are found from one mark to another, over any marks in between, so it
+does not matter how a licence is wrapped or where its sentences hold semicolons. What a document holds, in order, is then a sequence of identifiers, and a
 licence is recognised where its rule's identifiers follow one another in it.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,8 +68,14 @@ RULES = (
 )
 
 
-def normalise_sentence(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def normalise_sentence(sentence: str) -> str:
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+
+
+def _marked_words(text: Column) -> Column:
+    """Lower-case words between blanks, or line feeds where a line or sentence ends."""
+    lines = F.regexp_replace(F.lower(F.concat(F.lit("\n"), text, F.lit("\n"))), r"(?<=[.!?;:])[\x20\x09]+", "\n")
+    return F.regexp_replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), r"[ \n]*\n[ \n]*", "\n")
 
 
 def scan_licences(
@@ -79,24 +87,23 @@ def scan_licences(
     Documents without a known sentence have no row, among them null and empty texts. Rows
     that repeat an id are read as one document. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(
-        [(k, s) for k, texts in (sentences or SENTENCES).items() for s in texts], "sentence_id string, sentence string"
-    ).select("sentence_id", normalise_sentence(F.col("sentence")).alias("sentence")).distinct()
+    known: dict[str, set[str]] = {}
+    for name, texts in (sentences or SENTENCES).items():
+        for text in texts:
+            known.setdefault(normalise_sentence(text), set()).add(name)
+    # Longer sentences first, as a shorter one may be their beginning.
+    choice = "|".join(s.replace(" ", "[ \n]") for s in sorted(known, key=len, reverse=True))
+    names = F.create_map(*[F.lit(x) for s, ids in known.items() for x in (s, " ".join(sorted(ids)))])
     ordered = [(n, r.licence, " ".join(r.sentences)) for n, r in enumerate(rules, 1)]
     table = F.array(*[F.struct(F.lit(n).alias("rule"), F.lit(l).alias("licence"), F.lit(e).alias("evidence")) for n, l, e in ordered])
 
-    parts = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.posexplode(F.split(text_or_empty(text_column), r"\n|(?<=[.!?;])[\x20\x09]+")).alias("position", "sentence"),
-    )
+    quoted = F.regexp_extract_all(_marked_words(text_or_empty(text_column)), F.lit(f"\n({choice})(?=\n)"), F.lit(1))
     hits = (
-        parts.withColumn("sentence", normalise_sentence(F.col("sentence")))
-        # The table comes from a list in memory, so it is small enough to send to every task.
-        .join(F.broadcast(known), "sentence")
+        docs.select(F.col(id_column).alias("doc_id"), quoted.alias("quoted"))
+        .where(F.size("quoted") > 0)
+        .select("doc_id", F.transform("quoted", lambda q: F.element_at(names, F.translate(q, "\n", " "))).alias("ids"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "sentence_id"))).alias("hits"))
-        .select("doc_id", F.array_join(F.col("hits.sentence_id"), " ").alias("found"))
+        .agg(F.array_join(F.flatten(F.sort_array(F.collect_list("ids"))), " ").alias("found"))
     )
     fits = F.filter(table, lambda r: F.contains(F.concat(F.lit(" "), "found", F.lit(" ")), F.concat(F.lit(" "), r["evidence"], F.lit(" "))))
     return (

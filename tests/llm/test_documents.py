@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 
 from gridcast.llm import near_dedup
 from gridcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from gridcast.llm.license_scan import scan_licences
+from gridcast.llm.license_scan import SENTENCES, scan_licences
 from gridcast.llm.line_dedup import drop_boilerplate
 from gridcast.llm.near_dedup import drop_near_duplicates, near_duplicates
 from gridcast.llm.packing import default_vocabulary, encode_texts, pack
@@ -241,6 +242,22 @@ def test_licences_are_found_by_their_sentences_in_order(documents):
     assert got == {(1, "MIT"), (1, "proprietary"), (4, "Apache-2.0")}
 
 
+def test_whole_wrapped_licences_are_found(documents):
+    mit = " ".join(SENTENCES["mit-grant"] + SENTENCES["mit-condition"])
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at"
+    )
+    gpl = SENTENCES["gpl-redistribute"][0] + " This program is distributed in the hope that it will be useful."
+    rows = []
+    for i, text in enumerate([mit, apache, gpl]):
+        for k, width in enumerate((30, 72, 10_000)):
+            lines = ["Copyright (c) 2020 A. Person", *textwrap.wrap(text, width)]
+            rows += [(100 * i + k, "\n".join(lines)), (100 * i + k + 10, "\n".join(f" * {line}" for line in lines))]
+    got = sorted((r["doc_id"], r["licence"]) for r in scan_licences(documents(rows)).collect())
+    assert got == sorted((i, ["MIT", "Apache-2.0", "GPL-3.0-or-later"][i // 100]) for i, _ in rows)
+
+
 def test_classifier_is_right_on_held_out_documents(spark, data_root, by_id):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
