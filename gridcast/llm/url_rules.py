@@ -45,6 +45,11 @@ def word_rule(word: str) -> UrlRule:
     return UrlRule(f"*{word}*", "block", rf"(?i)(^|[^a-z0-9]){re.escape(word)}([^a-z0-9]|$)", (word,))
 
 
+def host_rule(category: str, word: str) -> UrlRule:
+    """Block hosts that hold ``word`` between separators; paths may speak of anything."""
+    return UrlRule(f"{category}: {word}", "block", rf"^([^/]*[^a-z0-9/])?{re.escape(word)}([^a-z0-9]|$)", (word,))
+
+
 SITE_RULES = (
     site_rule("net/", "block"),
     site_rule("example.net/en/", "allow"),
@@ -54,13 +59,28 @@ SITE_RULES = (
 #: Pages that hold no prose, or none worth training on.
 WORD_RULES = tuple(word_rule(w) for w in ("login", "signin", "signup", "cart", "checkout", "casino", "poker", "porn", "xxx"))
 
+#: Words that sites of a kind have in their names.
+HOST_WORDS = {
+    "gambling": "bet bets betting bingo blackjack bookie bookmaker bookmakers gamble gambling jackpot jackpots lotto roulette "
+    "slots sportsbook wager",
+    "pharmacy": "cialis drugstore levitra meds pharmacy pill pills steroids tramadol valium viagra xanax",
+    "adult": "adult adults camgirls erotic erotica escort escorts hentai milf nsfw nude nudes porno sex sexy",
+    "spam": "backlinks clickbait linkfarm malware phishing scam spam spammer warez",
+    "advertising": "ads adserver adservice adsystem advert advertising adverts affiliate affiliates banner banners popunder popups",
+    "tracking": "analytics beacon clicks pixel telemetry track tracker trackers tracking",
+}
+HOST_RULES = tuple(host_rule(kind, word) for kind, words in HOST_WORDS.items() for word in words.split()) + (
+    # As the last label it is a country.
+    UrlRule("advertising: ad", "block", r"^([^/]*[^a-z0-9/])?ad[.-]", ("ad",)),
+)
+
 
 def _lower(value: Column) -> Column:
     return F.translate(value, _UPPER, _LOWER)
 
 
 def judge_urls(
-    pages: DataFrame, rules=SITE_RULES + WORD_RULES, id_column: str = "page_id", url_column: str = "url"
+    pages: DataFrame, rules=SITE_RULES + WORD_RULES + HOST_RULES, id_column: str = "page_id", url_column: str = "url"
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``matched``.
 

@@ -35,5 +35,16 @@ def test_word_rules_block_where_no_site_rule_fits(spark):
     assert got == {1: (None, "block"), 2: (None, "allow"), 3: ("org/fr/", "allow"), None: (None, "block")}
 
 
+def test_junk_sites_are_blocked_by_their_names(spark):
+    blocked = [
+        "http://www.best-betting.com/a", "https://pills.shop", "http://a.sex/", "http://spam.b.com/de/", "http://x-tracker.com:80/",
+        "http://ads.c.com?x", "http://ad.c.com/", "HTTP://My-ADS.com/",
+    ]
+    allowed = ["http://a.com/en/history-of-spam", "http://news.ad/", "http://alphabet.com/", "http://a.com/tracking/ads", "http://essex.com/"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
