@@ -2,7 +2,8 @@
 
 The best segmentation of a word under a unigram model is found by scores of its prefixes.
 Words share prefixes, so each block's distinct words form a trie whose nodes are scored
-once, a level at a time; a word's count is stored at its last node.
+once, a level at a time; a word's count is stored at its last node. Very long words share
+little and would make a deep trie, so each is scored alone, from its start to its end.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import types as T
 
 from gridcast.llm.word_arrays import WHITE_SPACE, _BASE, find_words, hash_words, powers, text_blocks
 
-#: Words of more bytes are read as several words of this many.
-LONGEST_WORD = 256
+#: Words of more bytes are scored alone.
+LONGEST_IN_TRIE = 256
 #: Counts remembered between blocks; beyond it the memory starts anew.
 REMEMBERED_WORDS = 2_000_000
 _WORD_MARK = "▁"
@@ -109,14 +110,32 @@ def count_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: P
     return out
 
 
-def _cut_long(starts: np.ndarray, ends: np.ndarray, first: np.ndarray):
-    parts = -(-(ends - starts) // LONGEST_WORD)
-    if (parts <= 1).all():
-        return starts, ends, first
-    reach = np.concatenate([[0], np.cumsum(parts)])
-    nth = np.arange(reach[-1]) - np.repeat(reach[:-1], parts)
-    begin = np.repeat(starts, parts) + nth * LONGEST_WORD
-    return begin, np.minimum(begin + LONGEST_WORD, np.repeat(ends, parts)), reach[first]
+class LongWords:
+    """Counts single words of any length, by the same rule as ``count_words``."""
+
+    def __init__(self, scores: dict[bytes, float]):
+        self.longest = max(map(len, scores))
+        #: Every beginning of a piece, with the piece's score where it is whole.
+        self.beginnings: dict[bytes, float | None] = {p[:k]: None for p in scores for k in range(1, len(p))} | scores
+
+    def count(self, word: bytes) -> int:
+        data, size = b" " + word, self.longest + 1
+        # Only places that a piece can still reach are held, in a ring.
+        best, tokens = [-np.inf] * size, [0] * size
+        best[0] = 0.0
+        for start in range(len(data)):
+            at = start % size
+            score, count = best[at], tokens[at] + 1
+            best[at] = -np.inf
+            for end in range(start + 1, min(start + self.longest, len(data)) + 1):
+                piece = data[start:end]
+                if piece not in self.beginnings:
+                    break
+                own = self.beginnings[piece]
+                # Later starts give shorter last pieces, which count among equals.
+                if own is not None and score + own >= best[end % size]:
+                    best[end % size], tokens[end % size] = score + own, count
+        return tokens[len(data) % size]
 
 
 def count_tokens(
@@ -132,14 +151,13 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(scores)
 
     def count(batches):
-        table = PieceTable(shared.value)
+        table, long_words = PieceTable(shared.value), None
         known, known_counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             words, tokens = [], []
             for _, data, bounds in text_blocks(batch.column("text")):
                 starts, ends, first = find_words(data, bounds, WHITE_SPACE)
                 words.append(np.diff(first))
-                starts, ends, first = _cut_long(starts, ends, first)
                 distinct, at, which = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
                 place = np.searchsorted(known, distinct)
                 new = np.ones(len(distinct), bool)
@@ -147,7 +165,12 @@ def count_tokens(
                 new[inside] = known[place[inside]] != distinct[inside]
                 counts = np.empty(len(distinct), np.int64)
                 counts[~new] = known_counts[place[~new]]
-                counts[new] = count_words(data, starts[at[new]], ends[at[new]], table)
+                is_long = (ends - starts)[at] > LONGEST_IN_TRIE
+                short = new & ~is_long
+                counts[short] = count_words(data, starts[at[short]], ends[at[short]], table)
+                for k in np.flatnonzero(new & is_long):
+                    long_words = long_words or LongWords(shared.value)
+                    counts[k] = long_words.count(data[starts[at[k]] : ends[at[k]]].tobytes())
                 if len(known) > REMEMBERED_WORDS:
                     known, known_counts = distinct, counts
                 else:

@@ -206,11 +206,12 @@ def test_token_counts_match_the_best_segmentation(documents, texts, by_id):
             best.append((top[0], top[2]))
         return best[-1][1]
 
+    rng = random.Random(6)
+    texts = texts + [(1000 + k, "".join(rng.choice(["the", "ing", "日本語", "のテキスト", "ab1", "/"]) for _ in range(400))) for k in range(5)]
     got = by_id(count_tokens(documents(texts), scores))
     for i, text in texts:
         words = [w.encode() for w in WORD.findall(text or "")]
-        parts = [w[k : k + 256] for w in words for k in range(0, len(w), 256)]
-        assert (got[i]["n_words"], got[i]["n_tokens"]) == (len(words), sum(map(count, parts)))
+        assert (got[i]["n_words"], got[i]["n_tokens"]) == (len(words), sum(map(count, words)))
 
 
 def test_mixture_follows_the_weights_and_repeats_itself(documents):
