@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.exact_dedup import exact_duplicates, normalised
+from gridcast.llm.lexical_search import search
 from gridcast.llm.license_scan import scan_licences
 from gridcast.llm.line_dedup import drop_boilerplate
 from gridcast.llm.near_dedup import near_duplicates
 from gridcast.llm.packing import default_vocabulary, pack
+from gridcast.llm.piece_encoding import decode_ids, encode_texts
+from gridcast.llm.piece_encoding import default_vocabulary as default_pieces
 from gridcast.llm.quality_classifier import classify
 from gridcast.llm.quality_rules import judge
 from gridcast.llm.source_mixing import mix_sources
 from gridcast.llm.tables import read_table
 from gridcast.llm.token_counts import count_tokens, default_scores
 from gridcast.llm.url_rules import judge_urls
+from gridcast.llm.whitening import whiten
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +74,24 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A shuffled mixture, as large as the corpus, in which all sources weigh the same."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's 16 main components, scaled to equal variance."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    pieces = default_pieces()
+    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), pieces), pieces)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
