@@ -3,9 +3,10 @@
 Each document's set of word shingles is hashed once; the smallest hash in each of 256 bins
 is its sketch, and empty bins borrow from a bin drawn at random (optimal densification).
 Hashes of sketch rows put similar documents in the same buckets. In a bucket, a document
-is first paired with the bucket's centre and with its neighbour, which joins most groups
-with few pairs. Buckets that still hold several classes get further centres until each is
-one class or all its pairs are compared. Pairs are confirmed on the full sets.
+is paired with the bucket's centre and with its neighbour only, so pairs grow with the
+documents and not with the square of a group. Each of the many bands draws its own centres
+and neighbours, which ties even large groups of edited copies together. Pairs are confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -212,7 +213,7 @@ def _moves(links: DataFrame) -> DataFrame:
     return keep(found.select(F.col("id").alias("old"), F.col("component").alias("new")), "class-moves")
 
 
-def _classes(pairs: DataFrame, owners: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of every linked document.
 
     Pairs with a bucket's centre are compared first. They join most of a group, so of the
@@ -228,8 +229,7 @@ def _classes(pairs: DataFrame, owners: DataFrame, sets: DataFrame, percent: int)
         .where("class_a <> class_b"),
         "pairs-apart",
     )
-    classes = _merged(first, _moves(keep(_confirmed(apart, sets, percent), "neighbour-links")))
-    return _finish_buckets(classes, pairs.select("a", "b"), owners, sets, percent)
+    return _merged(first, _moves(keep(_confirmed(apart, sets, percent), "neighbour-links")))
 
 
 def _finish_buckets(classes: DataFrame, tried: DataFrame, owners: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -283,7 +283,7 @@ def _finish_buckets(classes: DataFrame, tried: DataFrame, owners: DataFrame, set
 
 
 def near_duplicates(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", all_pairs: bool = False
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -294,9 +294,11 @@ def near_duplicates(
     is kept. Rows that repeat id and set give one row; a null id is linked with nothing.
     Other columns are ignored. No rows give no rows.
 
-    Equal sets are always linked. Documents that share a bucket are linked whenever they
-    are similar enough, however large the bucket. About one in a thousand links at the
-    threshold, and fewer above it, share no bucket and are missed.
+    Equal sets are always linked. About one in a thousand links at the threshold, and fewer
+    above it, share no bucket and are missed. In a large group whose members are alike only
+    in pairs, a few more are missed because neither document is a centre or the other's
+    neighbour. ``all_pairs`` finds those too: buckets of several classes are then compared
+    until no pair is left, which takes time with the square of such a group's size.
     """
     read = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sketches = keep(_sketch_table(read, words, percent / 100), "sketches")
@@ -308,7 +310,10 @@ def near_duplicates(
     )
     pairs = keep(_candidates(sets), "candidate-pairs")
     owners = sets.select("set_a", "set_b", "doc_id")
-    found = _classes(pairs, sets, _paired_sets(read, pairs, words), percent)
+    full = _paired_sets(read, pairs, words)
+    found = _classes(pairs, full, percent)
+    if all_pairs:
+        found = _finish_buckets(found, pairs.select("a", "b"), sets, full, percent)
     classes = owners.join(found, owners["doc_id"] == found["id"], "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("class")
     )

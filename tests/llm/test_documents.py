@@ -112,10 +112,31 @@ def test_every_pair_of_a_dense_bucket_is_compared(documents, by_id, monkeypatch)
     rows = [(i, " ".join(t)) for i, t in enumerate(copies + [edited(t, 5) for t in copies])]
     bins, weights = near_dedup._band_layout(0.85)
     monkeypatch.setattr(near_dedup, "_band_layout", lambda similarity: (bins, weights * np.uint64(0)))
-    got = by_id(near_duplicates(documents(rows), 3, 85))
+    got = by_id(near_duplicates(documents(rows), 3, 85, all_pairs=True))
     assert {i: r["component_id"] for i, r in got.items()} == {i: i % 20 for i in range(40)}
 
 
+def test_pairs_grow_with_the_rows_of_a_dense_group(documents, by_id, monkeypatch):
+    """Edited copies of one text: few pairs a row whatever the group's size, and nearly all links found."""
+    counts = []
+    candidates = near_dedup._candidates
+    monkeypatch.setattr(near_dedup, "_candidates", lambda sets: counts.append(candidates(sets)) or counts[-1])
+    rng = random.Random(9)
+    base = made_up_text(rng, 300, 10**6).split(" ")
+    for size in (100, 500):
+        rows = []
+        for i in range(size):
+            places = set(rng.sample(range(300), rng.randrange(2, 12)))
+            rows.append((i, " ".join(f"new{rng.randrange(10**9)}" if k in places else w for k, w in enumerate(base))))
+        got = by_id(near_duplicates(documents(rows), 3, 85))
+        assert counts[-1].count() <= 2 * near_dedup.BANDS * size
+        sets = [shingle_set(t, 3) for _, t in rows]
+        links = [(a, b) for a in range(size) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+        joined = sum(got[a]["component_id"] == got[b]["component_id"] for a, b in links)
+        assert joined >= 0.99 * len(links) > 0
+    assert counts[1].count() / 500 < 2 * counts[0].count() / 100
+
+
 def test_dropping_near_duplicates_keeps_columns_and_unlinked_rows(documents):
     docs = documents([(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (None, "a b c d e f"), (4, "other words")])
     left = drop_near_duplicates(docs)
