@@ -1,10 +1,10 @@
 """Packing documents into token sequences whose sources keep target proportions.
 
 Each source's documents form a queue. Deficit round-robin serves the queues in windows of
-many sequences: a source may place its share of the window, and what rounding leaves over
-is carried to its next turn. As a source's total by the end of window r depends only on r,
-a document's place follows from its offset in its queue. So windows and partitions need
-not wait for one another, yet carry the same deficits as one long run would.
+many sequences: a source's turn places the whole documents that its share of the windows so
+far covers, and what is left over is carried to its next turn. So a document's window follows
+from its place in the queue alone, and windows and partitions carry the same deficits as one
+long run would without waiting for one another.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from gridcast.llm.word_arrays import WHITE_SPACE, find_words, hash_words, text_b
 #: The vocabulary's rule for cutting text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLANK = np.arange(256) == 32
+#: Windows whose running total one task takes.
+WINDOWS_PER_GROUP = 4096
 #: Distinct words whose ids are remembered between blocks.
 REMEMBERED_WORDS = 2_000_000
 
@@ -161,7 +163,7 @@ def _token_table(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
                 offsets.append(placed.get(source, 0))
                 placed[source] = offsets[-1] + len(ids)
                 sizes.append(len(ids))
-                tokens.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())
+                tokens.append(ids.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), pa.array([part] * len(sizes), pa.int32()),
                  pa.array(offsets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(tokens, pa.binary())],
@@ -171,37 +173,47 @@ def _token_table(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
-class Rounds:
-    """Where deficit round-robin places the tokens of each source's queue.
-
-    ``totals`` are the queues' tokens and ``shares`` their target proportions of a window.
-    A queue that runs dry leaves its share of later windows to the others.
-    """
-
-    def __init__(self, totals: np.ndarray, shares: np.ndarray, window: int):
-        self.totals, self.quota = totals, shares / shares.sum() * window
+def _queues(table: DataFrame, shares: dict[str, float] | None, window: int) -> DataFrame:
+    """Per source and partition the tokens ``before`` it in the queue, and the source's ``quota`` of a window."""
+    parts = keep(table.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n")), "queue-parts")
+    totals = parts.groupBy(F.col("source").alias("queue")).agg(F.sum("n").alias("total"))
+    share = F.col("total") / F.lit(parts.agg(F.sum("n")).first()[0] or 1)
+    for source, value in (shares or {}).items():
+        if value <= 0:
+            raise ValueError("every source needs a share above 0")
+        share = F.when(F.col("queue").eqNullSafe(F.lit(source)), F.lit(float(value))).otherwise(share)
+    totals = keep(totals.withColumn("share", share), "queue-shares")
+    quota = F.col("share") * F.lit(window / (totals.agg(F.sum("share")).first()[0] or 1.0))
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return keep(
+        parts.join(totals, parts["source"].eqNullSafe(totals["queue"]))
+        .select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), quota.alias("quota")),
+        "queues",
+    )
 
-    def served(self, rounds: int) -> np.ndarray:
-        """Tokens each queue has placed after so many rounds."""
-        return np.minimum(self.totals, np.floor(rounds * self.quota + 1e-6).astype(np.int64))
 
-    def pieces(self, queue: int, start: int, length: int, sequence: int):
-        """Cut a queue's tokens ``start`` to ``start + length`` at rounds and sequences.
+def _turns(placed: DataFrame) -> DataFrame:
+    """Where each source's turn in a window starts: in its queue and in the packed stream.
 
-        Gives (tokens before the piece, its length, its place in the packed stream).
-        """
-        at, end = start, start + length
-        r = max(0, int(at / self.quota[queue]) - 1)
-        while at < end:
-            while self.served(r + 1)[queue] <= at:
-                r += 1
-            before, after = self.served(r), self.served(r + 1)
-            place = int(before.sum() + (after - before)[:queue].sum() + at - before[queue])
-            stop = min(end, int(after[queue]))
-            while at < stop:
-                n = min(stop - at, sequence - place % sequence)
-                yield at - start, n, place
-                at, place = at + n, place + n
+    The running total over all turns is taken within groups of windows and over the groups.
+    """
+    turns = keep(
+        placed.groupBy("source", "window").agg(F.sum("doc_tokens").alias("n"), F.min("begin").alias("turn_begin"))
+        .withColumn("group", F.floor(F.col("window") / WINDOWS_PER_GROUP)),
+        "turns",
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    groups = turns.groupBy("group").agg(F.sum("n").alias("n")).select(
+        "group", F.coalesce(F.sum("n").over(Window.orderBy("group").rowsBetween(*earlier)), F.lit(0)).alias("group_place")
+    )
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("group").orderBy("window", "source").rowsBetween(*earlier)), F.lit(0))
+    return keep(
+        turns.withColumn("within", within).join(groups, "group").select(
+            F.col("source").alias("turn_source"), F.col("window").alias("turn_window"), "turn_begin",
+            (F.col("group_place") + F.col("within")).alias("turn_place"),
+        ),
+        "turn-places",
+    )
 
 
 def pack(
@@ -220,60 +232,47 @@ def pack(
 
     ``vocabulary`` names a file of byte-pair ranks. A document is its tokens and
     ``end_id``; a null or empty text is ``end_id`` alone. Every token lies in exactly one
-    piece, and only the last sequence can be shorter than ``sequence_tokens``. ``shares``
-    gives the sources' target proportions in a window of ``window_sequences``; by default,
-    and for sources it does not name, the proportions are those of the corpus. A null
-    source is a queue like others. Rows that repeat an id are packed each. Other columns
-    are ignored. No rows give no rows. Sources are few: one row of each reaches the driver.
+    piece, documents are cut only where a sequence ends, and only the last sequence can be
+    shorter than ``sequence_tokens``. ``shares`` gives the sources' target proportions in a
+    window of ``window_sequences``; by default, and for sources it does not name, the
+    proportions are those of the corpus. A source whose share does not yet cover its next
+    document waits and carries the share on, so proportions hold over a run of windows. A
+    null source is a queue like others. Rows that repeat an id are packed each. Other
+    columns are ignored. No rows give no rows.
     """
     with open(vocabulary, "rb") as file:
         ranks = file.read()
-    spark = docs.sparkSession
     read = docs.select(
         F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
         F.col(source_column).cast("string").alias("source"),
     )
     table = keep(_token_table(read, ranks, end_id), "tokens")
-    parts = table.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = keep(parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "queue-parts")
-    queues = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").collect()
-    totals = np.array([q["n"] for q in queues], np.int64)
-    targets = np.array([(shares or {}).get(q["source"], q["n"] / max(1, totals.sum())) for q in queues], float)
-    if (targets <= 0).any():
-        raise ValueError("every source needs a share above 0")
-    number = {q["source"]: k for k, q in enumerate(queues)}
-    rounds = Rounds(totals, targets, sequence_tokens * window_sequences) if queues else None
-
-    schema = T.StructType(
-        [read.schema["doc_id"], T.StructField("source", T.StringType())]
-        + [T.StructField(c, T.LongType()) for c in ("start", "length", "doc_tokens", "sequence_id", "offset")]
-        + [T.StructField("tokens", T.BinaryType())]
+    queues = _queues(table, shares, sequence_tokens * window_sequences)
+    begin = F.col("before") + F.col("offset_in_part")
+    placed = (
+        table.join(queues, table["source"].eqNullSafe(queues["source"]) & (table["part"] == queues["part"]))
+        .select("doc_id", table["source"], "doc_tokens", "tokens", begin.alias("begin"),
+                # A document's window is the one whose end brings the share for its last token.
+                F.ceil((begin + F.col("doc_tokens")) / F.col("quota") - 1e-9).alias("window"))
     )
-
-    def place(batches):
-        for batch in batches:
-            rows, found, pieces = [], [], []
-            columns = [batch.column(c).to_pylist() for c in ("source", "begin", "doc_tokens", "tokens")]
-            for row, (source, begin, n, tokens) in enumerate(zip(*columns)):
-                ids = np.frombuffer(tokens, "<u2" if len(tokens) == 2 * n else "<u4").astype("<u4")
-                for start, length, at in rounds.pieces(number[source], begin, n, sequence_tokens):
-                    rows.append(row)
-                    found.append((start, length, n, at // sequence_tokens, at % sequence_tokens))
-                    pieces.append(ids[start : start + length].tobytes())
-            numbers = np.array(found, np.int64).reshape(-1, 5)
-            rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("source").take(rows),
-                 *[pa.array(numbers[:, k]) for k in range(5)], pa.array(pieces, pa.binary())],
-                names=schema.names,
-            )
-
-    same = table["source"].eqNullSafe(parts["source"]) & (table["part"] == parts["part"])
+    turns = _turns(placed)
+
+    def piece(sequence):
+        start = F.greatest(sequence * sequence_tokens - F.col("place"), F.lit(0))
+        end = F.least((sequence + 1) * sequence_tokens - F.col("place"), F.col("doc_tokens"))
+        return F.struct(
+            start.alias("start"), (end - start).alias("length"), sequence.alias("sequence_id"),
+            (F.col("place") + start - sequence * sequence_tokens).alias("offset"),
+            F.substring("tokens", (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")).alias("tokens"),
+        )
+
+    first = F.floor(F.col("place") / sequence_tokens)
+    last = F.floor((F.col("place") + F.col("doc_tokens") - 1) / sequence_tokens)
     return (
-        table.join(parts, same)
-        .select("doc_id", table["source"], (F.col("before") + F.col("offset_in_part")).alias("begin"), "doc_tokens", "tokens")
-        .mapInArrow(place, schema)
+        placed.join(turns, placed["source"].eqNullSafe(turns["turn_source"]) & (placed["window"] == turns["turn_window"]))
+        .withColumn("place", F.col("turn_place") + F.col("begin") - F.col("turn_begin"))
+        .select("doc_id", "source", "doc_tokens", F.explode(F.transform(F.sequence(first, last), piece)).alias("piece"))
+        .select("doc_id", "source", "piece.start", "piece.length", "doc_tokens", "piece.sequence_id", "piece.offset", "piece.tokens")
     )
 
 
