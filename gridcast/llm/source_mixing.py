@@ -18,6 +18,8 @@ from gridcast.llm.tables import keep
 
 #: Poisson means above this are drawn as a sum of several draws.
 _MEAN_PER_DRAW = 32.0
+#: Copies of a document that one task makes.
+COPIES_PER_TASK = 128
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None, size: float, source_column: str) -> DataFrame:
@@ -72,8 +74,9 @@ def mix_sources(
     """The mixture: every input column and ``copy`` (from 1), in globally shuffled order.
 
     A document absent from the result drew zero. A null source is a source like others;
-    null and empty texts are mixed like any document. Rows that repeat an id draw the same
-    number. An input column named like ``copy_column`` is replaced. No rows give no rows.
+    null and empty texts are mixed like any document. Rows that repeat an id, and all rows
+    without one, draw the same number. Sources weigh the same by default, so documents of a
+    very small source then repeat very often; give ``weights`` to prevent it. An input column named like ``copy_column`` is replaced. No rows give no rows.
     """
     table = F.pandas_udf(_quantiles, "array<double>")
     draws = F.greatest(F.ceil(F.col("rate") / _MEAN_PER_DRAW), F.lit(1)).cast("int")
@@ -85,17 +88,28 @@ def mix_sources(
     )
 
     def drawn(k: Column) -> Column:
-        at = _uniform(F.lit(seed), F.col(id_column), k)
+        at = _uniform(F.lit(seed), F.col("id"), k)
         return F.size(F.filter("_quantiles", lambda q: q <= at))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, k: n + drawn(k))
-    columns = [docs[c] for c in docs.columns if c != copy_column]
-    joined = docs.join(rates, docs[source_column].eqNullSafe(rates["_source"])).withColumn("_count", count)
+    columns = [c for c in docs.columns if c != copy_column]
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"))
+    drawn = rows.join(rates, rows["source"].eqNullSafe(rates["_source"])).select("row", "id", count.alias("count"))
+    copies = drawn.where(F.col("count").between(1, COPIES_PER_TASK)).select("row", "id", _numbers(F.lit(1), F.col("count")))
+    if not rates.where(F.col("_draws") * _MEAN_PER_DRAW > COPIES_PER_TASK / 4).isEmpty():
+        # Documents of rare sources may repeat very often; several tasks make their copies.
+        last = F.least(F.col("first") + (COPIES_PER_TASK - 1), F.col("count"))
+        copies = copies.union(
+            drawn.where(F.col("count") > COPIES_PER_TASK)
+            .select("*", F.explode(F.sequence(F.lit(1), F.col("count"), F.lit(COPIES_PER_TASK))).alias("first"))
+            .repartition("id", "first").select("row", "id", _numbers(F.col("first"), last))
+        )
+    order = F.xxhash64(F.lit(seed + 1), "id", "number")
     return (
-        joined.where("_count > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias(copy_column))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(copy_column)))
-        .repartition("_order")
-        .sortWithinPartitions("_order")
-        .drop("_order")
+        copies.withColumn("order", order).repartition("order").sortWithinPartitions("order")
+        .select("row.*", F.col("number").alias(copy_column))
     )
+
+
+def _numbers(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last)).alias("number")
