@@ -7,17 +7,22 @@ lines on average has at most k / ratio of them, so each site's list fits in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import keep, text_or_empty
+from gridcast.llm.tables import bind, keep, text_or_empty
+
+
+def _hash(line: Column) -> Column:
+    """A line's hash without the ASCII white space around it."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\n\v\f\r")))
 
 
 def boilerplate_lines(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     """``whole`` (the site), ``lines``: hashes of the lines on over ``ratio`` of the site's pages."""
     lines = pages.select(
         "site",
-        F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line))))).alias("line"),
+        F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _hash))).alias("line"),
     )
     blank = F.xxhash64(F.lit(""))
     common = (
@@ -43,7 +48,7 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Per page: ``doc_id``, ``site``, ``text`` without boilerplate, ``n_lines``, ``n_dropped``.
 
-    Lines are compared without surrounding blanks; blank lines stay. A line needs
+    Lines are compared without surrounding white space; blank lines stay. A line needs
     ``least_pages`` pages besides the ratio, so small sites keep theirs. Pages without a
     site form one site. A null text counts as empty. Repeated rows count as pages of their
     own and each give a row. Other columns are ignored. No rows give no rows.
@@ -53,8 +58,10 @@ def drop_boilerplate(
     )
     found = keep(boilerplate_lines(read, ratio, least_pages), "boilerplate")
     split = F.split("text", "\n")
+    # The site's list is searched once a page; only the lines found in it are compared again.
+    own = F.array_intersect(F.transform(split, _hash), found["lines"])
     left = F.when(found["lines"].isNull(), split).otherwise(
-        F.filter(split, lambda line: ~F.array_contains(found["lines"], F.xxhash64(F.trim(line))))
+        bind(own, lambda gone: F.filter(split, lambda line: ~F.array_contains(gone, _hash(line))))
     )
     return (
         read.join(found, read["site"].eqNullSafe(found["whole"]), "left")
