@@ -35,10 +35,19 @@ def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, (left[k].eqNullSafe(right[k]) for k in keys))
 
 
+def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", prefix_chars: int = 256) -> DataFrame:
+    """Each distinct id and text: ``doc_id``, ``length``, ``prefix_hash`` and ``digest``, the SHA-256 of the normalised text."""
+    text = docs.select(F.col(id_column).alias("doc_id"), normalised(text_column).alias("text"))
+    return text.select(
+        "doc_id", F.length("text").alias("length"), F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix_hash"),
+        F.sha2("text", 256).alias("digest"),
+    ).distinct()
+
+
 def exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", prefix_chars: int = 256
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``.
+    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``length``, ``prefix_hash``.
 
     Texts are equal when they agree after white-space normalisation; null counts as empty.
     Of equal texts the smallest id stays; a null id stays only when its group has no other.
@@ -83,7 +92,7 @@ def exact_duplicates(
         rows["doc_id"],
         F.when(alone, rows["doc_id"]).otherwise(found["keep_id"]).alias("keep_id"),
         F.coalesce(found["group_size"], F.lit(1)).cast("long").alias("group_size"),
-        (alone | rows["doc_id"].eqNullSafe(found["keep_id"])).alias("kept"),
+        (alone | rows["doc_id"].eqNullSafe(found["keep_id"])).alias("kept"), rows["length"], rows["prefix_hash"],
     )
 
 

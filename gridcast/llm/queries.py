@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.exact_dedup import exact_duplicates, normalised
+from gridcast.llm.exact_dedup import exact_duplicates, text_digests
 from gridcast.llm.lexical_search import search
 from gridcast.llm.license_scan import scan_licences
 from gridcast.llm.line_dedup import drop_boilerplate
@@ -25,8 +27,9 @@ from gridcast.llm.whitening import whiten
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, with the SHA-256 digest of its normalised text."""
     docs = read_table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    found, digests = exact_duplicates(docs), text_digests(docs)
+    same = reduce(lambda a, b: a & b, (found[c].eqNullSafe(digests[c]) for c in ("doc_id", "length", "prefix_hash")))
+    return found.join(digests, same).select(found["doc_id"], "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

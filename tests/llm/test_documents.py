@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.llm import near_dedup
 from gridcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -63,12 +64,12 @@ def test_exact_duplicates_match_normalised_texts(documents, texts, by_id):
     assert len(got) == len(texts)
     for ids in groups.values():
         for i in ids:
-            assert tuple(got[i])[1:] == (min(ids), len(ids), i == min(ids))
+            assert tuple(got[i])[1:4] == (min(ids), len(ids), i == min(ids))
 
 
 def test_exact_duplicates_with_null_ids_and_repeated_rows(documents):
     docs = documents([(None, "a"), (2, "a"), (2, "a"), (3, "b"), (None, "c")])
-    got = sorted(map(tuple, exact_duplicates(docs).collect()), key=str)
+    got = sorted((tuple(r)[:4] for r in exact_duplicates(docs).collect()), key=str)
     assert got == sorted([(None, 2, 3, False), (2, 2, 3, True), (3, 3, 1, True), (None, None, 1, True)], key=str)
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
@@ -202,14 +203,28 @@ def test_packing_is_an_exact_round_trip(documents, texts, shares):
     assert at * 4 == sum(map(len, expected.values()))
 
 
-def test_packed_windows_hold_the_target_proportions(documents):
-    rows = [(i, made_up_text(random.Random(i), 150), "ab"[i % 2]) for i in range(80)]
-    pieces = pack(documents(rows), default_vocabulary(), {"a": 3.0, "b": 1.0}, 64, 8).collect()
-    windows = Counter()
-    for p in pieces:
-        windows[p["sequence_id"] // 8, p["source"]] += p["length"]
-    full = [w for w in range(10)]
-    assert all(abs(windows[w, "a"] - 384) <= 1 and abs(windows[w, "b"] - 128) <= 1 for w in full)
+def test_packing_places_documents_like_a_round_robin_loop(documents):
+    rng = random.Random(11)
+    rows = [(i, made_up_text(rng, rng.randrange(1, 90)), rng.choice("aaab")) for i in range(300)] + [(900, made_up_text(rng, 60), "rare")]
+    shares = {"a": 2.0, "b": 1.0, "rare": 0.015625}
+    pieces = pack(documents(rows), default_vocabulary(), shares, 64, 8).collect()
+    place = {p["doc_id"]: p["sequence_id"] * 64 + p["offset"] for p in pieces if not p["start"]}
+    sizes = {p["doc_id"]: p["doc_tokens"] for p in pieces}
+    sources = {i: s for i, _, s in rows}
+    queues = {s: [i for i in sorted(place, key=place.get) if sources[i] == s] for s in sorted(shares)}
+    deficit, order = dict.fromkeys(queues, 0.0), []
+    while any(queues.values()):
+        for source, queue in queues.items():
+            deficit[source] += 512 * shares[source] / sum(shares.values())
+            while queue and sizes[queue[0]] <= deficit[source] + 1e-6:
+                deficit[source] -= sizes[queue[0]]
+                order.append(queue.pop(0))
+    at = 0
+    for i in order:
+        assert place[i] == at
+        at += sizes[i]
+    # A document is only cut where a sequence ends.
+    assert all(p["start"] + p["length"] == p["doc_tokens"] or p["offset"] + p["length"] == 64 for p in pieces)
 
 
 def test_token_counts_match_the_best_segmentation(documents, texts, by_id):
@@ -245,6 +260,29 @@ def test_mixture_follows_the_weights_and_repeats_itself(documents):
     assert Counter((r["doc_id"], r["copy"]) for r in again.collect()) == Counter((r["doc_id"], r["copy"]) for r in mixed.collect())
 
 
+def test_mixture_repeats_rare_documents_in_full_and_keeps_any_column(documents):
+    docs = documents([(i, f"t{i}", "big") for i in range(1500)] + [(9000, "rare", "small"), (9001, "rare too", "small")])
+    docs = docs.withColumn("_count", F.lit(5)).withColumn("order", F.lit("kept")).withColumn("row", F.lit(1))
+    mixed = mix_sources(docs).collect()
+    rare = Counter(r["doc_id"] for r in mixed if r["source"] == "small")
+    assert all(300 < n < 450 for n in rare.values()) and len(rare) == 2
+    assert all(sorted(r["copy"] for r in mixed if r["doc_id"] == i) == list(range(1, n + 1)) for i, n in rare.items())
+    assert {(r["_count"], r["order"], r["row"]) for r in mixed} == {(5, "kept", 1)}
+
+
+def test_boilerplate_matches_a_plain_count(documents, by_id):
+    rng = random.Random(12)
+    lines = ["menu", " menu\t", "foot\r", "", "\r", " \t", "news", "é"] + [f"own {k}" for k in range(60)]
+    rows = [(i, "\n".join(rng.choices(lines, [5, 5, 5, 2, 2, 2, 2, 2] + [0.3] * 60, k=6)), rng.choice(["s", "t", None])) for i in range(120)]
+    pages, shared = Counter(s for *_, s in rows), Counter()
+    for _, text, site in rows:
+        shared.update({(site, line.strip(" \t\r")) for line in text.split("\n")})
+    got = by_id(drop_boilerplate(documents(rows), ratio=0.3, least_pages=5))
+    for i, text, site in rows:
+        left = [x for x in text.split("\n") if not x.strip(" \t\r") or shared[site, x.strip(" \t\r")] <= max(4, 0.3 * pages[site])]
+        assert got[i]["text"] == "\n".join(left)
+
+
 def test_boilerplate_lines_go_by_their_share_of_the_site(documents, by_id):
     rows = [(i, f"menu\nown {i}\n\nfoot", "s") for i in range(20)] + [(90, "menu\nfoot", "small"), (91, None, None)]
     got = by_id(drop_boilerplate(documents(rows), ratio=0.5))
