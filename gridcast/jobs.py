@@ -23,9 +23,9 @@ from gridcast.plans import feed, projection, seasons
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import MODELS, POSITIONS
 from gridcast.session import build_session
-from gridcast.sources.play_logs import read_play_logs
+from gridcast.sources.play_logs import PLAY_ID_COLUMNS, read_play_logs
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams, write_table
-from gridcast.sources.workbooks import read_workbooks
+from gridcast.sources.workbooks import SEASON_COLUMNS, read_workbooks
 
 
 def write_projection(
@@ -74,12 +74,16 @@ def write_quality(spark: SparkSession, tables: str, out: str) -> dict[str, str]:
 
 
 def write_ingest(spark: SparkSession, play_logs: str | None, workbooks: str | None, out: str) -> dict[str, str]:
-    """The play table from per-season CSV files and the season table from workbooks."""
+    """The play table from per-season CSV files and the season table from workbooks.
+
+    Player ids and the plays' season are kept where the files have them, so that seasons can
+    be linked by id.
+    """
     written = {}
     if play_logs:
-        written["plays"] = write_table(read_play_logs(spark, play_logs), f"{out}/plays.parquet")
+        written["plays"] = write_table(read_play_logs(spark, play_logs, optional=PLAY_ID_COLUMNS), f"{out}/plays.parquet")
     if workbooks:
-        written["season_totals"] = write_table(read_workbooks(spark, workbooks), f"{out}/season_totals.parquet")
+        written["season_totals"] = write_table(read_workbooks(spark, workbooks, SEASON_COLUMNS | {"player_id": "long"}), f"{out}/season_totals.parquet")
     return written
 
 

@@ -18,6 +18,7 @@ import io
 import posixpath
 import re
 import zipfile
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -52,6 +53,7 @@ SEASON_COLUMNS = {
     "PassingTD": "int",
 }
 TEXT_COLUMNS = ("Name", "FantPos")
+ROWS_PER_BLOCK = 10_000
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
@@ -107,11 +109,13 @@ def decode_workbook(content: bytes):
         strings = _shared_strings(archive)
         sheet = _first_sheet_path(archive)
         header: dict[int, str] = {}
+        number = 0
         with archive.open(sheet) as stream:
             for _, elem in ElementTree.iterparse(stream):
                 if elem.tag != f"{MAIN_NS}row":
                     continue
-                number = int(elem.get("r"))
+                # A row without a number follows the one before it.
+                number = int(elem.get("r") or number + 1)
                 cells = {}
                 for position, cell in enumerate(elem.iter(f"{MAIN_NS}c")):
                     ref = cell.get("r")
@@ -127,12 +131,12 @@ def decode_workbook(content: bytes):
 def _decoder(columns: list[str]):
     def decode(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = posixpath.basename(path)
-                for number, values in decode_workbook(bytes(content)):
-                    rows.append([values.get(c) for c in columns] + [name, number])
-            yield pd.DataFrame(rows, columns=[*columns, "source_file", "source_row"])
+                rows = ([values.get(c) for c in columns] + [name, number] for number, values in decode_workbook(bytes(content)))
+                # Blocks bound the memory that decoded rows take, however large the workbook.
+                while block := list(islice(rows, ROWS_PER_BLOCK)):
+                    yield pd.DataFrame(block, columns=[*columns, "source_file", "source_row"])
     return decode
 
 
@@ -153,8 +157,8 @@ def read_workbooks(spark: SparkSession, path: str, columns: dict[str, str] = SEA
         value = F.col(f"`{name}`")
         if name in TEXT_COLUMNS:
             value = strip_whitespace(value)
-        elif kind == "int":
-            value = F.trim(value).try_cast("double").cast("int")
+        elif kind in ("int", "long"):
+            value = F.trim(value).try_cast("double").cast(kind)
         elif kind != "string":
             value = F.trim(value).try_cast(kind)
         typed.append(value.alias(name))

@@ -3,12 +3,16 @@
 import io
 import os
 import zipfile
+from xml.sax.saxutils import escape
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.sources.play_logs import MissingColumnError, read_play_logs
-from gridcast.sources.workbooks import read_workbooks
+from gridcast.jobs import write_ingest
+from gridcast.plans.projection import ProjectionRun
+from gridcast.sources.play_logs import PLAY_ID_COLUMNS, MissingColumnError, describe_files, list_files, read_play_logs
+from gridcast.sources.workbooks import SEASON_COLUMNS, read_workbooks
 
 HEADER_A = "game_date,play_type,qb_scramble,epa,wpa,rusher_player_name,receiver_player_name,passer_player_name,play_desc"
 HEADER_B = "passer_player_name,play_desc,wpa,epa,receiver_player_name,rusher_player_name,qb_scramble,play_type,game_date"
@@ -52,6 +56,33 @@ def test_play_log_without_required_column_fails(spark, scratch):
         read_play_logs(spark, os.path.join(scratch, "bad"))
 
 
+def test_only_files_with_records_over_several_lines_are_read_whole(spark, scratch):
+    # Made-up records; the note of one file holds line breaks.
+    header = HEADER_A + "\n"
+    plain = "".join(f'2013-09-08,run,0,{k},0.1,A.Stone,,,"note ""{k}"""\n' for k in range(20_000))
+    write(os.path.join(scratch, "logs", "season 1%.csv"), header + plain)
+    write(os.path.join(scratch, "logs", "2.csv"), header + '2013-09-08,run,0,7,0.1,A.Stone,,,"one\n\ntwo ""x"" three\nfour"\n' * 3)
+    write(os.path.join(scratch, "logs", "3.csv"), header)
+    files = list_files(spark, os.path.join(scratch, "logs"), ".csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        found = {r["path"].rsplit("/", 1)[1]: (r["header"], r["multiline"]) for r in describe_files(spark, files).collect()}
+        got = read_play_logs(spark, os.path.join(scratch, "logs"))
+        assert got.where("epa = 7").count() == 4 and got.count() == 20_003
+        assert got.where("play_type = 'run' AND wpa = 0.1").count() == 20_003
+        assert got.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {"season%201%25.csv": (HEADER_A, False), "2.csv": (HEADER_A, True), "3.csv": (HEADER_A, False)}
+
+
+def test_ids_are_read_where_a_file_has_them(spark, scratch):
+    write(os.path.join(scratch, "logs", "a.csv"), HEADER_A + ",season,rusher_player_id\n2013-09-08,run,0,1,0.1,A.Stone,,,,2013,17\n")
+    write(os.path.join(scratch, "logs", "b.csv"), HEADER_A + "\n2014-09-08,run,0,2,0.1,A.Stone,,,\n")
+    got = read_play_logs(spark, os.path.join(scratch, "logs"), optional=PLAY_ID_COLUMNS).orderBy("epa").collect()
+    assert [(r["season"], r["rusher_player_id"], r["passer_player_id"]) for r in got] == [(2013, 17, None), (None, None, None)]
+
+
 def workbook(sheet_rows, extra_sheet=True):
     """A minimal workbook; the data sheet is listed first."""
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -90,3 +121,43 @@ def test_workbooks_decode_first_sheet(spark, scratch):
         ("Alex Stone*", "RB", 2014, None, 25, "totals_2014.xlsx", 2),
         (None, "WR", 2015, 12.5, None, "totals_2014.xlsx", 5),
     ]
+
+
+def test_rows_without_numbers_follow_one_another(spark, scratch, monkeypatch):
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
+    rows = "".join(f"<row>{cell.format(text)}</row>" for text in ["Name", *(f"Player {k}" for k in range(25))])
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "plain.xlsx"), "wb") as handle:
+        handle.write(workbook(rows))
+    got = read_workbooks(spark, folder).orderBy("source_row").collect()
+    assert [(r["Name"], r["source_row"]) for r in got] == [(f"Player {k}", k + 2) for k in range(25)]
+
+
+def _sheet(table):
+    """Rows of a data sheet with one cell per value that is present."""
+    rows = []
+    for number, values in enumerate([table.columns, *table.itertuples(index=False)], 1):
+        cells = "".join(
+            f'<c r="{chr(65 + k)}{number}" t="inlineStr"><is><t>{escape(str(v))}</t></is></c>' for k, v in enumerate(values) if not pd.isna(v)
+        )
+        rows.append(f'<row r="{number}">{cells}</row>')
+    return "".join(rows)
+
+
+def test_ingested_tables_can_be_projected_by_player_id(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{tables}/plays.parquet").write.option("header", True).option("escape", '"').csv(f"{scratch}/logs")
+    seasons = spark.read.parquet(f"{tables}/season_totals.parquet").orderBy("source_file", "source_row").toPandas()
+    os.makedirs(f"{scratch}/books")
+    for name, rows in seasons.groupby("source_file"):
+        with open(f"{scratch}/books/{name}", "wb") as handle:
+            handle.write(workbook(_sheet(rows[[*SEASON_COLUMNS, "player_id"]])))
+    write_ingest(spark, f"{scratch}/logs", f"{scratch}/books", f"{scratch}/tables")
+    columns = ["Name", "Year", "player_id", "prev_year_snaps", "prev_year_PPRPG"]
+    for position in ("RB", "QB"):
+        given, read = (
+            ProjectionRun.from_tables(spark, folder, key="id").feature_rows(position).select(*columns).distinct()
+            for folder in (tables, f"{scratch}/tables")
+        )
+        assert given.count() > 0 and given.exceptAll(read).isEmpty() and read.exceptAll(given).isEmpty()
