@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -171,6 +173,11 @@ class Moments:
             np.minimum(self.low, other.low), np.maximum(self.high, other.high),
         )
 
+    def restrict(self, columns: list[int]) -> "Moments":
+        """The moments of some of the columns, by place, over the same rows."""
+        return Moments(self.n_used, self.n_dropped, self.means[columns], self.cross[np.ix_(columns, columns)],
+                       self.low[columns], self.high[columns])
+
     def solve(self, label: str, terms: tuple[str, ...], name: str = "model") -> ModelFit:
         constant = list(self.low[:-1] >= self.high[:-1])
         return solve_model(label, terms, self.cross, self.means, constant,
@@ -238,6 +245,47 @@ def model_moments(
     return moments
 
 
+@dataclass
+class TermMoments:
+    """Moments that yield the fit of any choice of a model's terms without reading rows again.
+
+    Which rows a choice can use depends on its terms, so rows are kept apart by which terms
+    they miss. ``patterns`` maps the terms present to the moments of these rows.
+    """
+
+    label: str
+    patterns: dict[tuple[str, ...], Moments]
+
+    def solve(self, terms: tuple[str, ...], name: str = "model") -> ModelFit:
+        """The fit over the rows that miss none of ``terms``."""
+        usable = [
+            moments.restrict([*(present.index(t) for t in terms), len(present)])
+            for present, moments in self.patterns.items() if set(terms) <= set(present)
+        ]
+        if not usable:
+            raise NoResidualDegreesOfFreedom(f"model {name!r} has no complete rows")
+        return reduce(add, usable).solve(self.label, terms, name)
+
+
+def term_moments(df: DataFrame, label: str, models: dict[str, tuple[str, ...]], weight_col: str, group_col: str) -> dict[str, TermMoments]:
+    """``TermMoments`` of every model over the rows whose ``group_col`` is its name.
+
+    One pass lists the patterns of missing terms, which are few as most terms are always
+    present; two more compute all patterns' moments. Rows without the label are left out.
+    """
+    terms = sorted({t for found in models.values() for t in found})
+    own = F.create_map(*[x for name, found in models.items() for x in (F.lit(name), F.array(*map(F.lit, found)))])
+    present = F.filter(F.array(*[F.when(~is_missing(F.col(t).cast("double")), F.lit(t)) for t in terms]), lambda t: t.isNotNull())
+    # The terms' names are sorted, so equal patterns give equal text.
+    pattern = F.concat_ws("|", F.col(group_col), F.array_intersect(present, own[F.col(group_col)]))
+    rows = df.where(complete_rows(label, ()) & F.col(group_col).isin(*models)).withColumn("_pattern", pattern)
+    found = {r["_pattern"]: r["_pattern"].split("|") for r in rows.select("_pattern").distinct().collect()}
+    moments = model_moments(rows, label, {p: tuple(names[1:]) for p, names in found.items()}, weight_col, "_pattern", {p: p for p in found}) if found else {}
+    return {
+        name: TermMoments(label, {tuple(names[1:]): moments[p] for p, names in found.items() if names[0] == name}) for name in models
+    }
+
+
 def fit_models(
     df: DataFrame,
     label: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import is_missing
 from gridcast.operators.copies import COPIES
-from gridcast.operators.regression import ModelFit, NoResidualDegreesOfFreedom, fit_models, model_moments
+from gridcast.operators.regression import ModelFit, NoResidualDegreesOfFreedom, model_moments, term_moments
 from gridcast.operators.split import TRAIN_N
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import LABEL, POSITIONS
@@ -33,26 +33,23 @@ def _weakest(model: ModelFit, level: float):
 def model_term_selection(run: ProjectionRun, level: float = 0.05) -> DataFrame:
     """Backward elimination of each position's full model, one row per term.
 
-    ``step`` is a removed term's place in the order of removal. Every step fits the models
-    of all unfinished positions anew in one pair of passes, because fewer terms can leave
-    more complete rows.
+    ``step`` is a removed term's place in the order of removal. The training rows are reduced
+    to moments once; every step's fit follows from them, although fewer terms can leave more
+    complete rows.
     """
-    terms = {position: spec.full_terms for position, spec in POSITIONS.items()}
-    training = pin(run.stacked_training(POSITIONS, {t for found in terms.values() for t in found}))
-    open_models, rows, step = dict(terms), [], 0
-    while open_models:
-        step += 1
-        fits = fit_models(training, LABEL, open_models, TRAIN_N, "FantPos", {p: p for p in open_models})
-        for position, model in fits.items():
-            gone = _weakest(model, level)
+    models = {position: spec.full_terms for position, spec in POSITIONS.items()}
+    training = run.stacked_training(POSITIONS, {t for terms in models.values() for t in terms})
+    rows = []
+    for position, moments in term_moments(training, LABEL, models, TRAIN_N, "FantPos").items():
+        terms, step = models[position], 0
+        while terms:
+            model = moments.solve(terms, position)
+            gone, step = _weakest(model, level), step + 1
             if gone is None:
                 rows += [(position, t.term, None, t.p_value, t.estimate) for t in model.term_fits]
-                del open_models[position]
-                continue
+                break
             rows.append((position, gone.term, step, gone.p_value, None))
-            open_models[position] = tuple(t for t in open_models[position] if t != gone.term)
-            if not open_models[position]:
-                del open_models[position]
+            terms = tuple(t for t in terms if t != gone.term)
     return run.spark.createDataFrame(rows, SELECTION_SCHEMA)
 
 
