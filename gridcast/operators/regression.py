@@ -48,7 +48,7 @@ class TermFit:
 
 @dataclass
 class ModelFit:
-    """A fitted model and its summary; every field is a plain Python value."""
+    """A fitted model and its summary."""
 
     label: str
     terms: tuple[str, ...]
@@ -63,6 +63,8 @@ class ModelFit:
     f_p_value: float | None
     intercept: TermFit
     term_fits: list[TermFit] = field(default_factory=list)
+    #: Inverse of the cross-product matrix of the kept terms and, last, the intercept.
+    inverse: np.ndarray | None = None
 
     @property
     def kept_terms(self) -> list[TermFit]:
@@ -396,8 +398,10 @@ def solve_model(
             tf.estimate = float(beta[idx])
             tf.std_error, tf.t_value, tf.p_value = term_stats(tf.estimate, sigma2 * inverse[idx, idx])
         term_fits.append(tf)
+    shift = -inverse @ kept_means
+    full_inverse = np.block([[inverse, shift[:, None]], [shift[None, :], 1.0 / n_used - kept_means @ shift]])
     return ModelFit(
         label=label, terms=tuple(terms), n_used=n_used, n_dropped=n_dropped, k=k, df=dof,
         r2=r2, adj_r2=adj, sigma=math.sqrt(sigma2), f_stat=f_stat, f_p_value=f_p,
-        intercept=intercept_fit, term_fits=term_fits,
+        intercept=intercept_fit, term_fits=term_fits, inverse=full_inverse,
     )

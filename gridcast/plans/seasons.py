@@ -170,6 +170,18 @@ def _name_key(initial: Column, surname: Column) -> list[Column]:
     return [F.collate(initial, "UNICODE_CI_AI").alias("_initial"), F.collate(letters, "UNICODE_CI_AI").alias("_surname")]
 
 
+def full_name_key(name: str) -> list[Column]:
+    """The name key of a season row's full name, without honours marks."""
+    full = strip_whitespace(F.regexp_replace(name, r"[*+]", ""))
+    return _name_key(F.substring(full, 1, 1), F.regexp_extract(full, r"(?sU)^\S+\s+(.*)$", 1))
+
+
+def short_name_parts(player: str) -> list[Column]:
+    """The name key of a play-log name such as ``K.Van Dyke``."""
+    short = strip_whitespace(player)
+    return _name_key(F.substring(short, 1, 1), F.regexp_extract(short, r"(?s)^[^.]*\.(.*)$", 1))
+
+
 def short_name_recovery(seasons: DataFrame, plays: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Unmatched season rows with the play-log names that mean the same player.
 
@@ -178,15 +190,11 @@ def short_name_recovery(seasons: DataFrame, plays: DataFrame, top_n: int = TOP_N
     and generation suffix. A row gives one result row per name found, none without.
     """
     played = pin(_played_names(plays), durable=False)
-    full = strip_whitespace(F.regexp_replace("Name", r"[*+]", ""))
     rows = _unmatched(seasons, played, top_n).select(
         "Name", "Year", "FantPos", "source_file", "source_row",
-        *_name_key(F.substring(full, 1, 1), F.regexp_extract(full, r"(?sU)^\S+\s+(.*)$", 1)),
-    )
-    short = strip_whitespace("player")
-    names = played.select(
-        "FantPos", "Year", "player", *_name_key(F.substring(short, 1, 1), F.regexp_extract(short, r"(?s)^[^.]*\.(.*)$", 1))
+        *full_name_key("Name"),
     )
+    names = played.select("FantPos", "Year", "player", *short_name_parts("player"))
     return (
         rows.where(F.length("_surname") > 0)
         .join(names, ["FantPos", "Year", "_initial", "_surname"])

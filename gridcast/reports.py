@@ -16,7 +16,7 @@ from gridcast.operators.current import CURRENT_PLAY_COLUMNS, corrections_log, cu
 from gridcast.operators.features import feature_output_columns, position_features
 from gridcast.operators.copies import expand
 from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics, season_metrics
-from gridcast.plans import feed, projection, seasons as season_checks, validation
+from gridcast.plans import feed, inference, linkage, projection, seasons as season_checks, validation
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import POSITIONS
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams
@@ -270,3 +270,25 @@ def next_season_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error per season when only earlier seasons are known, next to repeating last season."""
     return validation.season_backtest(ProjectionRun.from_tables(spark, base_dir))
+
+
+def player_clustered_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients whose errors allow for likeness among the seasons of one player."""
+    return inference.player_clustered_coefficients(ProjectionRun.from_tables(spark, base_dir))
+
+
+def projection_gain_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout error and gain over repeating last season, with 95 percent intervals."""
+    return inference.projection_gain_intervals(ProjectionRun.from_tables(spark, base_dir))
+
+
+# -- linking by name --------------------------------------------------------------------------
+
+def season_player_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Season rows with the play-log player they most likely belong to."""
+    return linkage.season_player_links(read_seasons(spark, base_dir), read_plays(spark, base_dir))
+
+
+def season_player_link_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of these links against the known player ids."""
+    return linkage.link_accuracy(season_player_links(spark, base_dir))
