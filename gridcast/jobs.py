@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridcast.operators.copies import expand
 from gridcast.operators.current import current_plays
 from gridcast.operators.split import TEST_N, TRAIN_N
-from gridcast.plans import feed, projection, seasons
+from gridcast.plans import feed, penalised, projection, seasons
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import MODELS, POSITIONS
 from gridcast.session import build_session
@@ -51,6 +51,7 @@ def write_projection(
         written[f"{key}_coefficients"] = write_table(coefficients, f"{out}/{key}/model_coefficients")
         written[f"{key}_results"] = write_table(run.holdout_predictions(position), f"{out}/{key}/holdout_results")
     written["fit_statistics"] = write_table(projection.model_fit_statistics(run), f"{out}/model_fit_statistics")
+    written["lasso_results"] = write_table(penalised.lasso_holdout_predictions(run), f"{out}/lasso_holdout_results")
     written["report"] = write_table(projection.projection_model_report(run), f"{out}/projection_model_report")
     return written
 

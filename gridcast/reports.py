@@ -16,7 +16,7 @@ from gridcast.operators.current import CURRENT_PLAY_COLUMNS, corrections_log, cu
 from gridcast.operators.features import feature_output_columns, position_features
 from gridcast.operators.copies import expand
 from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics, season_metrics
-from gridcast.plans import feed, inference, linkage, projection, seasons as season_checks, validation
+from gridcast.plans import feed, inference, linkage, penalised, projection, seasons as season_checks, validation
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import POSITIONS
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams
@@ -282,6 +282,11 @@ def projection_gain_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.projection_gain_intervals(ProjectionRun.from_tables(spark, base_dir))
 
 
+def lasso_projection_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each position's full model under a penalty chosen by predicting left-out seasons."""
+    return penalised.lasso_projection_model(ProjectionRun.from_tables(spark, base_dir))
+
+
 # -- linking by name --------------------------------------------------------------------------
 
 def season_player_links(spark: SparkSession, base_dir: str) -> DataFrame:
