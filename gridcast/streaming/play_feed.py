@@ -9,7 +9,8 @@ micro-batch) and keep tables current while corrections and late records come in.
     its state store; each micro-batch emits the plays it touched with their current
     record, and that change set is written under the batch id. Replaying a batch after a
     failure rewrites the same folder, so no record is lost or applied twice, and a late
-    delivery older than the current one never replaces it.
+    delivery older than the current one never replaces it. Change sets are merged from time
+    to time, so reading the table does not slow down as batches add up.
 
 ``role_metric_stream``
     keeps per-player, per-year play metrics of the three roles over current records
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 
 from gridcast.operators.current import latest_by_key
 from gridcast.operators.play_metrics import all_role_metrics
+from gridcast.streaming.change_log import ChangeLog
 
 FEED_COLUMNS = (
     "play_uid", "game_id", "game_date", "season", "play_type", "qb_scramble", "epa", "wpa",
@@ -53,11 +55,8 @@ def feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file
 
 # -- current play table ---------------------------------------------------------------------
 
-def _write_changes(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(os.path.join(table_dir, CHANGES, f"batch={batch_id}")))
-    return write
+def _current_log(spark: SparkSession, table_dir: str) -> ChangeLog:
+    return ChangeLog(spark, os.path.join(table_dir, CHANGES), lambda rows: latest_by_key(rows, "play_uid", "ingested_at"))
 
 
 def current_play_stream(stream: DataFrame, table_dir: str, checkpoint: str, columns=FEED_COLUMNS):
@@ -70,7 +69,7 @@ def current_play_stream(stream: DataFrame, table_dir: str, checkpoint: str, colu
     )
     return (
         current.writeStream.outputMode("update")
-        .foreachBatch(_write_changes(table_dir))
+        .foreachBatch(lambda batch, batch_id: _current_log(batch.sparkSession, table_dir).add(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -79,8 +78,7 @@ def current_play_stream(stream: DataFrame, table_dir: str, checkpoint: str, colu
 
 def read_current_plays(spark: SparkSession, table_dir: str, columns=FEED_COLUMNS) -> DataFrame:
     """The current play table: the latest change of every play across all batches."""
-    changes = spark.read.parquet(os.path.join(table_dir, CHANGES))
-    return latest_by_key(changes.drop("batch"), "play_uid", "ingested_at", columns)
+    return latest_by_key(_current_log(spark, table_dir).rows(), "play_uid", "ingested_at", columns)
 
 
 # -- live role metrics ------------------------------------------------------------------------
@@ -95,27 +93,33 @@ def _filed_year():
     return F.coalesce(F.year("game_date"), F.lit(0))
 
 
-def _update_metrics(table_dir: str):
-    plays_dir, metrics_dir = os.path.join(table_dir, CHANGES), os.path.join(table_dir, METRICS)
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """Each play's latest version under every year it was filed in."""
+    return latest_by_key(rows.withColumn("_key", F.struct("play_uid", "filed")), "_key", "ingested_at").drop("_key")
+
+
+def _latest_metrics(rows: DataFrame) -> DataFrame:
+    """Each year's metrics as the latest batch that recomputed them left them."""
+    # One row per calendar year.
+    latest = rows.groupBy("filed").agg(F.max("computed").alias("computed"))
+    return rows.join(F.broadcast(latest), ["filed", "computed"])
 
+
+def _update_metrics(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = batch.select("play_uid", "_cur.*", F.explode("_years").alias("filed"))
-        (changes.hint("rebalance", "filed").write.mode("overwrite").partitionBy("filed")
-         .parquet(os.path.join(plays_dir, f"batch={batch_id}")))
-
-        schema = T.StructType([*changes.schema.fields, T.StructField("batch", T.LongType())])
-        filed = spark.read.schema(schema).parquet(plays_dir)
-        touched = filed.where(F.col("batch") == batch_id).select("filed").distinct()
+        log = ChangeLog(spark, os.path.join(table_dir, CHANGES), _latest_versions, changes.schema, ("filed",))
+        log.add(changes, batch_id)
         # One number per calendar year in the batch; naming them prunes the other years' folders.
-        years = [r["filed"] for r in touched.collect()]
-        versions = filed.where(F.col("filed").isin(years)).withColumn("_key", F.struct("play_uid", "filed"))
-        current = latest_by_key(versions, "_key", "ingested_at").where(F.col("filed") == _filed_year())
+        years = [r["filed"] for r in log.batch(batch_id).select("filed").distinct().collect()]
+        versions = _latest_versions(log.rows(batch_id + 1).where(F.col("filed").isin(years)))
+        current = versions.where(F.col("filed") == _filed_year())
         metrics = all_role_metrics(current).withColumn("filed", F.coalesce("Year", F.lit(0)))
         # A row without a role marks each recomputed year, also one that has no plays left.
         marks = spark.createDataFrame([(y,) for y in years], "filed int")
-        (metrics.unionByName(marks, allowMissingColumns=True)
-         .write.mode("overwrite").parquet(os.path.join(metrics_dir, f"batch={batch_id}")))
+        found = metrics.unionByName(marks, allowMissingColumns=True).withColumn("computed", F.lit(batch_id).cast("long"))
+        ChangeLog(spark, os.path.join(table_dir, METRICS), _latest_metrics, found.schema).add(found, batch_id)
     return write
 
 
@@ -136,11 +140,5 @@ def role_metric_stream(stream: DataFrame, table_dir: str, checkpoint: str):
 
 def read_role_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Metrics per (role, player, Year): each year as its latest batch left it."""
-    metrics = spark.read.parquet(os.path.join(table_dir, METRICS))
-    # One row per calendar year.
-    latest = metrics.groupBy("filed").agg(F.max("batch").alias("batch"))
-    return (
-        metrics.join(F.broadcast(latest), ["filed", "batch"])
-        .where(F.col("role").isNotNull())
-        .drop("filed", "batch")
-    )
+    metrics = ChangeLog(spark, os.path.join(table_dir, METRICS), _latest_metrics).rows()
+    return _latest_metrics(metrics).where(F.col("role").isNotNull()).drop("filed", "computed")

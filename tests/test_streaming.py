@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
-from gridcast.operators.current import current_plays
+from gridcast.operators.current import current_plays, latest_by_key
 from gridcast.operators.play_metrics import all_role_metrics
+from gridcast.streaming import change_log
+from gridcast.streaming.change_log import ChangeLog
 from gridcast.streaming.play_feed import (
     FEED_COLUMNS,
     current_play_stream,
@@ -67,6 +69,41 @@ def test_current_play_stream(spark, scratch):
     assert dict(zip(got["play_uid"], got["epa"]))[1] == 0.7
 
 
+def test_change_sets_are_merged_as_they_add_up(spark, scratch, monkeypatch):
+    monkeypatch.setattr(change_log, "BLOCKS", 3)
+
+    def log():
+        return ChangeLog(spark, os.path.join(scratch, "log"), lambda rows: latest_by_key(rows, "id", "at"))
+
+    for batch in range(20):
+        if batch != 7:  # A batch without changes.
+            log().add(spark.createDataFrame([(0, batch), (batch, batch)], "id long, at long").distinct(), batch)
+        expected = {i: i for i in range(1, batch + 1) if i != 7} | {0: batch if batch != 7 else 6}
+        if batch in (0, 8, 9, 16, 19):
+            assert {r["id"]: r["at"] for r in log().merge(log().rows()).collect()} == expected
+            assert len(log().blocks()) <= 2 * 3
+    # 20 batches are read as 9 + 9 + 1 + 1, and a merge that was cut short is not read.
+    assert len(log().blocks()) == 4
+    os.remove(os.path.join(scratch, "log", "level=2", "block=1", "_SUCCESS"))
+    assert len(log().blocks()) == 6 and log().merge(log().rows()).count() == 19
+    # A batch that runs again replaces what it wrote.
+    log().add(spark.createDataFrame([(0, 19), (19, 19)], "id long, at long"), 19)
+    assert log().merge(log().rows()).count() == 19
+
+
+def test_metrics_stay_right_over_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(change_log, "BLOCKS", 2)
+    # Made-up deliveries: each corrects the last one and moves a play between years.
+    slices = [
+        [record(1, k / 7, k), record(k + 10, k / 3, k), record(2, k / 9, k)[:2] + (dt.date(2013 + k % 2, 9, 8),) + record(2, k / 9, k)[3:]]
+        for k in range(5)
+    ]
+    table = run(spark, scratch, role_metric_stream, slices)
+    got = read_role_metrics(spark, table).toPandas()
+    expected = all_role_metrics(current_plays(all_records(spark, slices))).toPandas()
+    assert_same_rows(got[expected.columns.tolist()], expected)
+
+
 def test_role_metric_stream(spark, scratch):
     table = run(spark, scratch, role_metric_stream)
     got = read_role_metrics(spark, table).toPandas()
