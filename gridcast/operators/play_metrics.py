@@ -91,12 +91,12 @@ def any_role_prefilter(roles=ROLES) -> Column:
     return F.col("play_type").isin(*kinds) & F.col("epa").isNotNull() & F.col("wpa").isNotNull()
 
 
-def role_rows(plays: DataFrame, key: str, roles=ROLES, keep_null_key: bool = True) -> DataFrame:
+def role_rows(plays: DataFrame, key: str, roles=ROLES, keep_null_key: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per (record, role it qualifies for) in a single scan of ``plays``.
 
     ``key`` is ``"name"`` or ``"id"``: the player column of each role to keep as
     ``player`` (names) or ``player_id`` (ids). Columns kept besides the key: ``role``,
-    ``game_date``, ``epa`` and ``wpa``, and ``season`` with ids.
+    ``game_date``, ``epa`` and ``wpa``, ``season`` with ids, and those in ``also``.
     """
     columns = NAME_COLUMNS if key == "name" else ID_COLUMNS
     out_name = "player" if key == "name" else "player_id"
@@ -114,7 +114,7 @@ def role_rows(plays: DataFrame, key: str, roles=ROLES, keep_null_key: bool = Tru
     )
     return (
         plays.where(any_role_prefilter(roles))
-        .select("game_date", *(["season"] if key == "id" else []), "epa", "wpa", F.inline(kept))
+        .select("game_date", *(["season"] if key == "id" else []), *also, "epa", "wpa", F.inline(kept))
         .drop("_keep")
     )
 

@@ -16,7 +16,7 @@ from gridcast.operators.current import CURRENT_PLAY_COLUMNS, corrections_log, cu
 from gridcast.operators.features import feature_output_columns, position_features
 from gridcast.operators.copies import expand
 from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics, season_metrics
-from gridcast.plans import feed, inference, linkage, penalised, projection, seasons as season_checks, validation
+from gridcast.plans import feed, inference, linkage, penalised, projection, seasons as season_checks, upkeep, validation
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import POSITIONS
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams
@@ -287,6 +287,15 @@ def lasso_projection_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return penalised.lasso_projection_model(ProjectionRun.from_tables(spark, base_dir))
 
 
+#: The season whose play log the original analysis never loaded.
+MISSED_SEASON = 2011
+
+
+def season_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows that change when the missed season's play log arrives late."""
+    return upkeep.late_season_changes(read_seasons(spark, base_dir), read_plays(spark, base_dir), MISSED_SEASON)
+
+
 # -- linking by name --------------------------------------------------------------------------
 
 def season_player_links(spark: SparkSession, base_dir: str) -> DataFrame:
