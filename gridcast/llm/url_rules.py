@@ -1,7 +1,7 @@
 """Judging URLs by allow and block rules, found through their rarest literal token.
 
 Every rule is a pattern over host and path and names literal tokens that any URL it fits
-must hold. A rule is filed under the one of them that is rarest among the given URLs; a
+must hold, often several. A rule is filed under the one of them that is rarest among the given URLs; a
 URL's tokens fetch the rules filed under them, and only those patterns are tried.
 """
 
@@ -59,16 +59,43 @@ SITE_RULES = (
 #: Pages that hold no prose, or none worth training on.
 WORD_RULES = tuple(word_rule(w) for w in ("login", "signin", "signup", "cart", "checkout", "casino", "poker", "porn", "xxx"))
 
+def pair_rule(category: str, word: str, other: str) -> UrlRule:
+    """Block hosts that hold both words; each alone says little."""
+    both = "".join(rf"(?=([^/]*[^a-z0-9/])?{w}([^a-z0-9]|$))" for w in (word, other))
+    return UrlRule(f"{category}: {word} {other}", "block", f"^{both}", (word, other))
+
+
+def path_rule(category: str, *words: str) -> UrlRule:
+    """Block paths in which the words follow one another, between separators."""
+    return UrlRule(f"{category}: /{'/'.join(words)}", "block", "(?i)/" + "[^a-z0-9]+".join(words) + "([^a-z0-9]|$)", words)
+
+
 #: Words that sites of a kind have in their names.
 HOST_WORDS = {
     "gambling": "bet bets betting bingo blackjack bookie bookmaker bookmakers gamble gambling jackpot jackpots lotto roulette "
     "slots sportsbook wager",
-    "pharmacy": "cialis drugstore levitra meds pharmacy pill pills steroids tramadol valium viagra xanax",
+    "pharmacy": "cialis drugstore levitra pharmacy pill pills steroids tramadol valium viagra xanax",
     "adult": "adult adults camgirls erotic erotica escort escorts hentai milf nsfw nude nudes porno sex sexy",
     "spam": "backlinks clickbait linkfarm malware phishing scam spam spammer warez",
-    "advertising": "ads adserver adservice adsystem advert advertising adverts affiliate affiliates banner banners popunder popups",
-    "tracking": "analytics beacon clicks pixel telemetry track tracker trackers tracking",
+    "advertising": "ads adserver adservice adsystem advert advertising adverts popunder popups",
+    "tracking": "telemetry tracker trackers tracking",
 }
+#: Words that ordinary sites use too, with others beside which they speak of junk.
+HOST_PAIRS = {
+    "pharmacy": ("meds med drugs rx", "cheap buy online discount generic order"),
+    "advertising": ("ad affiliate affiliates banner banners", "click clicks network exchange media server serve cdn pop"),
+    "tracking": ("analytics beacon clicks pixel track stats", "ad click pixel beacon user event collect cdn"),
+    "gambling": ("win spin odds", "casino free money cash bonus"),
+}
+PATH_RULES = tuple(
+    path_rule(kind, *words.split()) for kind, words in (
+        ("account page", "wp login"), ("account page", "password reset"), ("account page", "account register"), ("shop page", "add to cart"),
+        ("tracking", "track click"), ("tracking", "pixel gif"), ("advertising", "ads click"), ("search page", "search results"),
+    )
+)
+PAIR_RULES = tuple(
+    pair_rule(kind, word, other) for kind, (words, others) in HOST_PAIRS.items() for word in words.split() for other in others.split() if word != other
+)
 HOST_RULES = tuple(host_rule(kind, word) for kind, words in HOST_WORDS.items() for word in words.split()) + (
     # As the last label it is a country.
     UrlRule("advertising: ad", "block", r"^([^/]*[^a-z0-9/])?ad[.-]", ("ad",)),
@@ -80,7 +107,7 @@ def _lower(value: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules=SITE_RULES + WORD_RULES + HOST_RULES, id_column: str = "page_id", url_column: str = "url"
+    pages: DataFrame, rules=SITE_RULES + WORD_RULES + HOST_RULES + PAIR_RULES + PATH_RULES, id_column: str = "page_id", url_column: str = "url"
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``matched``.
 

@@ -318,6 +318,26 @@ def test_whole_wrapped_licences_are_found(documents):
     assert got == sorted((i, ["MIT", "Apache-2.0", "GPL-3.0-or-later"][i // 100]) for i, _ in rows)
 
 
+def test_many_licences_are_recognised(documents):
+    bsd = ["bsd-grant", "bsd-source", "bsd-binary"]
+
+    def whole(*names):
+        return " ".join(f"{k}. {SENTENCES[n][0]}" for k, n in enumerate(names))
+
+    texts = {
+        "BSD-2-Clause": whole(*bsd), "BSD-3-Clause": whole(*bsd, "bsd-endorsement"), "ISC": whole("isc-grant"), "MPL-2.0": whole("mpl2-header"),
+        "GPL-2.0": whole("gpl2-only"), "GPL-2.0-or-later": whole("gpl2-later").replace("software:", "software;").replace("Foundation,", "Foundation;"),
+        "LGPL-2.1-or-later": whole("lgpl21-later"), "AGPL-3.0-or-later": whole("agpl3-later"), "Unlicense": whole("unlicense"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0", "CC-BY-SA-3.0": "Photo by A. Person. Licensed under CC BY-SA 3.0.",
+        "GPL-3.0": "# SPDX-License-Identifier: GPL-3.0-or-later",
+    }
+    rows = [(100 * i + width, "\n".join(textwrap.wrap("Some words first. " + text, width))) for i, text in enumerate(texts.values()) for width in (40, 90)]
+    rows += [(9000, "We were licensed under the old rules, and the MIT License was not among them."), (9001, "Redistribution and use of wood.")]
+    got = sorted((r["doc_id"], r["licence"]) for r in scan_licences(documents(rows)).collect())
+    assert got == sorted((i, list(texts)[i // 100]) for i, _ in rows if i < 9000)
+
+
 def test_classifier_is_right_on_held_out_documents(spark, data_root, by_id):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

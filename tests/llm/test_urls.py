@@ -46,5 +46,17 @@ def test_junk_sites_are_blocked_by_their_names(spark):
     assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
 
 
+def test_ambiguous_words_block_only_together(spark):
+    blocked = ["http://cheap-meds.com/", "http://banner.click-cdn.com/", "http://track.user.a.com/x", "http://a.com/wp-login.php", "http://a.com/Track/click?u=1"]
+    # Made-up ordinary sites that hold one such word each.
+    allowed = [
+        "http://track-and-field.org/", "http://starbanner.com/", "http://banner.edu/", "http://meds.univ.edu/", "http://beacon-hill.org/news", "http://pixel-art.com/",
+        "http://odds-and-ends.com/", "http://web-analytics.edu/course", "http://a.com/click-track", "http://searching.com/search/all/results",
+    ]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
