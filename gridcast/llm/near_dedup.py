@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from gridcast.llm.components import connected_components
 from gridcast.llm.tables import keep
-from gridcast.llm.word_arrays import LOWER, WHITE_SPACE, find_words, hash_words, mix, text_blocks
+from gridcast.llm.word_arrays import LOWER, WHITE_SPACE, find_words, hash_words, mix, small_batches, text_blocks
 
 BINS = 256
 BANDS = 96
@@ -87,7 +87,7 @@ def _sketch_table(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     bins, weights = _band_layout(similarity)
 
     def sketch(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, keys = [], [], []
             for shingles in _shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
@@ -173,7 +173,7 @@ def _paired_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     schema = T.StructType([docs.schema["doc_id"], T.StructField("shingles", T.BinaryType())])
 
     def to_sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.tobytes() for s in _shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=schema.names)
 
@@ -185,7 +185,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     columns = pairs.columns
 
     def similar(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             fits = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.llm.tables import keep
-from gridcast.llm.word_arrays import WHITE_SPACE, find_words, hash_words, text_blocks
+from gridcast.llm.word_arrays import WHITE_SPACE, find_words, hash_words, small_batches, text_blocks
 
 #: The vocabulary's rule for cutting text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,7 +155,7 @@ def _token_table(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
 
     def encode(batches):
         part, placed = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in small_batches(batches):
             sources = batch.column("source").to_pylist()
             tokens, offsets, sizes = [], [], []
             for source, ids in zip(sources, encode_texts(batch.column("text"), shared.value)):

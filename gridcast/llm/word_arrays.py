@@ -18,6 +18,13 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds the memory that a step's results take."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the hash base, modulo 2**64."""
     global _powers
