@@ -4,9 +4,10 @@
     python -m gridcast.jobs quality    --tables DIR --out DIR
     python -m gridcast.jobs ingest     --play-logs DIR --workbooks DIR --out DIR
     python -m gridcast.jobs files      --play-logs DIR --workbooks DIR --out DIR
+    python -m gridcast.jobs preseason  --play-logs DIR --workbooks DIR --tables DIR --out DIR
 
 ``--tables`` is a folder holding ``plays``, ``season_totals``, ``games`` and ``teams`` as
-Parquet. Every job overwrites its own output folders under ``--out`` and nothing else.
+Parquet; ``preseason`` reads only the last two there. Every job overwrites its own output folders under ``--out`` and nothing else.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from gridcast.operators.copies import expand
 from gridcast.operators.current import current_plays
 from gridcast.operators.split import TEST_N, TRAIN_N
 from gridcast.plans import feed, penalised, projection, seasons
+from gridcast.plans.preseason import preseason_projection
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import MODELS, POSITIONS
 from gridcast.session import build_session
-from gridcast.sources.play_logs import PLAY_ID_COLUMNS, read_play_logs
+from gridcast.sources.play_logs import PLAY_ID_COLUMNS, PLAY_RECORD_COLUMNS, read_play_logs
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams, write_table
 from gridcast.sources.workbooks import SEASON_COLUMNS, read_workbooks
 
@@ -99,9 +101,33 @@ def project_files(spark: SparkSession, play_logs: str, workbooks: str, out: str)
     return written
 
 
+def project_preseason(spark: SparkSession, play_logs: str, workbooks: str, tables: str, out: str) -> dict[str, str]:
+    """Raw files to every player's projected points and place next season.
+
+    Delivered records go to ``play_records``, those that break a rule also to
+    ``play_quarantine``; ``current_plays`` holds the latest delivery of each play if it breaks
+    none. The projection reads the written tables alone.
+    """
+    read = spark.read.parquet
+    games, teams = read_games(spark, tables), read_teams(spark, tables)
+    written = write_ingest(spark, None, workbooks, out)
+    records = read_play_logs(spark, play_logs, optional=PLAY_RECORD_COLUMNS)
+    written["play_records"] = write_table(records, f"{out}/play_records.parquet")
+    records = read(written["play_records"])
+    broken = feed.classify_plays(records, games, teams).where(F.col("reason").isNotNull())
+    written["play_quarantine"] = write_table(broken, f"{out}/play_quarantine.parquet")
+    latest = feed.classify_plays(current_plays(records, records.columns), games, teams)
+    written["current_plays"] = write_table(
+        latest.where(F.col("reason").isNull()).select(*records.columns), f"{out}/current_plays.parquet"
+    )
+    projected = preseason_projection(read(written["season_totals"]), read(written["current_plays"]))
+    written["preseason_projection"] = write_table(projected, f"{out}/preseason_projection.parquet")
+    return written
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m gridcast.jobs")
-    parser.add_argument("job", choices=("projection", "quality", "ingest", "files"))
+    parser.add_argument("job", choices=("projection", "quality", "ingest", "files", "preseason"))
     parser.add_argument("--tables")
     parser.add_argument("--play-logs")
     parser.add_argument("--workbooks")
@@ -116,6 +142,8 @@ def main(argv=None) -> None:
         written = write_quality(spark, args.tables, args.out)
     elif args.job == "files":
         written = project_files(spark, args.play_logs, args.workbooks, args.out)
+    elif args.job == "preseason":
+        written = project_preseason(spark, args.play_logs, args.workbooks, args.tables, args.out)
     else:
         written = write_ingest(spark, args.play_logs, args.workbooks, args.out)
     for name, path in written.items():

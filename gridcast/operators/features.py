@@ -63,15 +63,17 @@ def position_features(
     by: str = "name",
     top_n: int = TOP_N,
     metrics: DataFrame | None = None,
+    context: tuple[str, ...] = (),
 ) -> DataFrame:
     """The collapsed feature table of one position.
 
     ``by="name"`` links seasons to play metrics through the short-name key and calendar
     year and lags within a trimmed ``Name``; ``by="id"`` uses ``player_id`` and the
     football season for both. The result holds distinct rows with a ``_copies`` weight,
-    plus ``_repeat`` and ``_prev_Year`` (the predecessor's year) for diagnostics.
+    plus ``_repeat`` and ``_prev_Year`` (the predecessor's year) for diagnostics. Season
+    columns named in ``context`` are kept, with the predecessor's value as ``_prev_<column>``.
     """
-    season_cols = _season_columns(spec)
+    season_cols = list(dict.fromkeys([*_season_columns(spec), *context]))
     has_id = "player_id" in seasons.columns
     rows = top_ranked(seasons, (spec.position,), top_n)
     if by == "name":
@@ -100,7 +102,7 @@ def position_features(
 
     lagged = {src: out for src, out in spec.season_lags}
     lagged.update({m: f"prev_year_{m}" for m in PLAY_METRICS})
-    lagged["Year"] = "_prev_Year"
+    lagged.update({c: f"_prev_{c}" for c in ("Year", *context)})
     if by == "name" and has_id:
         # Whose season the name-keyed lag took: another id means namesakes mixed.
         lagged["player_id"] = "_prev_player_id"

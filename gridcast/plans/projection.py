@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,27 @@ from gridcast.sources.tables import read_plays, read_seasons
 SPLIT_TIEBREAK = ["source_file", "source_row", REPEAT]
 
 
+def stack_positions(tables: dict[str, DataFrame], terms, weight: str) -> DataFrame:
+    """The positions' rows in one table: ``FantPos``, the label, ``terms`` (null where a position lacks one) and ``weight``."""
+    return reduce(DataFrame.unionByName, [
+        rows.select(
+            F.lit(position).alias("FantPos"),
+            *[(F.col(c) if c in rows.columns else F.lit(None)).cast("double").alias(c) for c in sorted({LABEL, *terms})],
+            F.col(weight),
+        )
+        for position, rows in tables.items()
+    ])
+
+
+def as_previous_season(position: str) -> list[Column]:
+    """Model terms of the season after a row that holds one season's statistics and metrics."""
+    return [
+        (F.col("Age") + 1).alias("Age"),
+        *[F.col(src).alias(out) for src, out in POSITIONS[position].season_lags],
+        *[F.col(m).alias(f"prev_year_{m}") for m in PLAY_METRICS],
+    ]
+
+
 class ProjectionRun:
     """One projection run over a plays table and a season-totals table."""
 
@@ -50,9 +71,11 @@ class ProjectionRun:
         seed: int = SPLIT_SEED,
         fraction: float = TRAIN_FRACTION,
         key: str = "name",
+        context: tuple[str, ...] = (),
     ):
         """``key`` is ``"name"`` (short names and calendar years link seasons to plays,
-        lags follow names) or ``"id"`` (player ids and football seasons).
+        lags follow names) or ``"id"`` (player ids and football seasons). ``context`` names
+        further season columns that the feature rows carry, their own and the preceding row's.
         """
         if key not in ("name", "id"):
             raise ValueError("key must be 'name' or 'id'")
@@ -62,6 +85,7 @@ class ProjectionRun:
         self.top_n = top_n
         self.seed = seed
         self.fraction = fraction
+        self.context = context
         self._split: dict[str, DataFrame] = {}
         self._fits: dict[str, dict[str, ModelFit]] = {}
         self._role_metrics: DataFrame | None = None
@@ -103,11 +127,13 @@ class ProjectionRun:
             spec = POSITIONS[position]
             if self.key == "id":
                 features = position_features(
-                    self.seasons, self.plays, spec, by="id", top_n=self.top_n, metrics=self.id_metrics()
+                    self.seasons, self.plays, spec, by="id", top_n=self.top_n, metrics=self.id_metrics(),
+                    context=self.context,
                 )
             else:
                 features = position_features(
-                    self.seasons, self.plays, spec, top_n=self.top_n, metrics=self.role_metrics(spec.role)
+                    self.seasons, self.plays, spec, top_n=self.top_n, metrics=self.role_metrics(spec.role),
+                    context=self.context,
                 )
             self._features[position] = features.withColumn("FantPos", F.lit(position))
         return self._features[position]
@@ -139,15 +165,7 @@ class ProjectionRun:
 
     def stacked_training(self, positions, terms) -> DataFrame:
         """Training rows of several positions with the label, ``terms`` and ``FantPos``."""
-        parts = []
-        for position in positions:
-            train = self.split(position).where(F.col(TRAIN_N) > 0)
-            parts.append(train.select(
-                F.lit(position).alias("FantPos"),
-                *[(F.col(c) if c in train.columns else F.lit(None)).cast("double").alias(c) for c in sorted({LABEL, *terms})],
-                F.col(TRAIN_N),
-            ))
-        return reduce(DataFrame.unionByName, parts)
+        return stack_positions({p: self.split(p).where(F.col(TRAIN_N) > 0) for p in positions}, terms, TRAIN_N)
 
     def fit_all(self, positions=None) -> None:
         """Fit every model variant of several positions in one pair of passes.
@@ -536,9 +554,7 @@ def next_season_projection(run: ProjectionRun) -> DataFrame:
         terms = latest.join(metrics, ["joinname", "Year"], "left").select(
             "Name",
             (F.col("Year") + 1).cast("int").alias("target_year"),
-            (F.col("Age") + 1).alias("Age"),
-            *[F.col(src).alias(out) for src, out in spec.season_lags],
-            *[F.col(m).alias(f"prev_year_{m}") for m in PLAY_METRICS],
+            *as_previous_season(position),
         )
         parts.append(terms.select(
             F.lit(position).alias("FantPos"), "Name", "target_year",

@@ -16,7 +16,7 @@ from gridcast.operators.current import CURRENT_PLAY_COLUMNS, corrections_log, cu
 from gridcast.operators.features import feature_output_columns, position_features
 from gridcast.operators.copies import expand
 from gridcast.operators.play_metrics import all_role_metrics, id_season_metrics, season_metrics
-from gridcast.plans import feed, inference, linkage, penalised, projection, seasons as season_checks, upkeep, validation
+from gridcast.plans import feed, inference, linkage, penalised, projection, seasons as season_checks, team_context, upkeep, validation
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import POSITIONS
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams
@@ -287,6 +287,17 @@ def lasso_projection_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return penalised.lasso_projection_model(ProjectionRun.from_tables(spark, base_dir))
 
 
+def team_context_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out seasons predicted without and with a change of team and the team's strength."""
+    run = ProjectionRun.from_tables(spark, base_dir, context=team_context.TEAM_COLUMNS)
+    return team_context.team_context_projection(run, read_teams(spark, base_dir))
+
+
+def team_context_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout error per position without and with the team terms, over the same rows."""
+    return team_context.team_context_gain(team_context_projection(spark, base_dir))
+
+
 #: The season whose play log the original analysis never loaded.
 MISSED_SEASON = 2011
 
