@@ -24,12 +24,13 @@ from gridcast.plans import feed, penalised, projection, seasons
 from gridcast.plans.preseason import preseason_projection
 from gridcast.plans.projection import ProjectionRun
 from gridcast.positions import MODELS, POSITIONS
-from gridcast.session import build_session
+from gridcast.session import build_session, released_pins
 from gridcast.sources.play_logs import PLAY_ID_COLUMNS, PLAY_RECORD_COLUMNS, read_play_logs
 from gridcast.sources.tables import read_games, read_plays, read_seasons, read_teams, write_table
 from gridcast.sources.workbooks import SEASON_COLUMNS, read_workbooks
 
 
+@released_pins()
 def write_projection(
     spark: SparkSession, tables: str, out: str, key: str = "name"
 ) -> dict[str, str]:
@@ -90,6 +91,7 @@ def write_ingest(spark: SparkSession, play_logs: str | None, workbooks: str | No
     return written
 
 
+@released_pins()
 def project_files(spark: SparkSession, play_logs: str, workbooks: str, out: str) -> dict[str, str]:
     """Raw files to held-out seasons with predictions, all positions in one table.
 
@@ -101,6 +103,7 @@ def project_files(spark: SparkSession, play_logs: str, workbooks: str, out: str)
     return written
 
 
+@released_pins()
 def project_preseason(spark: SparkSession, play_logs: str, workbooks: str, tables: str, out: str) -> dict[str, str]:
     """Raw files to every player's projected points and place next season.
 

@@ -16,7 +16,7 @@ from gridcast.operators.copies import COPIES, expand
 from gridcast.operators.features import feature_output_columns, position_features
 from gridcast.operators.play_metrics import role_rows
 from gridcast.positions import POSITIONS
-from gridcast.session import work_dir
+from gridcast.session import released_pins, work_dir
 
 BUCKETS = 32
 _KEY = ["role", "player", "Year"]
@@ -68,12 +68,14 @@ class FeatureStore:
     def _stored(self, position: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{position}").where(F.col("Name").isNotNull())
 
+    @released_pins()
     def build(self, plays: DataFrame) -> None:
         """Write all tables from scratch."""
         self._write(log_metrics(plays), "metrics", "log")
         for position in POSITIONS:
             self._write(self._compute(position, list(range(self.buckets))), position, "bucket")
 
+    @released_pins()
     def apply_log(self, plays: DataFrame) -> DataFrame:
         """Bring the tables up to date with one or more seasons' logs, given whole.
 

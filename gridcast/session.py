@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +80,25 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     )
 
 
+_pinned: ContextVar[list[DataFrame] | None] = ContextVar("pinned", default=None)
+
+
+@contextmanager
+def released_pins() -> Iterator[None]:
+    """Free what ``pin`` keeps on the executors within this block, or decorated function, at its end.
+
+    Results that build on it must be written or collected by then. Without such a block they
+    stay for as long as the session, since a returned DataFrame may still read them.
+    """
+    outer = _pinned.set([])
+    try:
+        yield
+    finally:
+        for kept in _pinned.get():
+            kept.unpersist()
+        _pinned.reset(outer)
+
+
 def pin(df: DataFrame, durable: bool = True) -> DataFrame:
     """Materialise ``df`` once so that later branches of a plan see the same rows.
 
@@ -91,4 +113,6 @@ def pin(df: DataFrame, durable: bool = True) -> DataFrame:
         saved = kept.checkpoint(eager=True)
         kept.unpersist()
         return saved
+    if (pinned := _pinned.get()) is not None:
+        pinned.append(kept)
     return kept

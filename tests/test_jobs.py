@@ -11,7 +11,9 @@ from gridcast.positions import POSITIONS
 @pytest.mark.parametrize("key", ["name", "id"])
 def test_projection_job_writes_tables(spark, data_root, scratch, key):
     out = os.path.join(scratch, key)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
     written = write_projection(spark, os.path.join(data_root, "sf0.001"), out, key)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
     read = spark.read.parquet
     for position in POSITIONS:
         p = position.lower()
