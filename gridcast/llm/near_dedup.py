@@ -3,10 +3,11 @@
 Each document's set of word shingles is hashed once; the smallest hash in each of 256 bins
 is its sketch, and empty bins borrow from a bin drawn at random (optimal densification).
 Hashes of sketch rows put similar documents in the same buckets. In a bucket, a document
-is paired with the bucket's centre and with its neighbour only, so pairs grow with the
-documents and not with the square of a group. Each of the many bands draws its own centres
-and neighbours, which ties even large groups of edited copies together. Pairs are confirmed
-on the full sets.
+is first paired with the bucket's centre and with its neighbour only, so pairs grow with the
+documents and not with the square of a group. Where that leaves a bucket in several classes,
+the document that was alike to most of its partners is compared with the rest: copies that are
+alike only to the text they were made from meet it there. Then those alike to the fewest are
+compared with their whole bucket. Pairs are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from gridcast.llm.word_arrays import LOWER, WHITE_SPACE, find_words, hash_words,
 
 BINS = 256
 BANDS = 96
+#: Documents alike to this share of their partners may hold a group together.
+HUB_SHARE = 0.25
+#: Turns after which large buckets of several classes are left, unless all pairs are wanted.
+TURNS = 3
 #: Chance that one band of two documents at the threshold agrees.
 _BAND_CHANCE = 0.14
 
@@ -213,15 +218,14 @@ def _moves(links: DataFrame) -> DataFrame:
     return keep(found.select(F.col("id").alias("old"), F.col("component").alias("new")), "class-moves")
 
 
-def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``component`` of every linked document.
+def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``component`` of every linked document, and the links ``a``, ``b`` with centres.
 
     Pairs with a bucket's centre are compared first. They join most of a group, so of the
     other pairs only those between different classes are left to compare.
     """
-    first = keep(
-        connected_components(keep(_confirmed(pairs.where("centre").select("a", "b"), sets, percent), "centre-links")), "classes"
-    )
+    to_centres = keep(_confirmed(pairs.where("centre").select("a", "b"), sets, percent), "centre-links")
+    first = keep(connected_components(to_centres), "classes")
     a, b = (first.select(F.col("id").alias(x), F.col("component").alias(f"class_{x}")) for x in "ab")
     apart = keep(
         pairs.where("NOT centre").join(a, "a", "left").join(b, "b", "left")
@@ -229,33 +233,51 @@ def _classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where("class_a <> class_b"),
         "pairs-apart",
     )
-    return _merged(first, _moves(keep(_confirmed(apart, sets, percent), "neighbour-links")))
+    return _merged(first, _moves(keep(_confirmed(apart, sets, percent), "neighbour-links"))), to_centres
+
 
+def _shares(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``share`` of its pairs with centres that are links, lower where pairs are few."""
+    compared = pairs.where("centre").select("a", "b", F.lit(0).alias("link")).union(links.select("a", "b", F.lit(1)))
+    return compared.select(F.explode(F.array("a", "b")).alias("doc_id"), "link").groupBy("doc_id").agg(
+        (F.sum("link") / (F.sum(1 - F.col("link")) + 4)).alias("share")
+    )
 
-def _finish_buckets(classes: DataFrame, tried: DataFrame, owners: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``classes`` after comparing all pairs of a bucket that are not in one class.
 
-    Each turn gives every bucket of several classes new centres, twice as many as the turn
-    before, and compares them with the bucket's rows of other classes. A centre then leaves
-    the bucket, so a bucket ends as one class or with every row compared. Pairs in ``tried``,
-    and those whose sizes alone rule out enough overlap, are not compared.
+def _finish_buckets(
+    classes: DataFrame, shares: DataFrame, tried: DataFrame, owners: DataFrame, sets: DataFrame, percent: int, all_pairs: bool
+) -> DataFrame:
+    """``classes`` after comparing pairs of a bucket that are not in one class.
+
+    Each turn gives every bucket of several classes new centres and compares them with the
+    bucket's rows of other classes. The first turn takes the row with the highest of ``shares``.
+    Later ones take those with the lowest, four times as many as the turn before: few rows are
+    left outside a group, and once they are compared with all others the bucket is done. A
+    centre then leaves the bucket, so with ``all_pairs`` every bucket ends as one class or with
+    every row compared; otherwise it ends after ``TURNS``, or one without links. Pairs in
+    ``tried``, and those whose sizes alone rule out enough overlap, are not compared.
     """
     rows = (
-        owners.join(sets.select("doc_id"), "doc_id", "left_semi")
+        owners.join(sets.select("doc_id"), "doc_id", "left_semi").join(shares, "doc_id", "left")
         .join(classes, owners["doc_id"] == classes["id"], "left")
-        .select(F.explode("bands").alias("key"), "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("class"))
+        .select(F.explode("bands").alias("key"), "doc_id", "n_shingles", F.coalesce("share", F.lit(0.0)).alias("share"),
+                F.coalesce("component", "doc_id").alias("class"))
     )
-    order, centres = F.xxhash64("doc_id"), 1
-    while True:
+    turn = 0
+    while all_pairs or turn < TURNS:
+        # The two rows of a pair have been compared before the first turn.
         mixed = keep(
-            rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("key"),
+            rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("key").alias("n"))
+            .where("low <> high").where(F.col("n") > (1 if turn else 2)).select("key"),
             "mixed-buckets",
         )
         if mixed.isEmpty():
             return classes
         rows = keep(rows.join(mixed, "key", "left_semi"), "mixed-rows")
+        slot = F.pmod(F.xxhash64("key", "doc_id"), F.lit(4 ** max(0, turn - 1)))
+        order = F.struct((F.col("share") if turn else -F.col("share")).alias("share"), F.xxhash64("doc_id").alias("hash"))
         chosen = keep(
-            rows.groupBy("key", F.pmod(order, F.lit(centres)).alias("slot"))
+            rows.where(F.col("share") >= (0 if turn else HUB_SHARE)).groupBy("key", slot.alias("slot"))
             .agg(F.min(F.struct(order.alias("order"), "doc_id", "class", "n_shingles")).alias("centre"))
             .select("key", "centre"),
             "centres",
@@ -272,14 +294,17 @@ def _finish_buckets(classes: DataFrame, tried: DataFrame, owners: DataFrame, set
         )
         tried = tried.union(pairs.select("a", "b"))
         rows = rows.join(chosen.select("key", "centre.doc_id"), ["key", "doc_id"], "left_anti")
-        links = keep(_confirmed(pairs, sets, percent), "star-links")
-        if not links.isEmpty():
-            moves = _moves(links)
+        found = keep(_confirmed(pairs, sets, percent), "star-links")
+        if not found.isEmpty():
+            moves = _moves(found)
             classes = _merged(classes, moves)
             rows = rows.join(moves, rows["class"] == moves["old"], "left").select(
-                "key", "doc_id", "n_shingles", F.coalesce("new", "class").alias("class")
+                "key", "doc_id", "n_shingles", "share", F.coalesce("new", "class").alias("class")
             )
-        centres *= 2
+        elif turn and not all_pairs:
+            break
+        turn += 1
+    return classes
 
 
 def near_duplicates(
@@ -295,10 +320,10 @@ def near_duplicates(
     Other columns are ignored. No rows give no rows.
 
     Equal sets are always linked. About one in a thousand links at the threshold, and fewer
-    above it, share no bucket and are missed. In a large group whose members are alike only
-    in pairs, a few more are missed because neither document is a centre or the other's
-    neighbour. ``all_pairs`` finds those too: buckets of several classes are then compared
-    until no pair is left, which takes time with the square of such a group's size.
+    above it, share no bucket and are missed. A bucket in which many documents stay apart is
+    left after some turns, which may miss a link between two of them. ``all_pairs`` finds those
+    too: such buckets are then compared until no pair is left, which takes time with the
+    square of their size.
     """
     read = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sketches = keep(_sketch_table(read, words, percent / 100), "sketches")
@@ -311,9 +336,8 @@ def near_duplicates(
     pairs = keep(_candidates(sets), "candidate-pairs")
     owners = sets.select("set_a", "set_b", "doc_id")
     full = _paired_sets(read, pairs, words)
-    found = _classes(pairs, full, percent)
-    if all_pairs:
-        found = _finish_buckets(found, pairs.select("a", "b"), sets, full, percent)
+    found, links = _classes(pairs, full, percent)
+    found = _finish_buckets(found, _shares(pairs, links), pairs.select("a", "b"), sets, full, percent, all_pairs)
     classes = owners.join(found, owners["doc_id"] == found["id"], "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("class")
     )

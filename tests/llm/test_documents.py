@@ -138,6 +138,20 @@ def test_pairs_grow_with_the_rows_of_a_dense_group(documents, by_id, monkeypatch
     assert counts[1].count() / 500 < 2 * counts[0].count() / 100
 
 
+def test_copies_alike_only_to_their_original_are_found(documents, by_id):
+    """Made-up copies of one text, edited in different places, so that few are alike to one another."""
+    rng = np.random.default_rng(8)
+    original = [f"w{n}" for n in rng.integers(0, 5000, 300)]
+    rows = {0: " ".join(original)}
+    for i in range(1, 600):
+        copy = list(original)
+        for place in 3 * rng.choice(np.arange(1, 99), 7, replace=False):
+            copy[place] = f"x{i}_{place}"
+        rows[i] = " ".join(copy)
+    got = by_id(near_duplicates(documents(list(rows.items())), 3, 85))
+    assert {row["component_id"] for row in got.values()} == {0}
+
+
 def test_dropping_near_duplicates_keeps_columns_and_unlinked_rows(documents):
     docs = documents([(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (None, "a b c d e f"), (4, "other words")])
     left = drop_near_duplicates(docs)
