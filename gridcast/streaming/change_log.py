@@ -61,6 +61,8 @@ class ChangeLog:
         return paths
 
     def _read(self, paths: list[str]) -> DataFrame:
+        if not paths and self.schema:
+            return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.option("basePath", self.folder)
         return (reader.schema(self.schema) if self.schema else reader).parquet(*paths).drop("level", "block")
 

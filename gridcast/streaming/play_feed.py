@@ -1,7 +1,8 @@
 """Continuous ingestion of the play feed.
 
-Two streaming jobs read play records as they arrive (one or more Parquet files per
-micro-batch) and keep tables current while corrections and late records come in.
+Two streaming jobs read play records as they arrive (all waiting Parquet files per
+micro-batch, unless limited) and keep tables current while corrections and late records
+come in.
 
 ``current_play_stream``
     keeps one current record per ``play_uid``: the delivery with the greatest
@@ -20,8 +21,8 @@ micro-batch) and keep tables current while corrections and late records come in.
     both, so that the old year drops it.
 
 Both jobs keep their progress in a checkpoint folder, so a restarted job resumes after
-the last committed batch. Every play stays in the state store, because a correction may come
-at any time; ``build_session`` selects the RocksDB store, which keeps that state on disk.
+the last committed batch. A correction may come at any time, so earlier deliveries are looked
+up in the change sets on disk and no play is held in memory between batches.
 """
 
 from __future__ import annotations
@@ -44,13 +45,16 @@ CHANGES = "changes"
 METRICS = "metrics"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Play records arriving as Parquet files in ``source_dir``, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Play records arriving as Parquet files in ``source_dir``, oldest files first.
+
+    A batch takes all files that wait, so what is done once per batch does not grow with
+    their number; ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 # -- current play table ---------------------------------------------------------------------
@@ -105,12 +109,30 @@ def _latest_metrics(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(latest), ["filed", "computed"])
 
 
+def _filed_changes(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The latest version of each play in ``new`` under every year that it was ever filed in.
+
+    ``known`` holds earlier versions. They are needed only for plays that changed their year.
+    """
+    years = new.select("play_uid", "filed", F.lit(True).alias("new")).union(known.select("play_uid", "filed", F.lit(False)))
+    moved = (
+        years.groupBy("play_uid").agg(F.min("filed").alias("low"), F.max("filed").alias("high"), F.max("new").alias("new"))
+        .where("new AND low <> high").select(F.col("play_uid").alias("moved"))
+    )
+    earlier = known.join(moved, known["play_uid"].eqNullSafe(moved["moved"]), "left_semi")
+    return (
+        new.unionByName(earlier).groupBy("play_uid")
+        .agg(F.max_by(F.struct(*METRIC_FIELDS), F.col("ingested_at")).alias("_cur"), F.collect_set("filed").alias("_years"))
+        .select("play_uid", "_cur.*", F.explode("_years").alias("filed"))
+    )
+
+
 def _update_metrics(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = batch.select("play_uid", "_cur.*", F.explode("_years").alias("filed"))
-        log = ChangeLog(spark, os.path.join(table_dir, CHANGES), _latest_versions, changes.schema, ("filed",))
-        log.add(changes, batch_id)
+        new = batch.withColumn("filed", _filed_year())
+        log = ChangeLog(spark, os.path.join(table_dir, CHANGES), _latest_versions, new.schema, ("filed",))
+        log.add(_filed_changes(new, log.rows(batch_id)), batch_id)
         # One number per calendar year in the batch; naming them prunes the other years' folders.
         years = [r["filed"] for r in log.batch(batch_id).select("filed").distinct().collect()]
         versions = _latest_versions(log.rows(batch_id + 1).where(F.col("filed").isin(years)))
@@ -125,12 +147,8 @@ def _update_metrics(table_dir: str):
 
 def role_metric_stream(stream: DataFrame, table_dir: str, checkpoint: str):
     """Start the job that keeps role metrics over current records in ``table_dir``."""
-    current = stream.groupBy("play_uid").agg(
-        F.max_by(F.struct(*METRIC_FIELDS), F.col("ingested_at")).alias("_cur"),
-        F.collect_set(_filed_year()).alias("_years"),
-    )
     return (
-        current.writeStream.outputMode("update")
+        stream.select("play_uid", *METRIC_FIELDS).writeStream
         .foreachBatch(_update_metrics(table_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -104,6 +104,15 @@ def test_metrics_stay_right_over_many_batches(spark, scratch, monkeypatch):
     assert_same_rows(got[expected.columns.tolist()], expected)
 
 
+def test_files_that_wait_together_are_one_batch(spark, scratch):
+    source, table, progress = (os.path.join(scratch, p) for p in ("source", "table", "progress"))
+    spark.createDataFrame([r for part in SLICES for r in part], SCHEMA).repartition(5).write.parquet(source)
+    role_metric_stream(feed_stream(spark, source, spark.createDataFrame([], SCHEMA).schema), table, progress).awaitTermination()
+    assert [f for f in os.listdir(os.path.join(table, "metrics", "level=0")) if f.startswith("block")] == ["block=0"]
+    expected = all_role_metrics(current_plays(all_records(spark))).toPandas()
+    assert_same_rows(read_role_metrics(spark, table).toPandas()[expected.columns.tolist()], expected)
+
+
 def test_role_metric_stream(spark, scratch):
     table = run(spark, scratch, role_metric_stream)
     got = read_role_metrics(spark, table).toPandas()
