@@ -50,6 +50,13 @@ def test_play_logs_bind_by_name(spark, scratch):
     assert later["epa"] == 1.5 and later["wpa"] == 0.05 and later["receiver_player_name"] == "B.Hill"
 
 
+def test_describing_files_sorts_no_lines(spark, scratch):
+    # All lines of a compressed file are in one task, which must not have to hold them.
+    write(os.path.join(scratch, "logs", "2013.csv"), HEADER_A + "\n2013-09-08,run,0,0.5,0.1,A.Stone,,,text\n")
+    found = describe_files(spark, list_files(spark, os.path.join(scratch, "logs"), ".csv"))
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_play_log_without_required_column_fails(spark, scratch):
     write(os.path.join(scratch, "bad", "2015.csv"), "game_date,play_type,qb_scramble,wpa\n2015-09-13,run,0,0.1\n")
     with pytest.raises(MissingColumnError, match="epa"):
