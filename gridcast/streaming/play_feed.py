@@ -6,12 +6,11 @@ come in.
 
 ``current_play_stream``
     keeps one current record per ``play_uid``: the delivery with the greatest
-    ``ingested_at``. Spark's streaming aggregation holds the latest delivery per play in
-    its state store; each micro-batch emits the plays it touched with their current
-    record, and that change set is written under the batch id. Replaying a batch after a
-    failure rewrites the same folder, so no record is lost or applied twice, and a late
-    delivery older than the current one never replaces it. Change sets are merged from time
-    to time, so reading the table does not slow down as batches add up.
+    ``ingested_at``. Each micro-batch writes the latest record it brings of every play as a
+    change set under the batch id. Replaying a batch after a failure rewrites the same
+    folder, so no record is lost or applied twice. Where change sets are merged or read, the
+    latest delivery counts, so a late one that is older than the current never replaces it.
+    Merges from time to time keep reading the table from slowing down as batches add up.
 
 ``role_metric_stream``
     keeps per-player, per-year play metrics of the three roles over current records
@@ -65,15 +64,12 @@ def _current_log(spark: SparkSession, table_dir: str) -> ChangeLog:
 
 def current_play_stream(stream: DataFrame, table_dir: str, checkpoint: str, columns=FEED_COLUMNS):
     """Start the job that upserts the current record of every play into ``table_dir``."""
-    carried = [c for c in columns if c != "play_uid"]
-    current = (
-        stream.groupBy("play_uid")
-        .agg(F.max_by(F.struct(*carried), F.col("ingested_at")).alias("_cur"))
-        .select("play_uid", "_cur.*")
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _current_log(batch.sparkSession, table_dir).add(latest_by_key(batch, "play_uid", "ingested_at", columns), batch_id)
+
     return (
-        current.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _current_log(batch.sparkSession, table_dir).add(batch, batch_id))
+        stream.select(*columns).writeStream
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -69,6 +69,11 @@ def test_current_play_stream(spark, scratch):
     assert dict(zip(got["play_uid"], got["epa"]))[1] == 0.7
 
 
+def test_current_plays_are_not_kept_between_batches(spark, scratch):
+    run(spark, scratch, current_play_stream)
+    assert not os.path.exists(os.path.join(scratch, "progress", "state"))
+
+
 def test_change_sets_are_merged_as_they_add_up(spark, scratch, monkeypatch):
     monkeypatch.setattr(change_log, "BLOCKS", 3)
 
