@@ -4,8 +4,9 @@ The feed delivers some plays more than once: exact copies, and corrections that
 ``epa``/``wpa`` values and a later ``ingested_at``. The latest delivery of a ``play_uid``
 is the valid one. Records equal in ``play_uid`` and ``ingested_at`` are copies.
 
-Both operators below are single aggregations keyed by ``play_uid``. They combine on the
-map side, so copies collapse before the shuffle, and they do not depend on record order.
+The operators below are single aggregations keyed by ``play_uid`` and do not depend on
+record order. Spark sorts whole records to aggregate them, so ``latest_by_key`` shuffles them
+first: a task then sorts one shuffle partition, however large the file that it read.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ CURRENT_PLAY_COLUMNS = (
 
 
 def latest_by_key(df: DataFrame, key: str, order: str, columns=None) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` value, columns unchanged."""
+    """One row per ``key``: the row with the greatest ``order`` value, columns unchanged.
+
+    All rows of a key meet in one task, which suits keys with few rows each.
+    """
     columns = list(columns or df.columns)
     carried = [c for c in columns if c != key]
     latest = (
-        df.groupBy(key)
+        df.repartition(F.col(key)).groupBy(key)
         .agg(F.max_by(F.struct(*carried), F.col(order)).alias("_latest"))
         .select(key, "_latest.*")
     )
