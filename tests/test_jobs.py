@@ -11,6 +11,8 @@ from gridcast.positions import POSITIONS
 @pytest.mark.parametrize("key", ["name", "id"])
 def test_projection_job_writes_tables(spark, data_root, scratch, key):
     out = os.path.join(scratch, key)
+    # Rows that earlier tests left on the executors could be freed at any time, which would change the count.
+    spark.catalog.clearCache()
     kept = spark.sparkContext._jsc.getPersistentRDDs().size()
     written = write_projection(spark, os.path.join(data_root, "sf0.001"), out, key)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
