@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators.copies import expand
@@ -120,10 +120,11 @@ def project_preseason(spark: SparkSession, play_logs: str, workbooks: str, table
     broken = feed.classify_plays(records, games, teams).where(F.col("reason").isNotNull())
     written["play_quarantine"] = write_table(broken, f"{out}/play_quarantine.parquet")
     latest = feed.classify_plays(current_plays(records, records.columns), games, teams)
-    written["current_plays"] = write_table(
-        latest.where(F.col("reason").isNull()).select(*records.columns), f"{out}/current_plays.parquet"
-    )
-    projected = preseason_projection(read(written["season_totals"]), read(written["current_plays"]))
+    # The last season is noted while the plays are written, so they need not be read for it.
+    season = Observation()
+    kept = latest.where(F.col("reason").isNull()).select(*records.columns).observe(season, F.max("season").alias("last"))
+    written["current_plays"] = write_table(kept, f"{out}/current_plays.parquet")
+    projected = preseason_projection(read(written["season_totals"]), read(written["current_plays"]), season.get["last"])
     written["preseason_projection"] = write_table(projected, f"{out}/preseason_projection.parquet")
     return written
 

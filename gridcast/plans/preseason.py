@@ -12,27 +12,34 @@ from gridcast.operators.features import top_ranked
 from gridcast.operators.regression import fit_models
 from gridcast.plans.projection import ProjectionRun, as_previous_season, stack_positions
 from gridcast.positions import LABEL, PLAY_METRICS, POSITIONS
+from gridcast.session import pin
 
 
-def preseason_projection(seasons: DataFrame, plays: DataFrame) -> DataFrame:
+def preseason_projection(seasons: DataFrame, plays: DataFrame, last: int | None = None) -> DataFrame:
     """One row per position and player who ranked among the best in the last season played.
 
     ``plays`` holds one valid record per play; its latest ``season`` is the last one played, and
-    season rows after it are ignored. Trimmed models are fitted on all seasons before, none held
-    out. ``prediction`` is null where the player lacks a term, say for want of plays; ``place``
-    ranks the predictions of a position, ties sharing the better place. Without plays the result
-    is empty. Raises ``NoResidualDegreesOfFreedom`` when a position has too few seasons to fit.
+    season rows after it are ignored. ``last`` is that season if already known; otherwise the plays
+    are read for it. Trimmed models are fitted on all seasons before, none held out. ``prediction``
+    is null where the player lacks a term, say for want of plays; ``place`` ranks the predictions
+    of a position, ties sharing the better place. Without plays the result is empty. Raises
+    ``NoResidualDegreesOfFreedom`` when a position has too few seasons to fit.
     """
-    last = plays.agg(F.max("season")).first()[0]
+    if last is None:
+        last = plays.agg(F.max("season")).first()[0]
     if last is None:
         # Nothing was played, so no row can be of the last season.
         return seasons.limit(0).select(
             "FantPos", "player_id", "Name", F.lit(None).cast("int").alias("target_year"),
             F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("int").alias("place"),
         )
-    run = ProjectionRun(seasons.where(F.col("Year") <= last), plays, key="id")
+    # Features and projections of every position read the ranked seasons, and fitting reads its rows
+    # twice. Both tables hold only the best players of each season.
+    ranked = pin(top_ranked(seasons.where(F.col("Year") <= last), tuple(POSITIONS)), durable=False)
+    run = ProjectionRun(ranked, plays, key="id")
     models = {position: spec.variants["trimmed"] for position, spec in POSITIONS.items()}
     rows = stack_positions({p: run.feature_rows(p) for p in POSITIONS}, {t for terms in models.values() for t in terms}, COPIES)
+    rows = pin(rows, durable=False)
     fits = fit_models(rows, LABEL, models, weight_col=COPIES, group_col="FantPos", model_groups={p: p for p in POSITIONS})
 
     parts = []

@@ -5,13 +5,16 @@ import os
 import duckdb
 import pandas as pd
 from support import assert_same_rows
+from test_ingest import workbook, write
 from test_models_end_to_end import numpy_fit
 from test_team_context import predict
 
+from gridcast.jobs import project_preseason
 from gridcast.operators.current import current_plays
 from gridcast.plans.feed import classify_plays
 from gridcast.plans.preseason import preseason_projection
 from gridcast.positions import PLAY_METRICS, POSITIONS
+from gridcast.sources.play_logs import PLAY_LOG_COLUMNS
 from gridcast.sql import load_sql
 
 VALID_PLAYS = f"""
@@ -54,3 +57,31 @@ def test_projection_matches_duckdb_and_numpy(spark, data_root):
     assert_same_rows(got.toPandas(), pd.concat(expected, ignore_index=True), rtol=1e-6)
     empty = preseason_projection(read["season_totals"], kept.limit(0))
     assert empty.columns == got.columns and empty.isEmpty()
+
+
+def test_seasons_and_plays_are_read_once(spark, data_root):
+    def counted(table):
+        rows, seen = spark.read.parquet(os.path.join(data_root, "sf0.01", f"{table}.parquet")), spark.sparkContext.accumulator(0)
+
+        def passed_on(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return rows, rows.mapInArrow(passed_on, rows.schema), seen
+
+    (seasons, read_seasons, seasons_read), (plays, read_plays, plays_read) = counted("season_totals"), counted("plays")
+    last = plays.agg({"season": "max"}).first()[0]
+    got = preseason_projection(read_seasons, read_plays, last).toPandas()
+    assert (seasons_read.value, plays_read.value) == (seasons.count(), plays.count())
+    assert_same_rows(got, preseason_projection(seasons, plays).toPandas())
+
+
+def test_logs_without_a_valid_play_give_an_empty_projection(spark, data_root, scratch):
+    write(f"{scratch}/logs/2013.csv", ",".join([*PLAY_LOG_COLUMNS, "season"]) + "\n2013-09-08,,0,0.5,0.1,A.Stone,,,2013\n")
+    os.makedirs(f"{scratch}/books")
+    with open(f"{scratch}/books/2013.xlsx", "wb") as handle:
+        handle.write(workbook('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2" t="s"><v>1</v></c></row>'))
+    written = project_preseason(spark, f"{scratch}/logs", f"{scratch}/books", os.path.join(data_root, "sf0.001"), f"{scratch}/out")
+    counts = {name: spark.read.parquet(path).count() for name, path in written.items()}
+    assert counts == {"season_totals": 1, "play_records": 1, "play_quarantine": 1, "current_plays": 0, "preseason_projection": 0}
