live_player_season_metrics: file changed plays in one pass over each batch

Symptom: Every batch of live_player_season_metrics read its new records twice, the history of filed plays twice, and then its own change set again only to list the years in it.
Evidence: Over 0.11 GB of tables the job ran 30 stages, read 20,207,801 rows and shuffled 600 MB; 67 MB of that were the complete history, moved even when no play had changed its year.
Fix: New records and the dates and times of earlier versions now meet in one aggregation, and the changed years come from the names of the folders written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 988 s, shuffle 6.66 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.16 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5029 -> 4028 s, shuffle 43.16 -> 29.03 GB, spill 1.21 -> 0.00 GB, read 32.62 -> 25.30 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1141 -> 268 MB; with hot keys, at 1 GB of input CPU 1095 -> 970 s, shuffle 6.66 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.16 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -75,9 +75,12 @@ class ChangeLog:
             self._write(self.merge(self._read(self._cover(end - size, end, level - 1))), level, batch // size)
             level += 1
 
-    def batch(self, batch: int) -> DataFrame:
-        """The changes of one batch."""
-        return self._read([self._path(0, batch)])
+    def changed_parts(self, batch: int) -> list[str]:
+        """The values of the first ``partition_by`` column among a batch's changes, from its folders' names."""
+        target, files = self._files(self._path(0, batch))
+        column = f"{self.partition_by[0]}="
+        names = [s.getPath().getName() for s in files.listStatus(target)]
+        return [name.removeprefix(column) for name in names if name.startswith(column)]
 
     def blocks(self, end: int | None = None) -> list[str]:
         """The blocks that hold all batches before ``end``, by default all there are."""

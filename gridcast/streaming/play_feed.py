@@ -106,20 +106,22 @@ def _latest_metrics(rows: DataFrame) -> DataFrame:
 
 
 def _filed_changes(new: DataFrame, known: DataFrame) -> DataFrame:
-    """The latest version of each play in ``new`` under every year that it was ever filed in.
+    """What the plays in ``new`` change: their latest version under every year that they were ever filed in.
 
-    ``known`` holds earlier versions. They are needed only for plays that changed their year.
+    ``known`` holds earlier versions. Only their dates and times are read, which tell where a play
+    was filed and whether a late delivery is outdated. A known version that stays the latest is left
+    as it is in its own year; under the others its date alone shows that the play is elsewhere.
     """
-    years = new.select("play_uid", "filed", F.lit(True).alias("new")).union(known.select("play_uid", "filed", F.lit(False)))
-    moved = (
-        years.groupBy("play_uid").agg(F.min("filed").alias("low"), F.max("filed").alias("high"), F.max("new").alias("new"))
-        .where("new AND low <> high").select(F.col("play_uid").alias("moved"))
-    )
-    earlier = known.join(moved, known["play_uid"].eqNullSafe(moved["moved"]), "left_semi")
+    filing = ["play_uid", "filed", "game_date", "ingested_at"]
+    values = F.struct(*[c for c in METRIC_FIELDS if c not in filing]).alias("values")
     return (
-        new.unionByName(earlier).groupBy("play_uid")
-        .agg(F.max_by(F.struct(*METRIC_FIELDS), F.col("ingested_at")).alias("_cur"), F.collect_set("filed").alias("_years"))
-        .select("play_uid", "_cur.*", F.explode("_years").alias("filed"))
+        new.select(*filing, values).union(known.select(*filing, F.lit(None)))
+        .repartition("play_uid").groupBy("play_uid")
+        .agg(F.max_by(F.struct("game_date", "ingested_at", "values"), F.col("ingested_at")).alias("_cur"),
+             F.collect_set("filed").alias("_years"), F.max(F.col("values").isNotNull()).alias("_delivered"))
+        .where("_delivered").select("play_uid", "_cur.*", F.explode("_years").alias("filed"))
+        .where(F.col("values").isNotNull() | (F.col("filed") != _filed_year()))
+        .select(*filing, "values.*")
     )
 
 
@@ -130,7 +132,7 @@ def _update_metrics(table_dir: str):
         log = ChangeLog(spark, os.path.join(table_dir, CHANGES), _latest_versions, new.schema, ("filed",))
         log.add(_filed_changes(new, log.rows(batch_id)), batch_id)
         # One number per calendar year in the batch; naming them prunes the other years' folders.
-        years = [r["filed"] for r in log.batch(batch_id).select("filed").distinct().collect()]
+        years = [int(year) for year in log.changed_parts(batch_id)]
         versions = _latest_versions(log.rows(batch_id + 1).where(F.col("filed").isin(years)))
         current = versions.where(F.col("filed") == _filed_year())
         metrics = all_role_metrics(current).withColumn("filed", F.coalesce("Year", F.lit(0)))

@@ -9,6 +9,7 @@ from gridcast.streaming import change_log
 from gridcast.streaming.change_log import ChangeLog
 from gridcast.streaming.play_feed import (
     FEED_COLUMNS,
+    _filed_changes,
     current_play_stream,
     feed_stream,
     read_current_plays,
@@ -147,3 +148,35 @@ def test_corrected_date_moves_a_play_to_its_new_year(spark, scratch):
     expected = all_role_metrics(current_plays(all_records(spark, slices))).toPandas()
     assert_same_rows(got[expected.columns.tolist()], expected)
     assert sorted(got["Year"].dropna()) == [2015]
+
+
+def test_outdated_delivery_of_another_year_changes_nothing(spark, scratch):
+    def dated(row, year):
+        return row[:2] + (dt.date(year, 9, 8),) + row[3:]
+
+    # Made-up deliveries: older versions of both plays arrive late, one with another year. One play has no id, one delivery no time.
+    slices = [
+        [record(1, 0.5, 5), dated(record(2, 1.0, 5), 2014), record(None, 0.3, 5)],
+        [record(1, 0.1, 1), record(2, 0.2, 1), record(4, 0.4, 1)[:-1] + (None,)],
+        [dated(record(2, 0.3, 2), 2015), record(None, 0.6, 6), record(4, 0.7, 1)],
+    ]
+    table = run(spark, scratch, role_metric_stream, slices)
+    expected = all_role_metrics(current_plays(all_records(spark, slices))).toPandas()
+    assert_same_rows(read_role_metrics(spark, table).toPandas()[expected.columns.tolist()], expected)
+
+
+def test_a_batch_is_read_once_to_file_its_plays(spark):
+    def counted(rows):
+        filed, seen = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "year(game_date) AS filed"), spark.sparkContext.accumulator(0)
+
+        def passed_on(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return filed.mapInArrow(passed_on, filed.schema), seen
+
+    (known, known_read), (new, new_read) = counted(SLICES[0]), counted(SLICES[1])
+    found = {(r["play_uid"], r["filed"]): r["epa"] for r in _filed_changes(new, known).collect()}
+    assert found == {(1, 2013): 0.7, (4, 2013): 0.2}
+    assert (new_read.value, known_read.value) == (len(SLICES[1]), len(SLICES[0]))
