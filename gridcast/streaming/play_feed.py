live_player_season_metrics: resolve versions only where there are several

Symptom: live_player_season_metrics shuffled and sorted all plays of the first batch once more to find their latest versions, though each version was there only once, and moved play number and year twice in each row.
Evidence: Over 0.11 GB of tables this step shuffled 77 MB after the first batch and 120 MB after the second, out of 501 MB in all.
Fix: Change sets that are a single block are used as they are, and rows carry the two columns in their key alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 988 s, shuffle 6.66 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.16 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5029 -> 4028 s, shuffle 43.16 -> 29.03 GB, spill 1.21 -> 0.00 GB, read 32.62 -> 25.30 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1141 -> 268 MB; with hot keys, at 1 GB of input CPU 1095 -> 970 s, shuffle 6.66 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.16 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -95,7 +95,8 @@ def _filed_year():
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
     """Each play's latest version under every year it was filed in."""
-    return latest_by_key(rows.withColumn("_key", F.struct("play_uid", "filed")), "_key", "ingested_at").drop("_key")
+    keyed = rows.select(F.struct("play_uid", "filed").alias("_key"), *METRIC_FIELDS)
+    return latest_by_key(keyed, "_key", "ingested_at").select("_key.*", *METRIC_FIELDS)
 
 
 def _latest_metrics(rows: DataFrame) -> DataFrame:
@@ -133,7 +134,10 @@ def _update_metrics(table_dir: str):
         log.add(_filed_changes(new, log.rows(batch_id)), batch_id)
         # One number per calendar year in the batch; naming them prunes the other years' folders.
         years = [int(year) for year in log.changed_parts(batch_id)]
-        versions = _latest_versions(log.rows(batch_id + 1).where(F.col("filed").isin(years)))
+        versions = log.rows(batch_id + 1).where(F.col("filed").isin(years))
+        # One block holds each version once, as after the first batch, which brings the whole backlog.
+        if len(log.blocks(batch_id + 1)) > 1:
+            versions = _latest_versions(versions)
         current = versions.where(F.col("filed") == _filed_year())
         metrics = all_role_metrics(current).withColumn("filed", F.coalesce("Year", F.lit(0)))
         # A row without a role marks each recomputed year, also one that has no plays left.

@@ -5,7 +5,7 @@ import os
 
 from gridcast.operators.current import current_plays, latest_by_key
 from gridcast.operators.play_metrics import all_role_metrics
-from gridcast.streaming import change_log
+from gridcast.streaming import change_log, play_feed
 from gridcast.streaming.change_log import ChangeLog
 from gridcast.streaming.play_feed import (
     FEED_COLUMNS,
@@ -180,3 +180,12 @@ def test_a_batch_is_read_once_to_file_its_plays(spark):
     found = {(r["play_uid"], r["filed"]): r["epa"] for r in _filed_changes(new, known).collect()}
     assert found == {(1, 2013): 0.7, (4, 2013): 0.2}
     assert (new_read.value, known_read.value) == (len(SLICES[1]), len(SLICES[0]))
+
+
+def test_versions_of_the_first_batch_are_not_resolved_again(spark, scratch, monkeypatch):
+    resolve, seen = play_feed._latest_versions, []
+    monkeypatch.setattr(play_feed, "_latest_versions", lambda rows: seen.append(rows.columns) or resolve(rows))
+    table = run(spark, scratch, role_metric_stream, SLICES[:2])
+    assert len(seen) == 1
+    expected = all_role_metrics(current_plays(all_records(spark, SLICES[:2]))).toPandas()
+    assert_same_rows(read_role_metrics(spark, table).toPandas()[expected.columns.tolist()], expected)
